@@ -74,16 +74,28 @@ def top_daily_average(counts: DataFrame, k: int = DEFAULT_K, days: int = DEFAULT
     A year may give more than k rows when areas tie at place k.  The division
     is applied to the winners only.
     """
+    return top_daily_average_from_totals(yearly_area_totals(counts), k, days)
+
+
+def top_daily_average_from_totals(totals: DataFrame, k: int = DEFAULT_K, days: int = DEFAULT_DAYS) -> DataFrame:
+    """``top_daily_average`` over already summed (year, area, total) rows."""
     _check_top_parameters(k, days)
-    winners = top_k_with_ties(yearly_area_totals(counts), ["year"], "total", k, name="place")
+    present = totals.where(F.col("total").isNotNull())
+    winners = top_k_with_ties(present, ["year"], "total", k, name="place")
     ordered = winners.orderBy(F.col("year").asc_nulls_last(), F.col("place"), name_asc())
     return ordered.select("year", "area", per_day(F.col("total"), days).alias("daily_avg"))
 
 
 def report_leaders(counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """(year, area, total, place): the first k areas per year, ties broken by area name."""
+    return leaders_from_totals(yearly_area_totals(counts), k)
+
+
+def leaders_from_totals(totals: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The first k of already summed (year, area, total) rows per year."""
     _check_top_parameters(k, 1)
-    return top_k_exact(yearly_area_totals(counts), ["year"], "total", "area", k, name="place")
+    present = totals.where(F.col("total").isNotNull())
+    return top_k_exact(present, ["year"], "total", "area", k, name="place")
 
 
 def render_leaders(leaders: DataFrame, days: int, keys: tuple[str, ...] = ("year",)) -> DataFrame:
@@ -101,8 +113,13 @@ def top_daily_average_report(
     The average is printed as 32-bit float text; the line holds k pairs or
     fewer when the year has fewer areas.
     """
+    return report_from_totals(yearly_area_totals(counts), k, days)
+
+
+def report_from_totals(totals: DataFrame, k: int = DEFAULT_K, days: int = DEFAULT_DAYS) -> DataFrame:
+    """``top_daily_average_report`` over already summed (year, area, total) rows."""
     _check_top_parameters(k, days)
-    lines = render_leaders(report_leaders(counts, k), days)
+    lines = render_leaders(leaders_from_totals(totals, k), days)
     return lines.orderBy(F.col("year").asc_nulls_last())
 
 
