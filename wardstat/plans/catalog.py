@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from wardstat.functions.numbers import strict_integer
 from wardstat.functions.text import composite_label, pair_label, split_field
 from wardstat.operators import filters
-from wardstat.operators.aggregates import group_daily_average, group_sum, group_sum_conditional, ordered_concat, per_day
-from wardstat.operators.ranking import add_rank, name_asc, top_k_exact as cut_exact, top_k_with_ties as cut_with_ties, total_desc
+from wardstat.operators import aggregates
+from wardstat.operators.aggregates import ordered_concat, per_day
+from wardstat.operators import ranking
+from wardstat.operators.ranking import add_rank, name_asc, total_desc
 from wardstat.operators.revisions import apply_revisions
 from wardstat.plans import jobs, reports
 from wardstat.plans.requests import run_requested_reports as answer_requests
@@ -127,7 +129,7 @@ def scan_text_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_tsv_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-area totals saved as ``area<TAB>total`` lines and read back typed."""
     target = fresh_dir(spark, "area_totals_tsv")
-    files.write_tab_lines(group_sum(_counts(spark, tables_dir), ["area"]), target, ["area", "total"])
+    files.write_tab_lines(aggregates.group_sum(_counts(spark, tables_dir), ["area"]), target, ["area", "total"])
     return files.read_tab_pairs(spark, target, "area", "total", "bigint")
 
 
@@ -150,7 +152,7 @@ def sink_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All area totals, then the ranking written to the same folder; only the ranking remains."""
     counts = _counts(spark, tables_dir)
     target = fresh_dir(spark, "replaced_report")
-    files.write_csv(group_sum(counts, ["area"]), target)
+    files.write_csv(aggregates.group_sum(counts, ["area"]), target)
     files.write_csv(reports.ranked_totals(counts), target, replace=True)
     return files.read_csv(spark, target, jobs.RANKING_SCHEMA)
 
@@ -187,7 +189,7 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_rekey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-area totals with the total first."""
-    return group_sum(_counts(spark, tables_dir), ["area"]).select("total", "area")
+    return aggregates.group_sum(_counts(spark, tables_dir), ["area"]).select("total", "area")
 
 
 def filter_min_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,25 +221,25 @@ def divide_by_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Aggregates -------------------------------------------------------------------------
 
 
-def group_sum_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def group_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total count per area."""
-    return group_sum(_counts(spark, tables_dir), ["area"])
+    return aggregates.group_sum(_counts(spark, tables_dir), ["area"])
 
 
 def group_sum_multi_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total count per year and area."""
-    return group_sum(_counts(spark, tables_dir), ["year", "area"])
+    return aggregates.group_sum(_counts(spark, tables_dir), ["year", "area"])
 
 
-def group_sum_conditional_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def group_sum_conditional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robbery totals from 2013 on per area, every area kept."""
     predicate = filters.category_from_year(DEFAULT_CATEGORY, DEFAULT_MIN_YEAR)
-    return group_sum_conditional(_counts(spark, tables_dir), "area", predicate)
+    return aggregates.group_sum_conditional(_counts(spark, tables_dir), "area", predicate)
 
 
-def group_daily_average_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def group_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total count / 365 per year and area."""
-    return group_daily_average(_counts(spark, tables_dir), ["year", "area"], DEFAULT_DAYS)
+    return aggregates.group_daily_average(_counts(spark, tables_dir), ["year", "area"], DEFAULT_DAYS)
 
 
 def group_ordered_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +251,7 @@ def group_ordered_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def format_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each yearly area average rendered as ``(area, average)`` in 32-bit float text."""
-    averages = group_daily_average(_counts(spark, tables_dir), ["year", "area"], DEFAULT_DAYS)
+    averages = aggregates.group_daily_average(_counts(spark, tables_dir), ["year", "area"], DEFAULT_DAYS)
     present = averages.where(F.col("daily_avg").isNotNull())
     return present.select("year", "area", pair_label(F.col("area"), F.col("daily_avg")).alias("label"))
 
@@ -258,7 +260,7 @@ def format_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return group_sum(_counts(spark, tables_dir), ["year", "area"])
+    return aggregates.group_sum(_counts(spark, tables_dir), ["year", "area"])
 
 
 def window_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +270,7 @@ def window_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-area totals, largest first, ties by area."""
-    return group_sum(_counts(spark, tables_dir), ["area"]).orderBy(total_desc(), name_asc())
+    return aggregates.group_sum(_counts(spark, tables_dir), ["area"]).orderBy(total_desc(), name_asc())
 
 
 def sort_multi_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,13 +283,13 @@ def sort_multi_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_k_with_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas placed 1..3 per year by total, ties at place three kept."""
     totals = _yearly_totals(spark, tables_dir).where(F.col("total").isNotNull())
-    return cut_with_ties(totals, ["year"], "total", DEFAULT_K).select("year", "area", "total")
+    return ranking.top_k_with_ties(totals, ["year"], "total", DEFAULT_K).select("year", "area", "total")
 
 
 def top_k_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three areas per year by total, ties broken by area."""
     totals = _yearly_totals(spark, tables_dir).where(F.col("total").isNotNull())
-    return cut_exact(totals, ["year"], "total", "area", DEFAULT_K).select("year", "area", "total")
+    return ranking.top_k_exact(totals, ["year"], "total", "area", DEFAULT_K).select("year", "area", "total")
 
 
 # Scalar functions --------------------------------------------------------------------
