@@ -20,7 +20,16 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# The writer leaves a NULL as an empty field and quotes an empty string ("").  The
+# reader maps an empty field to its null marker, so the marker is a character that
+# never appears in report text; a quoted "" then reads back as an empty string.
+CSV_READ_OPTIONS = {
+    "header": "false",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "nullValue": "\u0000",
+}
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
