@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with DuckDB SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ import pytest
 from tests.compare import duck, first_difference, normalise, same_multiset
 from tests.conftest import data_dir
 from wardstat.plans import catalog
-from wardstat.plans.oracle import reference_sql
+from wardstat.plans.duckdb_sql import duckdb_sql
 
-SQL = reference_sql()
+SQL = duckdb_sql()
 
 # Queries whose rows come in a stated order; the order is checked too.
 ORDERED = {
@@ -28,7 +28,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_sql(spark, name, scale):
     tables = data_dir(scale)
     got = getattr(catalog, name)(spark, tables).collect()
     con = duck(tables)

@@ -1,11 +1,11 @@
-"""Reference SQL for DuckDB, kept as ``.sql`` files beside the query code."""
+"""DuckDB SQL stating what a query returns, kept as ``.sql`` files beside the query code."""
 
 from __future__ import annotations
 
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     """Query name -> SQL over the stored tables registered as views under their names."""
     folder = resources.files("wardstat.plans").joinpath("sql")
     out = {}

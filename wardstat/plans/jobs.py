@@ -66,7 +66,7 @@ def yearly_top_areas_csv_job(
 ) -> DataFrame:
     """Each year's areas placed 1..k by total (ties kept) with their daily average; write CSV.
 
-    The count is read as a double, as the original daily-average job declared it.
+    The count is read as a double, so ``1.5`` and `` 2`` count rather than read as NULL.
     """
     parsed = parse_lenient(lines, floating_measure=True, skip_whitespace_only=True)
     write_csv(reports.top_daily_average(parsed, k, days), output, replace=replace)
