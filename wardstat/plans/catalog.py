@@ -21,7 +21,7 @@ from wardstat.operators.aggregates import ordered_concat, per_day
 from wardstat.operators import ranking
 from wardstat.operators.ranking import add_rank, name_asc, total_desc
 from wardstat.operators.revisions import apply_revisions
-from wardstat.plans import jobs, reports
+from wardstat.plans import deliveries, jobs, reports
 from wardstat.plans.requests import run_requested_reports as answer_requests
 from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR
 from wardstat.session import fresh_dir, materialize, read_table
@@ -383,3 +383,16 @@ def yearly_top_areas_report_job(spark: SparkSession, tables_dir: str) -> DataFra
 def refresh_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four report jobs over the delivered lines; one status row per job."""
     return jobs.refresh_all_reports(spark, _lines(spark, tables_dir), fresh_dir(spark, "reports"))
+
+
+# Delivery quality ------------------------------------------------------------------
+
+
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier file line for line, with the file they copy."""
+    return deliveries.resent_files(_lines(spark, tables_dir))
+
+
+def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, how many rows report months before the file's own period."""
+    return deliveries.late_rows_by_file(_lines(spark, tables_dir))
