@@ -12,7 +12,7 @@ def java_float_text(x: float) -> str:
     """Shortest digits naming the float, laid out the way Java prints floats."""
     f = np.float32(x)
     if f == 0:
-        return "0.0"
+        return "-0.0" if np.signbit(f) else "0.0"
     mantissa, exponent = np.format_float_scientific(f, unique=True, exp_digits=1).split("e")
     exponent = int(exponent)
     sign = "-" if mantissa.startswith("-") else ""
