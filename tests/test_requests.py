@@ -59,6 +59,5 @@ def test_one_scan_of_counts(spark):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("== Initial Plan ==")[0]
-    # Every report reads the same aggregate: one scan, the other branches reuse its exchange.
-    assert final.count("incident_counts.parquet") == 1
-    assert "ReusedExchange" in final
+    # Every report reads the checkpointed aggregate, never the fact table again.
+    assert final.count("incident_counts.parquet") == 0

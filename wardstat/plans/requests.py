@@ -1,10 +1,11 @@
-"""Running a table of report requests against one count table in a single plan.
+"""Running a table of report requests against one count table.
 
 Each request names one of the four reports and its parameters.  The count
-table is aggregated once to one row per (category, year, area); every request
-is answered from that aggregate, so the fact table is scanned once however
-many requests there are.  The request table is joined by report kind; it is
-broadcast only when its measured row count is under a fixed bound.
+table is aggregated once to one row per (category, year, area) and that small
+aggregate is checkpointed; every request is answered from it, so the fact
+table is scanned once however many requests there are.  Ranking requests meet the aggregate on their
+category, top requests on their place numbers; the valid requests are
+broadcast only when their measured row count is under a fixed bound.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from wardstat.functions.text import pair_label
 from wardstat.operators.aggregates import ordered_concat
 from wardstat.operators.ranking import name_asc, total_desc
+from wardstat.session import materialize
 
 RANKING_REPORTS = ["ranked_totals", "ranked_totals_all_groups"]
 TOP_REPORTS = ["top_daily_average", "top_daily_average_report"]
@@ -53,11 +55,9 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _sized(requests: DataFrame) -> DataFrame:
-    """Broadcast the request table only when it is proven small."""
-    if requests.count() <= BROADCAST_REQUEST_LIMIT:
-        return F.broadcast(requests)
-    return requests
+def _proven_small(df: DataFrame) -> bool:
+    """True when the frame's measured row count is within the broadcast bound."""
+    return df.count() <= BROADCAST_REQUEST_LIMIT
 
 
 def _numbered(df: DataFrame, order: list) -> DataFrame:
@@ -90,43 +90,59 @@ def run_requested_reports(requests: DataFrame, counts: DataFrame) -> DataFrame:
     Ranking reports fill area and total, ``top_daily_average`` fills year,
     area and daily_avg, ``top_daily_average_report`` fills year and leaders.
     """
-    valid = request_problems(requests).where(F.col("problem").isNull())
-    valid = _sized(
-        valid.select(
-            "request_id",
-            "report",
-            F.col("category").alias("r_category"),
-            "min_year",
-            "k",
-            "days",
-            F.when(F.col("report").isin(RANKING_REPORTS), F.lit("ranking"))
-            .otherwise(F.lit("top"))
-            .alias("kind"),
-        )
+    valid = (
+        request_problems(requests)
+        .where(F.col("problem").isNull())
+        .select("request_id", "report", F.col("category").alias("r_category"), "min_year", "k", "days")
     )
+    small = _proven_small(valid)
+
+    def shipped(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
-    # One pass over the fact table: every request is answered from this aggregate,
-    # whose size is bounded by categories x years x areas, not by the data.
-    cube = counts.groupBy("category", "year", "area").agg(F.sum("occurrences").alias("cell"))
-
-    # Ranking reports.  Each cell meets each ranking request once (joined on the
-    # report kind); the request's predicate decides which cells count.
-    ranking_requests = valid.where(F.col("kind") == "ranking")
-    per_request = cube.withColumn("kind", F.lit("ranking")).join(ranking_requests, "kind")
-    predicate = (F.col("category") == F.col("r_category")) & (F.col("year") >= F.col("min_year"))
-    area_totals = per_request.groupBy("request_id", "report", "area").agg(
-        F.sum(F.when(predicate, F.col("cell"))).alias("matched"),
-        F.max(F.coalesce(predicate, F.lit(False))).alias("has_match"),
+    # One pass over the fact table.  The aggregate is bounded by categories x
+    # years x areas, not by the data; it is checkpointed to shared storage so every
+    # request below reads it instead of the fact table.
+    cube = materialize(
+        counts.groupBy("category", "year", "area").agg(F.sum("occurrences").alias("cell"))
+    )
+
+    # Ranking reports: the cells of the request's category from its year on.
+    ranking_requests = valid.where(F.col("report").isin(RANKING_REPORTS))
+    matched = cube.join(
+        shipped(ranking_requests),
+        (cube["category"] == F.col("r_category")) & (cube["year"] >= F.col("min_year")),
+    )
+    matched_totals = matched.groupBy("request_id", "report", "area").agg(
+        F.sum("cell").alias("total")
     )
-    ranked = area_totals.where(
-        (F.col("report") == "ranked_totals") & F.col("has_match")
-    ).select("request_id", "area", F.col("matched").alias("total"))
-    all_groups = area_totals.where(F.col("report") == "ranked_totals_all_groups").select(
-        "request_id", "area", F.coalesce(F.col("matched"), F.lit(0).cast("bigint")).alias("total")
+    ranked = matched_totals.where(F.col("report") == "ranked_totals").select(
+        "request_id", "area", "total"
+    )
+    # The all-areas version lists every area of the table for each request: its
+    # output is exactly that product, joined with the matched totals.
+    areas = cube.select("area").distinct()
+    all_area_requests = ranking_requests.where(
+        F.col("report") == "ranked_totals_all_groups"
+    ).select("request_id")
+    every_area = areas.crossJoin(shipped(all_area_requests))
+    found = matched_totals.where(F.col("report") == "ranked_totals_all_groups").select(
+        "request_id", F.col("area").alias("m_area"), F.col("total").alias("m_total")
+    )
+    all_groups = every_area.join(
+        found,
+        (every_area["request_id"] == found["request_id"]) & every_area["area"].eqNullSafe(found["m_area"]),
+        "left",
+    ).select(
+        every_area["request_id"],
+        "area",
+        F.coalesce(F.col("m_total"), F.lit(0).cast("bigint")).alias("total"),
     )
     ranking_rows = _numbered(ranked.unionByName(all_groups), [total_desc(), name_asc()])
 
-    # Top reports.  Places are computed once per year; each request keeps its k.
+    # Top reports.  Places are computed once per year.  Each request is spread
+    # over its places 1..k (no more than the most places any year has), so it
+    # meets the placed rows through an equality on the place number.
     yearly = (
         cube.groupBy("year", "area")
         .agg(F.sum("cell").alias("total"))
@@ -140,22 +156,26 @@ def run_requested_reports(requests: DataFrame, counts: DataFrame) -> DataFrame:
         "total",
         F.rank().over(by_year).alias("place"),
         F.row_number().over(by_year_named).alias("slot"),
-        F.lit("top").alias("kind"),
     )
-    top_requests = valid.where(F.col("kind") == "top")
-    kept = placed.join(top_requests, "kind").where(
-        F.when(F.col("report") == "top_daily_average", F.col("place") <= F.col("k")).otherwise(
-            F.col("slot") <= F.col("k")
-        )
+    most_places = placed.select(F.max("slot")).scalar()
+    top_requests = valid.where(F.col("report").isin(TOP_REPORTS)).select(
+        "request_id",
+        "report",
+        "days",
+        F.explode(F.sequence(F.lit(1), F.least(F.col("k"), F.coalesce(most_places, F.lit(1))))).alias("p"),
     )
     daily = F.col("total").cast("double") / F.col("days").cast("double")
+
+    average_requests = top_requests.where(F.col("report") == "top_daily_average")
     averages = _numbered(
-        kept.where(F.col("report") == "top_daily_average").select(
+        placed.join(shipped(average_requests), placed["place"] == average_requests["p"]).select(
             "request_id", "year", "area", "place", daily.alias("daily_avg")
         ),
         [F.col("year").asc_nulls_last(), F.col("place"), name_asc()],
     )
-    report_pairs = kept.where(F.col("report") == "top_daily_average_report")
+
+    report_requests = top_requests.where(F.col("report") == "top_daily_average_report")
+    report_pairs = placed.join(shipped(report_requests), placed["slot"] == report_requests["p"])
     report_lines = ordered_concat(
         report_pairs, ["request_id", "year"], pair_label(F.col("area"), daily), F.col("slot")
     ).withColumnRenamed("text", "leaders")
