@@ -53,7 +53,9 @@ def resent_files(lines: DataFrame) -> DataFrame:
     copy_lines = lines.select("file_name", "line_no", "line").join(
         candidates.select("file_name", "original_file"), "file_name"
     )
-    original_lines = lines.select(
+    # Only the lines of files that some candidate copies take part in the check.
+    originals = candidates.select(F.col("original_file").alias("file_name")).distinct()
+    original_lines = lines.join(originals, "file_name", "left_semi").select(
         F.col("file_name").alias("original_file"), "line_no", "line"
     )
     matched = copy_lines.join(original_lines, ["original_file", "line_no", "line"]).groupBy(
