@@ -95,3 +95,24 @@ def test_per_category_law(spark):
     per_category = reports.ranked_totals_per_category(df, 2013)
     robbery = {(r.area, r.total) for r in per_category.where("category = 'Robbery'").collect()}
     assert robbery == set(rows(reports.ranked_totals(df, "Robbery", 2013)))
+
+
+def test_empty_input_keeps_schemas(spark):
+    empty = counts(spark, [])
+    for build in (
+        lambda df: reports.ranked_totals(df, "Robbery", 2013),
+        lambda df: reports.ranked_totals_all_groups(df, "Robbery", 2013),
+        lambda df: reports.top_daily_average(df, 3, 365),
+        lambda df: reports.top_daily_average_report(df, 3, 365),
+    ):
+        out = build(empty)
+        assert out.count() == 0
+        assert out.schema == build(counts(spark, GOLDEN_ROWS)).schema
+
+
+def test_totals_pass_32_bits(spark):
+    big = [("Z1", "Zed", "Robbery", "P", 2_000_000_000, 2014, 1)] * 2
+    assert rows(reports.ranked_totals(counts(spark, big), "Robbery", 2013)) == [("Zed", 4_000_000_000)]
+    assert rows(reports.top_daily_average_report(counts(spark, big), 3, 365)) == [
+        (2014, "(Zed, 1.0958904E7)")
+    ]
