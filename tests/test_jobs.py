@@ -89,3 +89,13 @@ def test_refresh_reports_each_job(spark, scratch):
     clean = {r.job: (r.status, r.lines) for r in jobs.refresh_all_reports(spark, lines_df(spark, CLEAN), root).collect()}
     assert clean["crime_ranking_all_areas_job"] == ("ok", 5)
     assert clean["yearly_top_areas_report_job"] == ("ok", 4)
+
+
+def test_named_strict_jobs_deliver_nothing_on_stored_lines(spark):
+    from tests.conftest import data_dir
+    from wardstat.plans import catalog
+
+    ranking = catalog.crime_ranking_all_areas_job(spark, data_dir("sf0.01"))
+    assert ranking.collect() == [] and ranking.columns == ["total", "area"]
+    report = catalog.yearly_top_areas_report_job(spark, data_dir("sf0.01"))
+    assert report.collect() == [] and report.columns == ["year", "leaders"]

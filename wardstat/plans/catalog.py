@@ -10,6 +10,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from wardstat.session import fresh_dir, materialize, read_table
 from wardstat.sources import files
 from wardstat.sources.lines import parse_lenient, parse_strict, without_line_end
 
+log = logging.getLogger(__name__)
+
 
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incident_counts")
@@ -366,18 +370,41 @@ def yearly_top_areas_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.yearly_top_areas_csv_job(_lines(spark, tables_dir), fresh_dir(spark, "yearly_top_areas_csv"))
 
 
+def _delivered_or_nothing(spark: SparkSession, run, target: str, fields) -> DataFrame:
+    """What a strict job delivered: its file read back, or no rows when the run failed."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in fields)
+    try:
+        run(target)
+    except Exception as exc:  # the failure is the job's answer: nothing is delivered
+        log.warning("strict job delivered nothing: %s", str(exc).splitlines()[0] if str(exc) else exc)
+        return spark.createDataFrame([], schema)
+    return files.read_tab_fields(spark, target, fields, empty_is_null=False)
+
+
 def crime_ranking_all_areas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict all-areas ranking job delivering one file; fails when any line is invalid."""
-    target = fresh_dir(spark, "crime_ranking_all_areas")
-    jobs.crime_ranking_all_areas_job(_lines(spark, tables_dir), target)
-    return files.read_tab_fields(spark, target, [("total", "bigint"), ("area", "string")], empty_is_null=False)
+    """Strict all-areas ranking job delivering one ``total<TAB>area`` file.
+
+    Any line that breaks the strict rules fails the run, which then delivers
+    nothing, so the result is empty.
+    """
+    lines = _lines(spark, tables_dir)
+    return _delivered_or_nothing(
+        spark,
+        lambda target: jobs.crime_ranking_all_areas_job(lines, target),
+        fresh_dir(spark, "crime_ranking_all_areas"),
+        [("total", "bigint"), ("area", "string")],
+    )
 
 
 def yearly_top_areas_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strict leaders report job delivering one file; fails when any line is invalid."""
-    target = fresh_dir(spark, "yearly_top_areas_report")
-    jobs.yearly_top_areas_report_job(_lines(spark, tables_dir), target)
-    return files.read_tab_fields(spark, target, [("year", "int"), ("leaders", "string")])
+    """Strict leaders report job delivering one ``year<TAB>leaders`` file; empty when the run fails."""
+    lines = _lines(spark, tables_dir)
+    return _delivered_or_nothing(
+        spark,
+        lambda target: jobs.yearly_top_areas_report_job(lines, target),
+        fresh_dir(spark, "yearly_top_areas_report"),
+        [("year", "int"), ("leaders", "string")],
+    )
 
 
 def refresh_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

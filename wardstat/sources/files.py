@@ -116,7 +116,7 @@ def read_tab_fields(
     for i, (name, data_type) in enumerate(fields):
         text = F.get(parts, i)
         if data_type == "string":
-            value = F.when(text != "", text) if empty_is_null else text
+            value = F.when(text != "", text) if empty_is_null else F.coalesce(text, F.lit(""))
         else:
             value = F.when(text != "", text).cast(data_type)
         columns.append(value.alias(name))
