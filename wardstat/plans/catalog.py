@@ -94,11 +94,14 @@ def run_requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The count table with the latest revisions merged in, written as a new table version."""
-    merged = apply_revisions(_counts(spark, tables_dir), read_table(spark, tables_dir, "count_revisions"))
-    target = fresh_dir(spark, "incident_counts_revised")
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    """The count table with the latest revisions merged in place.
+
+    The stored counts are first written as a year-partitioned table under the
+    scratch folder; the merge then rewrites only the years the revisions name.
+    """
+    table = fresh_dir(spark, "incident_counts_table")
+    jobs.store_counts(_counts(spark, tables_dir), table)
+    return jobs.upsert_revisions(spark, table, read_table(spark, tables_dir, "count_revisions"))
 
 
 def _revised_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

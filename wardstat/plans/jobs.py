@@ -20,7 +20,9 @@ from wardstat.operators.aggregates import group_sum, per_day
 from wardstat.operators.filters import category_from_year
 from wardstat.operators.ranking import name_asc, total_desc
 from wardstat.plans import reports
-from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR
+from wardstat.operators.revisions import apply_revisions
+from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR, INCIDENT_COLUMNS
+from wardstat.session import materialize
 from wardstat.sources.files import (
     read_csv,
     read_lines,
@@ -256,3 +258,33 @@ def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str)
             log.warning("job %s failed: %s", name, str(exc).splitlines()[0] if str(exc) else exc)
             results.append((name, "failed", None))
     return spark.createDataFrame(results, "job STRING, status STRING, lines BIGINT")
+
+
+# Revisions merged into a stored count table ---------------------------------
+
+
+def upsert_revisions(spark: SparkSession, table: str, revisions: DataFrame) -> DataFrame:
+    """Merge the latest revisions into a count table stored in Parquet partitioned by year.
+
+    Only the year partitions that some revision names are rewritten: their rows
+    are merged, checkpointed (so the new rows no longer depend on the files
+    being replaced) and written back with dynamic partition overwrite.  Other
+    years are left as they are.  Applying the same revisions again gives the
+    same table, so a rerun after a failure converges.  Returns the table.
+    """
+    counts = spark.read.parquet(table)
+    years = revisions.select("year").distinct()
+    touched = counts.join(years, "year", "left_semi")
+    merged = materialize(apply_revisions(touched.select(*INCIDENT_COLUMNS), revisions))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year")
+        .parquet(table)
+    )
+    return spark.read.parquet(table).select(*INCIDENT_COLUMNS)
+
+
+def store_counts(counts: DataFrame, table: str) -> None:
+    """Store a count table as Parquet partitioned by year, the layout ``upsert_revisions`` updates."""
+    counts.write.mode("errorifexists").partitionBy("year").parquet(table)
