@@ -77,3 +77,27 @@ def test_single_file_in_order(spark, totals, scratch):
     assert text == expected
     whole = files.read_whole_files(spark, path).collect()
     assert [r.content for r in whole] == [expected]
+
+
+def test_csv_parts_in_name_order_keep_report_order(spark, scratch):
+    import csv
+
+    # Made-up totals spread over many partitions, with ties broken by area.
+    data = [(f"Area {i % 37:02d}", (i * 7919) % 101) for i in range(400)]
+    df = spark.createDataFrame(data, "area STRING, total BIGINT").groupBy("area").sum("total")
+    ranked = df.withColumnRenamed("sum(total)", "total").orderBy(total_desc(), name_asc())
+    path = os.path.join(scratch, "ranked")
+    # Keep several range partitions so the order has to hold across part files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.write_csv(ranked, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    assert len(parts) > 1
+    read_back = []
+    for part in parts:
+        with open(os.path.join(path, part), encoding="utf-8", newline="") as fh:
+            read_back.extend((a, int(t)) for a, t in csv.reader(fh))
+    assert read_back == [tuple(r) for r in ranked.collect()]
+    assert read_back == sorted(read_back, key=lambda r: (-r[1], r[0]))
