@@ -27,6 +27,7 @@ from wardstat.sources.files import (
     read_csv,
     read_lines,
     write_csv,
+    write_csv_single_file,
     write_single_file,
 )
 from wardstat.sources.lines import parse_lenient, parse_strict, require_valid
@@ -193,15 +194,6 @@ def yearly_report_from_valid_lines(
 # Refresh of all four reports -----------------------------------------------
 
 
-def _merge_csv_folder(spark: SparkSession, folder: str, merged: str, schema: str, order) -> None:
-    """Deliver a CSV report folder as one file, in report order (a get-merge)."""
-    df = read_csv(spark, folder, schema)
-    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(
-        header="false", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
-        ignoreTrailingWhiteSpace="false",
-    ).csv(merged)
-
-
 def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str) -> DataFrame:
     """Run the four report jobs on the delivered lines and deliver each as one merged file.
 
@@ -217,20 +209,16 @@ def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str)
         folder = f"{output_root}/crime_ranking_csv_job/parts"
         crime_ranking_csv_job(lines, folder, replace=True)
         merged = f"{output_root}/crime_ranking_csv_job/merged"
-        _merge_csv_folder(spark, folder, merged, RANKING_SCHEMA, ranking_order)
+        write_csv_single_file(read_csv(spark, folder, RANKING_SCHEMA), merged, ranking_order)
         return merged
 
     def yearly_csv() -> str:
         folder = f"{output_root}/yearly_top_areas_csv_job/parts"
         yearly_top_areas_csv_job(lines, folder, replace=True)
         merged = f"{output_root}/yearly_top_areas_csv_job/merged"
-        df = read_csv(spark, folder, DAILY_AVERAGE_SCHEMA)
         # Within a year the daily average orders the places; area breaks ties.
         order = average_order + [F.col("daily_avg").desc(), name_asc()]
-        df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(
-            header="false", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false",
-        ).csv(merged)
+        write_csv_single_file(read_csv(spark, folder, DAILY_AVERAGE_SCHEMA), merged, order)
         return merged
 
     def ranking_strict() -> str:

@@ -41,6 +41,15 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def write_csv_single_file(df: DataFrame, path: str, order: Sequence[Column]) -> None:
+    """Deliver a CSV report as exactly one file in ``order``, replacing the folder.
+
+    For aggregated reports only: the rows meet in one task.
+    """
+    single = df.repartition(1).sortWithinPartitions(*order)
+    single.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder of headerless CSV files with a declared schema."""
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
