@@ -65,3 +65,59 @@ def test_split_and_label(spark, values):
         assert r.p == (None if parts is None else parts[0])
         assert r.s == (None if parts is None or len(parts) < 2 else parts[1])
         assert r.l == ("2014" if v is None else f"{v}_2014")
+
+
+def python_strict(line: str):
+    """The strict rules read literally: fields by position, first broken rule."""
+    text = line[:-1] if line.endswith("\r") else line
+    fields = text.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    if text == "":
+        return ("blank", None, None, None, None)
+    area = fields[1] if len(fields) > 1 else None
+    category = fields[2] if len(fields) > 2 else None
+    occ = python_integer(fields[4], 64, True) if len(fields) > 4 else None
+    year = python_integer(fields[5], 32, True) if len(fields) > 5 else None
+    if len(fields) < 6:
+        reason = "too_few_fields"
+    elif occ is None:
+        reason = "bad_occurrences"
+    elif year is None:
+        reason = "bad_year"
+    else:
+        reason = None
+    return (reason, area, category, occ, year)
+
+
+line_parts = st.lists(
+    st.one_of(
+        st.sampled_from(["", " ", "7", "-3", "+2", "2014", " 2", "1.5", "abc", '"x', 'y"', "Oak_Hill", "99999999999999999999"]),
+        st.text(alphabet="ab ,\"0-9", max_size=4),
+    ),
+    max_size=9,
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(line_parts, st.booleans()), min_size=1, max_size=30))
+def test_strict_parser(spark, samples):
+    import datetime as dt
+
+    from wardstat.schema import LINE_SCHEMA
+    from wardstat.sources.lines import parse_strict
+
+    lines = [",".join(parts) + ("\r" if cr else "") for parts, cr in samples]
+    df = spark.createDataFrame(
+        [("f.csv", i + 1, dt.datetime(2014, 1, 1), text) for i, text in enumerate(lines)], LINE_SCHEMA
+    )
+    got = {
+        r.line_no: (r.reason, r.area, r.category, r.occurrences, r.year)
+        for r in parse_strict(df).collect()
+    }
+    for i, text in enumerate(lines):
+        expected = python_strict(text)
+        if expected[0] == "blank":
+            assert got[i + 1][0] == "blank"
+        else:
+            assert got[i + 1] == expected, text
