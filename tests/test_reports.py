@@ -116,3 +116,17 @@ def test_totals_pass_32_bits(spark):
     assert rows(reports.top_daily_average_report(counts(spark, big), 3, 365)) == [
         (2014, "(Zed, 1.0958904E7)")
     ]
+
+
+def test_several_reports_share_one_held_copy(spark):
+    df = counts(spark, GOLDEN_ROWS + NULL_ROWS)
+    held = reports.reports_on_held_copy(
+        df,
+        {
+            "ranking": lambda d: reports.ranked_totals(d, "Robbery", 2013),
+            "top": lambda d: reports.top_daily_average(d, 3, 365),
+        },
+    )
+    assert rows(held["ranking"]) == rows(reports.ranked_totals(df, "Robbery", 2013))
+    assert rows(held["top"]) == rows(reports.top_daily_average(df, 3, 365))
+    assert not df.is_cached

@@ -26,7 +26,7 @@ from wardstat.operators.revisions import apply_revisions
 from wardstat.plans import deliveries, jobs, reports
 from wardstat.plans.requests import run_requested_reports as answer_requests
 from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR
-from wardstat.session import fresh_dir, materialize, read_table
+from wardstat.session import fresh_dir, read_table
 from wardstat.sources import files
 from wardstat.sources.lines import parse_lenient, parse_strict, without_line_end
 
@@ -175,15 +175,15 @@ def sink_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cache_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top areas by daily average computed over a held copy of the count table.
 
-    Only the columns the reports read are held.  The result is checkpointed
-    before the copy is released, so releasing it cannot change the answer.
+    Only the columns the reports read are held; the copy is released once the
+    report is checkpointed.
     """
-    held = _counts(spark, tables_dir).select("year", "area", "occurrences").cache()
-    try:
-        result = materialize(reports.top_daily_average(held))
-    finally:
-        held.unpersist()
-    return result
+    held = reports.reports_on_held_copy(
+        _counts(spark, tables_dir),
+        {"top_daily_average": reports.top_daily_average},
+        columns=["year", "area", "occurrences"],
+    )
+    return held["top_daily_average"]
 
 
 # Projections, filters and measures -------------------------------------------------

@@ -15,6 +15,9 @@ Ties in every reported order are broken by area name, with a NULL area last.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ from wardstat.operators.ranking import (
     total_desc,
 )
 from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR
+from wardstat.session import materialize
 
 
 def _check_top_parameters(k: int, days: int) -> None:
@@ -195,3 +199,20 @@ def reconcile_top_area_versions(
     return dropped.orderBy(F.col("year").asc_nulls_last(), name_asc()).select(
         "year", "area", per_day(F.col("total"), days).alias("daily_avg")
     )
+
+
+def reports_on_held_copy(
+    counts: DataFrame, builders: dict[str, Callable[[DataFrame], DataFrame]], columns: list[str] | None = None
+) -> dict[str, DataFrame]:
+    """Run several reports over one held copy of the count table, then release it.
+
+    Only ``columns`` (all when omitted) are held, in memory and spilling to disk.
+    Each report is checkpointed before the copy is released, so releasing it
+    cannot change any answer.  For many reports over a very large table a
+    shared aggregate (as the request batch uses) is cheaper than holding rows.
+    """
+    held = (counts.select(*columns) if columns else counts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: materialize(build(held)) for name, build in builders.items()}
+    finally:
+        held.unpersist()
