@@ -23,21 +23,6 @@ def strict_integer(text: Column, bits: int = 64, trim_spaces: bool = False) -> C
     return F.when(value.rlike(INTEGER_PATTERN), value.try_cast(target)).cast(target)
 
 
-def _shortest_scientific(f: Column) -> Column:
-    """Scientific text of the fewest significant digits that read back as ``f``.
-
-    ``%.{p}e`` gives the decimal of ``p + 1`` digits nearest to the float; the
-    first precision whose text parses back to the same 32-bit float is the
-    shortest one.  Nine digits always suffice for a 32-bit float.
-    """
-    exact = f.cast("double")
-    candidates = [F.format_string(f"%.{p}e", exact) for p in range(9)]
-    chosen = F.when(candidates[0].cast("float") == f, candidates[0])
-    for text in candidates[1:]:
-        chosen = chosen.when(text.cast("float") == f, text)
-    return chosen.otherwise(candidates[-1])
-
-
 def _bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body``; keeps large expressions from repeating."""
     return F.get(F.transform(F.array(value), body), 0)
@@ -69,19 +54,55 @@ def _java_layout(digits: Column, exponent: Column) -> Column:
     )
 
 
-def _render_scientific(sci: Column) -> Column:
-    lead = F.regexp_extract(sci, r"^-?([0-9])", 1)
-    rest = F.regexp_extract(sci, r"^-?[0-9]\.?([0-9]*)e", 1)
-    digits = F.regexp_replace(F.concat(lead, rest), "0+$", "")
-    parts = F.struct(
-        F.when(digits == "", F.lit("0")).otherwise(digits).alias("digits"),
-        F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int").alias("exponent"),
-        F.when(sci.startswith("-"), F.lit("-")).otherwise(F.lit("")).alias("sign"),
+def _rounded_digits(digits: Column, exponent: Column, p: int) -> Column:
+    """The first ``p`` of 18 significant digits, rounded half to even: (digits, exponent)."""
+    head = F.substring(digits, 1, p)
+    tail = F.substring(digits, p + 1, 18 - p)
+    half = "5" + "0" * (17 - p)
+    odd = F.substring(head, p, 1).cast("int") % 2 == 1
+    up = (tail > F.lit(half)) | ((tail == F.lit(half)) & odd)
+    value = head.cast("bigint") + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    carried = value == F.lit(10**p)
+    return F.struct(
+        F.when(carried, F.lit("1" + "0" * (p - 1))).otherwise(F.lpad(value.cast("string"), p, "0")).alias("digits"),
+        F.when(carried, exponent + 1).otherwise(exponent).alias("exponent"),
     )
-    return _bind(
-        parts, lambda p: F.concat(p["sign"], _java_layout(p["digits"], p["exponent"]))
+
+
+def _shortest_digits(magnitude: Column) -> Column:
+    """(digits, exponent) of the shortest decimal that reads back as the positive float.
+
+    Eighteen significant digits of the value are enough to round it exactly at
+    every precision up to nine, which always suffices for a 32-bit float.  The
+    first precision whose rounding (half to even, as Java breaks ties) parses
+    back to the same float wins.
+    """
+    expansion = F.format_string("%.17e", magnitude.cast("double"))
+    parts = F.struct(
+        F.regexp_replace(F.regexp_extract(expansion, r"^([0-9]\.[0-9]+)e", 1), r"\.", "").alias("digits"),
+        F.regexp_extract(expansion, r"e([+-][0-9]+)$", 1).cast("int").alias("exponent"),
     )
 
+    def search(x: Column) -> Column:
+        candidates = [_rounded_digits(x["digits"], x["exponent"], p) for p in range(1, 10)]
+
+        def reads_back(c: Column) -> Column:
+            text = F.concat(
+                F.substring(c["digits"], 1, 1),
+                F.lit("."),
+                F.substring(c["digits"], 2, 9),
+                F.lit("0e"),
+                c["exponent"].cast("string"),
+            )
+            return text.cast("float") == magnitude
+
+        chosen = F.when(reads_back(candidates[0]), candidates[0])
+        for c in candidates[1:]:
+            chosen = chosen.when(reads_back(c), c)
+        return chosen.otherwise(candidates[-1])
+
+    return _bind(parts, search)
+
 
 def float32_text(value: Column) -> Column:
     """Round a number to the nearest 32-bit float and print it the way Java prints floats.
@@ -99,7 +120,18 @@ def float32_text(value: Column) -> Column:
             .when(f == float("inf"), F.lit("Infinity"))
             .when(f == float("-inf"), F.lit("-Infinity"))
             .when(f == 0, F.when(f.cast("string").startswith("-"), "-0.0").otherwise("0.0"))
-            .otherwise(_bind(_shortest_scientific(f), _render_scientific))
+            .otherwise(
+                F.concat(
+                    F.when(f < 0, F.lit("-")).otherwise(F.lit("")),
+                    _bind(
+                        _shortest_digits(F.abs(f)),
+                        lambda d: _java_layout(
+                            F.coalesce(F.nullif(F.regexp_replace(d["digits"], "0+$", ""), F.lit("")), F.lit("0")),
+                            d["exponent"],
+                        ),
+                    ),
+                )
+            )
         )
 
     return _bind(value.cast("float"), render)
