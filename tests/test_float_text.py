@@ -43,6 +43,13 @@ def test_examples(spark):
     ]
 
 
+def test_ties_go_to_the_even_digit(spark):
+    # Both neighbours name the float and are equally close; Java keeps the even one.
+    df = spark.createDataFrame([(512313.625,), (2929621.25,), (-4152897.25,)], "v DOUBLE")
+    got = [r.t for r in df.select(float32_text(F.col("v")).alias("t")).collect()]
+    assert got == ["512313.62", "2929621.2", "-4152897.2"]
+
+
 def test_matches_shortest_digits(spark):
     # Totals around and far past 2^24 divided by small day counts, where older
     # JVMs print more digits than needed.
