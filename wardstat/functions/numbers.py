@@ -54,17 +54,21 @@ def _java_layout(digits: Column, exponent: Column) -> Column:
     )
 
 
-def _rounded_digits(digits: Column, exponent: Column, p: int) -> Column:
-    """The first ``p`` of 18 significant digits, rounded half to even: (digits, exponent)."""
-    head = F.substring(digits, 1, p)
+def _rounded_digits(digits: Column, exponent: Column, p: Column) -> Column:
+    """The first ``p`` of 18 significant digits, rounded half to even: (digits, exponent).
+
+    The leading digit is never 0, so the rounded head keeps ``p`` digits unless it
+    carries into a new one, which moves the exponent instead.
+    """
+    head = F.substring(digits, F.lit(1), p)
     tail = F.substring(digits, p + 1, 18 - p)
-    half = "5" + "0" * (17 - p)
-    odd = F.substring(head, p, 1).cast("int") % 2 == 1
-    up = (tail > F.lit(half)) | ((tail == F.lit(half)) & odd)
+    half = F.concat(F.lit("5"), F.repeat(F.lit("0"), 17 - p))
+    odd = F.substring(head, p, F.lit(1)).cast("int") % 2 == 1
+    up = (tail > half) | ((tail == half) & odd)
     value = head.cast("bigint") + F.when(up, F.lit(1)).otherwise(F.lit(0))
-    carried = value == F.lit(10**p)
+    carried = value == F.pow(F.lit(10), p).cast("bigint")
     return F.struct(
-        F.when(carried, F.lit("1" + "0" * (p - 1))).otherwise(F.lpad(value.cast("string"), p, "0")).alias("digits"),
+        F.when(carried, F.pow(F.lit(10), p - 1).cast("bigint")).otherwise(value).cast("string").alias("digits"),
         F.when(carried, exponent + 1).otherwise(exponent).alias("exponent"),
     )
 
@@ -78,29 +82,26 @@ def _shortest_digits(magnitude: Column) -> Column:
     back to the same float wins.
     """
     expansion = F.format_string("%.17e", magnitude.cast("double"))
-    parts = F.struct(
-        F.regexp_replace(F.regexp_extract(expansion, r"^([0-9]\.[0-9]+)e", 1), r"\.", "").alias("digits"),
-        F.regexp_extract(expansion, r"e([+-][0-9]+)$", 1).cast("int").alias("exponent"),
-    )
+    digits = F.regexp_replace(F.regexp_extract(expansion, r"^([0-9]\.[0-9]+)e", 1), r"\.", "")
+    exponent = F.regexp_extract(expansion, r"e([+-][0-9]+)$", 1).cast("int")
+
+    def reads_back(c: Column) -> Column:
+        text = F.concat(
+            F.substring(c["digits"], 1, 1),
+            F.lit("."),
+            F.substring(c["digits"], 2, 9),
+            F.lit("0e"),
+            c["exponent"].cast("string"),
+        )
+        return text.cast("float") == magnitude
 
     def search(x: Column) -> Column:
-        candidates = [_rounded_digits(x["digits"], x["exponent"], p) for p in range(1, 10)]
-
-        def reads_back(c: Column) -> Column:
-            text = F.concat(
-                F.substring(c["digits"], 1, 1),
-                F.lit("."),
-                F.substring(c["digits"], 2, 9),
-                F.lit("0e"),
-                c["exponent"].cast("string"),
-            )
-            return text.cast("float") == magnitude
-
-        chosen = F.when(reads_back(candidates[0]), candidates[0])
-        for c in candidates[1:]:
-            chosen = chosen.when(reads_back(c), c)
-        return chosen.otherwise(candidates[-1])
+        candidates = F.transform(
+            F.sequence(F.lit(1), F.lit(9)), lambda p: _rounded_digits(x["digits"], x["exponent"], p)
+        )
+        return F.get(F.filter(candidates, reads_back), 0)
 
+    parts = F.struct(digits.alias("digits"), exponent.alias("exponent"))
     return _bind(parts, search)
 
 
