@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.numbers import strict_integer
 from wardstat.functions.text import composite_label, pair_label, split_field
-from wardstat.operators import filters
-from wardstat.operators import aggregates
+from wardstat.operators import aggregates, filters, ranking
 from wardstat.operators.aggregates import ordered_concat, per_day
-from wardstat.operators import ranking
 from wardstat.operators.ranking import add_rank, name_asc, total_desc
 from wardstat.operators.revisions import apply_revisions
 from wardstat.plans import deliveries, jobs, reports
