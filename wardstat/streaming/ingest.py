@@ -76,5 +76,11 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, table: str) -> DataFrame:
-    """The delivered files present in the typed table, with their line counts."""
+    """The record of loaded files: each delivered file in the typed table, with its row count.
+
+    Every row carries its file name and is committed together with its batch
+    through the sink's log, so this record can never disagree with the rows
+    that were loaded.  The source's own log of read files sits in the
+    checkpoint folder and is what stops a rerun from reading a file again.
+    """
     return read_ingested(spark, table).groupBy("file_name").count().withColumnRenamed("count", "lines")
