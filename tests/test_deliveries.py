@@ -57,3 +57,10 @@ def test_resent_copy_found_and_near_copy_ignored(spark):
         ("incoming/2014/02/b-resend.csv", "incoming/2014/02/a.csv", 2, 10),
         ("incoming/2014/02/d-resend.csv", "incoming/2014/02/a.csv", 2, 40),
     ]
+
+
+def test_file_without_period(spark):
+    # Made-up file name that names no reporting period.
+    rows = [("adhoc.csv", 1, dt.datetime(2014, 1, 1), "A,Alder,Robbery,P,1,2013,5")]
+    got = deliveries.late_rows_by_file(spark.createDataFrame(rows, LINE_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [("adhoc.csv", None, 1, 0, None)]

@@ -75,11 +75,12 @@ def late_rows_by_file(lines: DataFrame) -> DataFrame:
     """Per delivered file: its period, parsed rows, rows for earlier months and the largest lag.
 
     A row is late when its year and month come before the period named in the
-    file's path; rows with an unknown year or month are not counted as late.
+    file's path; rows with an unknown year or month are not counted as late, and
+    a file whose path names no period has none.
     """
     parsed = parse_lenient(lines)
-    period_year = F.regexp_extract("file_name", PERIOD_PATTERN, 1).cast("int")
-    period_month = F.regexp_extract("file_name", PERIOD_PATTERN, 2).cast("int")
+    period_year = F.regexp_extract("file_name", PERIOD_PATTERN, 1).try_cast("int")
+    period_month = F.regexp_extract("file_name", PERIOD_PATTERN, 2).try_cast("int")
     lag = (period_year * 12 + period_month) - (F.col("year") * 12 + F.col("month"))
     return (
         parsed.groupBy("file_name")
@@ -90,7 +91,9 @@ def late_rows_by_file(lines: DataFrame) -> DataFrame:
         )
         .select(
             "file_name",
-            F.format_string("%04d-%02d", period_year, period_month).alias("period"),
+            F.when(
+                period_year.isNotNull(), F.format_string("%04d-%02d", period_year, period_month)
+            ).alias("period"),
             "lines",
             "late_lines",
             "max_months_late",
