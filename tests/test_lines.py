@@ -31,6 +31,7 @@ LINES = [
     'XE,"He said ""hi""",Robbery,Personal,+3,2014,1',
     "XF,Alder,Robbery,Personal,99999999999999999999,2014,1",
     "XG,Alder,Robbery,Personal,5,2014,1,,",
+    ",,,\r",
 ]
 
 
@@ -48,6 +49,7 @@ def test_lenient(lines):
     got = by_line(parse_lenient(lines))
     assert 10 not in got and 15 not in got  # blank after dropping the line end
     assert len(got) == len(LINES) - 2
+    assert (got[19].code, got[19].area) == (None, None)  # a line of commas is all-empty fields
     header = got[1]
     assert (header.code, header.area, header.occurrences, header.year) == ("code", "area", None, None)
     assert got[2].occurrences is None and got[2].year == 2014
@@ -95,6 +97,7 @@ def test_strict(lines):
     assert reasons[16] is None and got[16].occurrences == 3
     assert reasons[17] == "bad_occurrences"
     assert reasons[18] is None  # trailing empty fields are dropped
+    assert reasons[19] == "blank"  # commas only: no field is left
     assert all(r.valid == (r.reason is None) for r in got.values())
 
 

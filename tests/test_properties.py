@@ -73,7 +73,7 @@ def python_strict(line: str):
     fields = text.split(",")
     while fields and fields[-1] == "":
         fields.pop()
-    if text == "":
+    if not fields:
         return ("blank", None, None, None, None)
     area = fields[1] if len(fields) > 1 else None
     category = fields[2] if len(fields) > 2 else None
@@ -92,7 +92,7 @@ def python_strict(line: str):
 
 line_parts = st.lists(
     st.one_of(
-        st.sampled_from(["", " ", "7", "-3", "+2", "2014", " 2", "1.5", "abc", '"x', 'y"', "Oak_Hill", "99999999999999999999"]),
+        st.sampled_from(["", "", " ", "7", "-3", "+2", "2014", " 2", "1.5", "abc", '"x', 'y"', "Oak_Hill", "99999999999999999999"]),
         st.text(alphabet="ab ,\"0-9", max_size=4),
     ),
     max_size=9,

@@ -1,5 +1,5 @@
 WITH strict_lines AS (
-  SELECT file_name, line_no, line, cleaned = '' AS blank, len(fields) AS n,
+  SELECT file_name, line_no, line, len(fields) = 0 AS blank, len(fields) AS n,
          fields[2] AS area, fields[3] AS category,
          CASE WHEN regexp_full_match(trim(fields[5]), '[+-]?[0-9]+') THEN TRY_CAST(trim(fields[5]) AS BIGINT) END AS occurrences,
          CASE WHEN regexp_full_match(trim(fields[6]), '[+-]?[0-9]+') THEN TRY_CAST(trim(fields[6]) AS INTEGER) END AS year

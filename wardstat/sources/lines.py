@@ -61,6 +61,9 @@ def positional_fields(line: Column) -> Column:
 def parse_strict(lines: DataFrame) -> DataFrame:
     """Every delivered line cut by position, with its first broken rule or NULL.
 
+    A line is blank when no field is left once the line end and trailing empty
+    fields are dropped (an empty line, or one of commas only).
+
     Columns: file_name, line_no, area, category, occurrences, year, reason,
     valid, line.  ``area`` and ``category`` are fields 1 and 2 as written (NULL
     only when absent).  ``occurrences`` and ``year`` are fields 4 and 5 with
@@ -72,7 +75,6 @@ def parse_strict(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        (without_line_end(F.col("line")) == "").alias("_blank"),
         F.size(fields).alias("_n"),
         F.get(fields, 1).alias("area"),
         F.get(fields, 2).alias("category"),
@@ -80,7 +82,7 @@ def parse_strict(lines: DataFrame) -> DataFrame:
         strict_integer(F.get(fields, 5), 32, trim_spaces=True).alias("year"),
     )
     reason = (
-        F.when(F.col("_blank"), F.lit("blank"))
+        F.when(F.col("_n") == 0, F.lit("blank"))
         .when(F.col("_n") < 6, F.lit("too_few_fields"))
         .when(F.col("occurrences").isNull(), F.lit("bad_occurrences"))
         .when(F.col("year").isNull(), F.lit("bad_year"))
