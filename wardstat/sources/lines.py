@@ -45,7 +45,7 @@ def parse_lenient(
     """
     text = without_line_end(F.col("line"))
     ddl = INCIDENT_DDL_DOUBLE if floating_measure else INCIDENT_DDL
-    keep = F.trim(text) != "" if skip_whitespace_only else text != ""
+    keep = ~text.rlike(r"^\s*$") if skip_whitespace_only else text != ""
     parsed = lines.where(keep).select(
         "file_name", "line_no", F.from_csv(text, ddl, CSV_OPTIONS).alias("r")
     )
