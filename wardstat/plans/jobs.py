@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,6 +200,7 @@ def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str)
     midway) leaves the same files, and a job that fails has had its previous
     output replaced before failing.  A failing job does not stop the others.
     Returns (job, status, lines) with the line count of each delivered file.
+    The four jobs run concurrently; each writes only its own folder.
     """
     ranking_order = [total_desc(), name_asc()]
     average_order = [F.col("year").asc_nulls_last()]
@@ -235,14 +237,19 @@ def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str)
         ("yearly_top_areas_csv_job", yearly_csv),
         ("yearly_top_areas_report_job", report_strict),
     ]
-    results = []
-    for name, run in jobs:
+    def attempt(name: str, run: Callable[[], str]) -> tuple[str, str, int | None]:
         try:
             delivered = run()
-            results.append((name, "ok", read_lines(spark, delivered).count()))
+            return (name, "ok", read_lines(spark, delivered).count())
         except Exception as exc:  # a failed job is reported, the others still run
             log.warning("job %s failed: %s", name, str(exc).splitlines()[0] if str(exc) else exc)
-            results.append((name, "failed", None))
+            return (name, "failed", None)
+
+    # The jobs share nothing, so they are submitted together and Spark schedules
+    # their stages side by side.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(attempt, name, run) for name, run in jobs]
+        results = [f.result() for f in futures]
     return spark.createDataFrame(results, "job STRING, status STRING, lines BIGINT")
 
 
