@@ -12,8 +12,8 @@ from wardstat.plans import catalog
 def test_writes_named_query(spark, scratch):
     out = os.path.join(scratch, "ranked")
     main(["ranked_totals", data_dir("sf0.001"), "--output", out, "--format", "parquet"])
-    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    expected = sorted(tuple(r) for r in catalog.ranked_totals(spark, data_dir("sf0.001")).collect())
+    written = sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=repr)
+    expected = sorted((tuple(r) for r in catalog.ranked_totals(spark, data_dir("sf0.001")).collect()), key=repr)
     assert written == expected
 
 
