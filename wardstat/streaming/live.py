@@ -6,6 +6,10 @@ current report to a Parquet folder.  Publishing the full result of a batch is
 idempotent, so a batch replayed after a failure rewrites the same report.
 Rows that report an earlier period are added to that period whenever they
 arrive; nothing is dropped for lateness, which is why no watermark is set.
+
+The state holds one row per area (or year and area), so a few state
+partitions suffice whatever the input volume: ``state_partitions`` sets their
+number when a report starts for the first time.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ def _start(
     shape: Callable[[DataFrame], DataFrame],
     available_now: bool,
     interval: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     writer = (
         state.writeStream.outputMode("complete")
@@ -47,7 +52,18 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The stream copies the session's settings when it starts and keeps the
+    # number of state partitions in its checkpoint from the first batch on.
+    spark = state.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def start_ranked_totals(
@@ -58,6 +74,7 @@ def start_ranked_totals(
     min_year: int = DEFAULT_MIN_YEAR,
     available_now: bool = False,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep (area, total) of ``category`` from ``min_year`` on, areas with a match only."""
     parsed = parse_lenient(lines)
@@ -73,6 +90,7 @@ def start_ranked_totals(
         lambda b: b.select("area", "total").orderBy(total_desc(), name_asc()),
         available_now,
         interval,
+        state_partitions,
     )
 
 
@@ -84,6 +102,7 @@ def start_all_areas_totals(
     min_year: int = DEFAULT_MIN_YEAR,
     available_now: bool = False,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep (total, area) for every area seen so far, 0 where nothing matched."""
     parsed = parse_lenient(lines)
@@ -94,7 +113,7 @@ def start_all_areas_totals(
         total = F.coalesce(F.col("matched"), F.lit(0).cast("bigint")).alias("total")
         return batch.select(total, "area").orderBy(total_desc(), name_asc())
 
-    return _start(state, output, checkpoint, shape, available_now, interval)
+    return _start(state, output, checkpoint, shape, available_now, interval, state_partitions)
 
 
 def _yearly_state(lines: DataFrame) -> DataFrame:
@@ -109,6 +128,7 @@ def start_yearly_top_areas(
     days: int = DEFAULT_DAYS,
     available_now: bool = False,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each year's areas placed 1..k by total (ties kept) with their daily average."""
     return _start(
@@ -118,6 +138,7 @@ def start_yearly_top_areas(
         lambda b: reports.top_daily_average_from_totals(b, k, days),
         available_now,
         interval,
+        state_partitions,
     )
 
 
@@ -129,6 +150,7 @@ def start_yearly_report(
     days: int = DEFAULT_DAYS,
     available_now: bool = False,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the one-line-per-year report of each year's first k areas."""
     return _start(
@@ -138,6 +160,7 @@ def start_yearly_report(
         lambda b: reports.report_from_totals(b, k, days),
         available_now,
         interval,
+        state_partitions,
     )
 
 
