@@ -23,6 +23,7 @@ ORDERED = {
     "top_daily_average_per_category",
     "ranked_totals_after_revisions",
     "top_daily_average_after_revisions",
+    "revision_audit_by_area",
 }
 
 

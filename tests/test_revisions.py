@@ -80,3 +80,90 @@ def test_upsert_rewrites_only_touched_years(spark, scratch):
     assert sorted(os.listdir(year_2010)) == before
     again = upsert_revisions(spark, table, revisions)
     assert sorted((tuple(r) for r in again.collect()), key=repr) == expected
+
+
+def python_audit(rows, revisions):
+    def period_end(year, month):
+        if year is None or month is None or not 1 <= month <= 12:
+            return None
+        first_next = dt.date(year + month // 12, month % 12 + 1, 1)
+        return first_next - dt.timedelta(days=1)
+
+    by_grain = {}
+    for rev in set(revisions):
+        by_grain.setdefault((rev[1], rev[3], rev[4], rev[5], rev[6]), []).append(rev)
+    out = []
+    for key, revs in by_grain.items():
+        win = max(revs, key=lambda r: (r[8], r[0]))
+        matched = [r for r in rows if (r[0], r[2], r[3], r[5], r[6]) == key and None not in key]
+        known = [r[4] for r in matched if r[4] is not None]
+        previous = sum(known) if known else None
+        end = period_end(key[3], key[4])
+        first = min(r[8] for r in revs)
+        out.append(
+            key
+            + (
+                win[2],
+                len({r[0] for r in revs}),
+                len(matched),
+                previous,
+                win[7],
+                (win[7] or 0) - (previous or 0),
+                win[8],
+                None if end is None else (win[8].date() - end).days,
+                None if end is None else (first.date() - end).days,
+            )
+        )
+    return sorted(out, key=repr)
+
+
+# Made-up odd revisions: a grain with no month, which never matches a count row,
+# and a month outside 1-12, which has no period end.
+ODD_REVISIONS = REVISIONS + [
+    (16, "R3", "Cedar", "Burglary", "Dwelling", 2014, None, 2, T0),
+    (17, "R4", "Dale", "Drugs", "Supply", 2014, 13, 1, T0),
+]
+
+
+def test_audit_matches_python(spark):
+    from wardstat.operators.revisions import revision_audit
+
+    revisions = spark.createDataFrame(ODD_REVISIONS, REVISION_SCHEMA)
+    audit = revision_audit(counts(spark, COUNTS), revisions)
+    got = sorted((tuple(r) for r in audit.collect()), key=repr)
+    assert got == python_audit(COUNTS, ODD_REVISIONS)
+
+
+def test_audit_changes_add_up_to_the_merge(spark):
+    from pyspark.sql import functions as F
+
+    from wardstat.operators.revisions import revision_audit
+
+    revisions = spark.createDataFrame(ODD_REVISIONS, REVISION_SCHEMA)
+    before = counts(spark, COUNTS)
+    after = apply_revisions(before, revisions)
+    moved = revision_audit(before, revisions).agg(F.sum("change")).first()[0]
+
+    def total(df):
+        return df.agg(F.coalesce(F.sum("occurrences"), F.lit(0))).first()[0]
+
+    assert total(after) - total(before) == moved
+
+
+def test_audit_by_area_sums_the_grains(spark):
+    from wardstat.operators.revisions import audit_by_area, revision_audit
+
+    revisions = spark.createDataFrame(REVISIONS, REVISION_SCHEMA)
+    grains = python_audit(COUNTS, REVISIONS)
+    rows = audit_by_area(revision_audit(counts(spark, COUNTS), revisions)).collect()
+    by_area = {r["area"]: r for r in rows}
+    assert set(by_area) == {g[5] for g in grains}
+    for area, row in by_area.items():
+        mine = [g for g in grains if g[5] == area]
+        assert row["revised_grains"] == len(mine)
+        assert row["net_change"] == sum(g[10] for g in mine)
+        assert row["moved"] == sum(abs(g[10]) for g in mine)
+        assert row["withdrawn_grains"] == sum(g[9] is None for g in mine)
+        assert row["new_grains"] == sum(g[7] == 0 for g in mine)
+    moved = [r["moved"] for r in rows]
+    assert moved == sorted(moved, reverse=True)

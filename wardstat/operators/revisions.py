@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.schema import GRAIN, INCIDENT_COLUMNS
 
 
+def _winner() -> Column:
+    # Ordered by time first, then id: the maximum is the winning revision.
+    return F.max(
+        F.struct(
+            F.col("revised_at"), F.col("revision_id"), F.col("area"), F.col("occurrences")
+        )
+    ).alias("w")
+
+
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The winning revision of every revised grain.
 
@@ -16,12 +25,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     maximum of a struct is a plain aggregate, so partial aggregation trims the
     revisions before the shuffle.
     """
-    winner = F.max(
-        F.struct(
-            F.col("revised_at"), F.col("revision_id"), F.col("area"), F.col("occurrences")
-        )
-    ).alias("w")
-    return revisions.groupBy(*GRAIN).agg(winner).select(
+    return revisions.groupBy(*GRAIN).agg(_winner()).select(
         *GRAIN,
         F.col("w.area").alias("area"),
         F.col("w.occurrences").alias("occurrences"),
@@ -42,3 +46,74 @@ def apply_revisions(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     winners = latest_revisions(revisions)
     untouched = counts.join(winners.select(*GRAIN), on=GRAIN, how="left_anti")
     return untouched.select(*INCIDENT_COLUMNS).unionByName(winners.select(*INCIDENT_COLUMNS))
+
+
+def _period_end(year: Column, month: Column) -> Column:
+    # Last day of the period month; NULL for a month outside 1-12.
+    valid = month.between(1, 12) & year.isNotNull()
+    return F.when(valid, F.last_day(F.make_date(year, month, F.lit(1))))
+
+
+def revision_audit(counts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per revised grain: how far its winning revision moved the count and how late it came.
+
+    ``previous_occurrences`` is the grain's total in the count table before the
+    merge (NULL when the table has no row for it or only NULL counts) and
+    ``revised_occurrences`` the winner's count (NULL when it withdraws the
+    count).  ``change`` is what the merge adds to any total that includes the
+    grain, so a withdrawn count moves it by minus the previous total.
+    ``days_late`` counts days from the end of the period month to the day the
+    winner was issued; ``first_days_late`` does the same for the grain's
+    earliest revision.  A grain with a NULL column is never matched in the
+    count table, as in the merge.
+
+    Both sides are aggregated to one row per grain before they meet, so each
+    table is shuffled once on the grain with partial sums absorbing repeated
+    rows, and the join reuses that partitioning.
+    """
+    audited = revisions.groupBy(*GRAIN).agg(
+        _winner(),
+        F.count_distinct("revision_id").alias("revisions"),
+        F.min("revised_at").alias("first_revised_at"),
+    )
+    before = counts.groupBy(*GRAIN).agg(
+        F.count(F.lit(1)).alias("counted_rows"),
+        F.sum("occurrences").alias("previous_occurrences"),
+    )
+    end = _period_end(F.col("year"), F.col("month"))
+    joined = audited.join(before, on=GRAIN, how="left")
+    return joined.select(
+        *GRAIN,
+        F.col("w.area").alias("area"),
+        F.col("revisions"),
+        F.coalesce(F.col("counted_rows"), F.lit(0)).alias("counted_rows"),
+        F.col("previous_occurrences"),
+        F.col("w.occurrences").alias("revised_occurrences"),
+        (
+            F.coalesce(F.col("w.occurrences"), F.lit(0))
+            - F.coalesce(F.col("previous_occurrences"), F.lit(0))
+        ).alias("change"),
+        F.col("w.revised_at").alias("revised_at"),
+        F.datediff(F.to_date(F.col("w.revised_at")), end).alias("days_late"),
+        F.datediff(F.to_date(F.col("first_revised_at")), end).alias("first_days_late"),
+    )
+
+
+def audit_by_area(audit: DataFrame) -> DataFrame:
+    """The per-grain audit summed per area, the most corrected areas first.
+
+    ``moved`` is the sum of absolute changes and ranks the areas; the area of a
+    grain is the one its winning revision names.  An unknown area is a group of
+    its own and sorts last among equals.
+    """
+    summary = audit.groupBy("area").agg(
+        F.count(F.lit(1)).alias("revised_grains"),
+        F.count(F.when(F.col("change") != 0, True)).alias("changed_grains"),
+        F.count(F.when(F.col("revised_occurrences").isNull(), True)).alias("withdrawn_grains"),
+        F.count(F.when(F.col("counted_rows") == 0, True)).alias("new_grains"),
+        F.sum("change").alias("net_change"),
+        F.sum(F.abs(F.col("change"))).alias("moved"),
+        F.avg("days_late").alias("avg_days_late"),
+        F.max("days_late").alias("max_days_late"),
+    )
+    return summary.orderBy(F.col("moved").desc(), F.col("area").asc_nulls_last())

@@ -20,7 +20,7 @@ from wardstat.functions.text import composite_label, pair_label, split_field
 from wardstat.operators import aggregates, filters, ranking
 from wardstat.operators.aggregates import ordered_concat, per_day
 from wardstat.operators.ranking import add_rank, name_asc, total_desc
-from wardstat.operators.revisions import apply_revisions
+from wardstat.operators.revisions import apply_revisions, audit_by_area, revision_audit
 from wardstat.plans import deliveries, jobs, reports
 from wardstat.plans.requests import run_requested_reports as answer_requests
 from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR
@@ -116,6 +116,16 @@ def top_daily_average_after_revisions(spark: SparkSession, tables_dir: str) -> D
     return reports.top_daily_average(_revised_counts(spark, tables_dir))
 
 
+def late_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per revised grain, how far the latest revision moved the count and how late it came."""
+    return revision_audit(_counts(spark, tables_dir), read_table(spark, tables_dir, "count_revisions"))
+
+
+def revision_audit_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revision audit summed per area, the areas whose counts moved most first."""
+    return audit_by_area(late_revision_audit(spark, tables_dir))
+
+
 # Scans and sinks -------------------------------------------------------------
 
 
