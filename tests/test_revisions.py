@@ -167,3 +167,51 @@ def test_audit_by_area_sums_the_grains(spark):
         assert row["new_grains"] == sum(g[7] == 0 for g in mine)
     moved = [r["moved"] for r in rows]
     assert moved == sorted(moved, reverse=True)
+
+
+def _random_inputs():
+    from hypothesis import strategies as st
+
+    codes = st.sampled_from(["R1", "R2", None])
+    months = st.sampled_from([1, 2, 12, 13, None])
+    amounts = st.one_of(st.none(), st.integers(min_value=0, max_value=5))
+    count_row = st.tuples(
+        codes, st.just("Alder"), st.just("Robbery"), st.just("P"), amounts, st.just(2014), months
+    )
+    # Revision ids are numbered below; only the rest of each row is drawn.
+    revision_body = st.tuples(
+        codes,
+        st.sampled_from(["Alder", "Birch", None]),
+        st.just("Robbery"),
+        st.just("P"),
+        st.just(2014),
+        months,
+        amounts,
+        st.sampled_from([T0, T0 + dt.timedelta(days=40), T0 + dt.timedelta(days=400)]),
+    )
+    return st.tuples(
+        st.lists(count_row, max_size=12),
+        st.lists(st.tuples(revision_body, st.booleans()), min_size=1, max_size=12),
+    )
+
+
+def test_audit_matches_python_on_random_rows(spark):
+    from hypothesis import given, settings
+
+    from wardstat.operators.revisions import revision_audit
+
+    @settings(max_examples=20, deadline=None)
+    @given(_random_inputs())
+    def check(inputs):
+        count_rows, drawn = inputs
+        revisions = []
+        for i, (body, resent) in enumerate(drawn):
+            row = (100 + i,) + body
+            revisions += [row, row] if resent else [row]
+        audit = revision_audit(
+            counts(spark, count_rows), spark.createDataFrame(revisions, REVISION_SCHEMA)
+        )
+        got = sorted((tuple(r) for r in audit.collect()), key=repr)
+        assert got == python_audit(count_rows, revisions)
+
+    check()
