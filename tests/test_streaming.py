@@ -100,3 +100,26 @@ def test_live_ranking_and_report(spark, scratch):
         lambda s, cp: live.start_all_areas_totals(s, all_out, cp, "Robbery", 2013, available_now=True),
     )
     assert as_set(live.read_published(spark, all_out)) == as_set(reports.ranked_totals_all_groups(parsed, "Robbery", 2013))
+
+
+def test_reader_takes_the_latest_complete_slot(spark, scratch):
+    out = os.path.join(scratch, "published")
+    schema = "area STRING, total BIGINT"
+    live.publish(spark.createDataFrame([("Alder", 1), ("Birch", 2)], schema), out, 0)
+    live.publish(spark.createDataFrame([("Alder", 3)], schema), out, 1)
+    assert as_set(live.read_published(spark, out)) == [("Alder", 3)]
+
+    # A slot caught mid-write: batch 2 states three rows but only one is there yet.
+    partial = spark.createDataFrame(
+        [("Cedar", 9, 2, 3, False), (None, None, 2, 3, True)],
+        schema + ", _batch_id BIGINT, _batch_rows BIGINT, _marker BOOLEAN",
+    )
+    partial.write.mode("overwrite").parquet(os.path.join(out, "slot=0"))
+    assert as_set(live.read_published(spark, out)) == [("Alder", 3)]
+
+    # An empty report replaces the previous one rather than leaving it visible.
+    live.publish(spark.createDataFrame([], schema), out, 2)
+    assert as_set(live.read_published(spark, out)) == []
+    # Publishing a batch again gives the same report.
+    live.publish(spark.createDataFrame([], schema), out, 2)
+    assert as_set(live.read_published(spark, out)) == []

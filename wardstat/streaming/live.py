@@ -2,7 +2,9 @@
 
 Each report keeps its running sums in Spark's state store (one row per area,
 or per year and area) and, after every micro-batch, publishes the whole
-current report to a Parquet folder.  Publishing the full result of a batch is
+current report under a Parquet folder, alternating between two slots so that
+readers always find the previous complete report while the next one is
+written (``read_published``).  Publishing the full result of a batch is
 idempotent, so a batch replayed after a failure rewrites the same report.
 Rows that report an earlier period are added to that period whenever they
 arrive; nothing is dropped for lateness, which is why no watermark is set.
@@ -27,11 +29,44 @@ from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_M
 from wardstat.sources.lines import parse_lenient
 
 
+# Bookkeeping columns of a published report; readers never see them.
+_BATCH, _ROWS, _MARKER, _SLOT = "_batch_id", "_batch_rows", "_marker", "slot"
+
+
+def publish(report: DataFrame, output: str, batch_id: int) -> None:
+    """Publish one batch's whole report into one of two slot folders under ``output``.
+
+    Batches alternate between the slots, so the slot not being written always
+    holds the previous complete report and a reader never depends on a folder
+    that is mid-write.  Every row carries its batch id, and one marker row per
+    batch carries the report's row count, so a reader can tell a complete slot
+    from a partly written or replaced one; the marker also keeps an empty
+    report visible.  Publishing the same batch again rewrites the same slot
+    with the same rows.
+    """
+    report = report.persist()
+    try:
+        rows = report.count()
+        marker = report.sparkSession.createDataFrame(
+            [(batch_id, rows, True)], f"{_BATCH} BIGINT, {_ROWS} BIGINT, {_MARKER} BOOLEAN"
+        )
+        tagged = report.select(
+            "*",
+            F.lit(batch_id).cast("bigint").alias(_BATCH),
+            F.lit(rows).cast("bigint").alias(_ROWS),
+            F.lit(False).alias(_MARKER),
+        )
+        out = tagged.unionByName(marker, allowMissingColumns=True)
+        out.write.mode("overwrite").parquet(f"{output}/{_SLOT}={batch_id % 2}")
+    finally:
+        report.unpersist()
+
+
 def _publisher(output: str, shape: Callable[[DataFrame], DataFrame]):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(output)
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        publish(shape(batch), output, batch_id)
 
-    return publish
+    return publish_batch
 
 
 def _start(
@@ -165,5 +200,19 @@ def start_yearly_report(
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
-    """The report as published after the latest completed micro-batch."""
-    return spark.read.parquet(output)
+    """The report as published by the latest micro-batch whose slot is complete.
+
+    A slot is complete when it holds its batch's marker and as many report rows
+    as the marker states; files replaced while they are read count as missing,
+    which leaves that slot incomplete and the other one chosen.
+    """
+    published = spark.read.option("ignoreMissingFiles", "true").parquet(output)
+    seen = published.groupBy(_SLOT, _BATCH).agg(
+        F.count(F.when(~F.col(_MARKER), True)).alias("seen"),
+        F.max(F.when(F.col(_MARKER), F.col(_ROWS))).alias("stated"),
+    )
+    latest = seen.where(F.col("seen") == F.col("stated")).agg(F.max(_BATCH)).first()[0]
+    if latest is None:
+        raise RuntimeError(f"no complete report has been published under {output}")
+    report = published.where((F.col(_BATCH) == F.lit(latest)) & ~F.col(_MARKER))
+    return report.drop(_SLOT, _BATCH, _ROWS, _MARKER)
