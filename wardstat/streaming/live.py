@@ -42,7 +42,9 @@ def publish(report: DataFrame, output: str, batch_id: int) -> None:
     batch carries the report's row count, so a reader can tell a complete slot
     from a partly written or replaced one; the marker also keeps an empty
     report visible.  Publishing the same batch again rewrites the same slot
-    with the same rows.
+    with the same rows.  Batch ids grow only within one checkpoint, so an
+    output folder belongs to one checkpoint: a report started afresh needs a
+    new output folder too.
     """
     report = report.persist()
     try:
