@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import language, main_text, secrets, sharding, warc
+from wardstat.llm import language, main_text, secrets, sharding, similarity, warc
 from wardstat.session import fresh_dir, read_table
 
 
@@ -70,3 +70,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "home_shard",
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document under links of 85 % common four-word n-grams."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return similarity.similar_groups(documents, width=4, percent=85)
