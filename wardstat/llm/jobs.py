@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import language, main_text, secrets, sharding, similarity, warc
+from wardstat.llm import fingerprints, language, leaks, main_text, secrets, sharding, similarity, warc
+from wardstat.llm.common import stored, with_position
 from wardstat.session import fresh_dir, read_table
 
 
@@ -76,3 +77,49 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of every document under links of 85 % common four-word n-grams."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return similarity.similar_groups(documents, width=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place of the most similar passage."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return leaks.find_leaks(documents, read_table(spark, tables_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, with their likeness.
+
+    The edited version ends in the beginning of the next document in descending
+    order of ``doc_id`` (the first follows the last) instead of its last third.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    placed = with_position(
+        documents.select("doc_id", F.char_length("text").cast("long").alias("n_chars")), F.col("doc_id").desc()
+    )
+    total = F.lit(max(1, placed.count()))
+    following = placed.withColumn("position", (F.col("position") + 1) % total).join(
+        placed.select("position", F.col("doc_id").alias("next_id")), "position"
+    ).select("doc_id", "next_id", "n_chars", F.floor(F.col("n_chars") / 3).cast("int").alias("cut"))
+
+    donors = following.select(F.col("doc_id").alias("_id"), F.col("next_id").alias("doc_id"), "cut", "n_chars")
+    heads = documents.join(donors, "doc_id").select(
+        F.col("_id").alias("doc_id"), "cut", "n_chars", F.substring("text", F.lit(1), F.col("cut")).alias("head")
+    )
+    edited = documents.join(heads, "doc_id").withColumn(
+        "edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("cut")).cast("int")), F.col("head"))
+    )
+    versions = edited.select("doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    marks = stored(fingerprints.fingerprints(versions, ["doc_id", "version"]), "fingerprints")
+
+    own, changed = (marks.where(F.col("version") == i).drop("version") for i in (0, 1))
+    return (
+        edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+        .join(own, "doc_id")
+        .join(changed.withColumnRenamed("fingerprint", "edited_fingerprint"), "doc_id")
+        .join(following.select("doc_id", "next_id"), "doc_id")
+        .join(own.toDF("next_id", "_next"), "next_id")
+        .select(
+            "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+            fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+            fingerprints.likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"),
+        )
+    )

@@ -32,9 +32,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> HALF)
 
 
-def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first byte, end byte) of every word of the text; A-Z count as a-z."""
-    codes = np.frombuffer((text or "").encode("utf-8", "replace").lower(), dtype=np.uint8)
+def word_hashes(text: str | None, ignored: bytes = b"") -> np.ndarray:
+    """Hash of every word of the text; A-Z count as a-z, ``ignored`` bytes as nothing."""
+    codes = np.frombuffer((text or "").encode("utf-8", "replace").lower().translate(None, ignored), dtype=np.uint8)
     inside = np.concatenate(([False], ~IS_SPACE[codes], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
@@ -42,7 +42,7 @@ def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     powers, inverse = _powers(1 << max(16, len(codes).bit_length()))
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[codes] * powers[: len(codes)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts]), starts, ends
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def rolled(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -63,7 +63,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Distinct shingles of a text, sorted; a text with fewer words is one shingle, one without words none."""
-    hashes, _, _ = word_hashes(text)
+    hashes = word_hashes(text)
     if not len(hashes):
         return hashes
     if len(hashes) < width:
