@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-# Size of the tables of gamma-distributed numbers; 16 bits of a hash pick an entry.
-ENTRIES = 1 << 16
+# Draws computed side by side; more of them make the generated code too long to be compiled.
+TOGETHER = 8
+# Size of the tables of gamma-distributed numbers; small enough to stay in a core's cache.
+ENTRIES = 1 << 12
 DIGITS = 4
 
 
@@ -36,12 +38,12 @@ def _gamma_tables(spark: SparkSession) -> tuple[Column, Column]:
 
 
 def _value(draw: int, rates: Column, levels: Column) -> Column:
-    """Logarithm of a word's value in one draw, from its hash ``word`` and log weight ``weight``.
+    """Logarithm of a word's value in one draw of a ``batch``, from its hash ``word`` and log weight ``weight``.
 
     Equal values mean the same word at the same quantised weight, so the least
     value stands for the sample itself.
     """
-    bits = F.xxhash64("word", F.lit(draw))
+    bits = F.xxhash64("word", "batch", F.lit(draw))
     rate = F.get(rates, bits.bitwiseAND(F.lit(ENTRIES - 1)).cast("int"))
     level = F.get(levels, F.shiftrightunsigned(bits, 16).bitwiseAND(F.lit(ENTRIES - 1)).cast("int"))
     shift = F.shiftrightunsigned(bits, 32) / float(1 << 32)
@@ -51,7 +53,8 @@ def _value(draw: int, rates: Column, levels: Column) -> Column:
 def fingerprints(df: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """(``keys``, ``fingerprint``) with one row for each different value of ``keys``.
 
-    The fingerprint has four hexadecimal digits for each sample.  Words stand
+    The fingerprint has four hexadecimal digits for each sample; ``samples`` is
+    a multiple of 8.  Words stand
     between single spaces or line breaks.  Equal texts have equal fingerprints;
     null counts as the empty text.  Rows that share all keys are taken as one
     text made of all their words.
@@ -62,10 +65,13 @@ def fingerprints(df: DataFrame, keys: list[str], text: str = "text", samples: in
     plain = F.translate(F.coalesce(F.col(text), F.lit("")), "\t\n\r", "   ")
     words = df.select(*keys, F.explode(F.split(plain, " ")).alias("word")).select(*keys, F.xxhash64("word").alias("word"))
     weighted = words.groupBy(*keys, "word").agg(F.log(F.count("*")).alias("weight"))
-    valued = weighted.select(*keys, *(_value(i, rates, levels).alias(f"s{i}") for i in range(samples)))
-    least = valued.groupBy(*keys).agg(*(F.min(f"s{i}").alias(f"s{i}") for i in range(samples)))
-    digits = lambda i: F.right(F.hex(F.xxhash64(f"s{i}")), F.lit(DIGITS))
-    return least.select(*keys, F.concat(*(digits(i) for i in range(samples))).alias("fingerprint"))
+    batches = samples // TOGETHER
+    drawn = weighted.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    least = drawn.groupBy(*keys, "batch").agg(*(F.min(_value(i, rates, levels)).alias(f"s{i}") for i in range(TOGETHER)))
+    digits = F.concat(*(F.right(F.lpad(F.hex(F.xxhash64(f"s{i}")), 16, "0"), F.lit(DIGITS)) for i in range(TOGETHER)))
+    parts = least.select(*keys, "batch", digits.alias("part"))
+    ordered = (F.max(F.when(F.col("batch") == i, F.col("part"))) for i in range(batches))
+    return parts.groupBy(*keys).agg(F.concat(*ordered).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import fingerprints, language, leaks, main_text, secrets, sharding, similarity, warc
+from wardstat.llm import fingerprints, language, leaks, main_text, repeats, secrets, sharding, similarity, warc
 from wardstat.llm.common import stored, with_position
 from wardstat.session import fresh_dir, read_table
 
@@ -123,3 +123,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
             fingerprints.likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"),
         )
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents, span=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
