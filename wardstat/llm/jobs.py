@@ -7,10 +7,12 @@ and ``benchmark`` (item_id, text).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import fingerprints, language, leaks, main_text, repeats, secrets, sharding, similarity, warc
+from wardstat.llm import fingerprints, language, leaks, main_text, repeats, secrets, sharding, similarity, tokens, warc
 from wardstat.llm.common import stored, with_position
 from wardstat.session import fresh_dir, read_table
 
@@ -131,3 +133,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(documents, span=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as piece ids, and whether decoding them gives the text back."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = tokens.encode_texts(documents, piece_model())
+    back = tokens.decoded(spark, F.col("tokens"), piece_model())
+    # Pieces write a space as U+2581, so that character itself comes back as a space.
+    plain = F.translate(F.coalesce("text", F.lit("")), tokens.SPACE, " ")
+    return encoded.select("doc_id", "n_tokens", "tokens", (back == plain).alias("restored"))
