@@ -130,8 +130,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats 100 bytes or more of earlier text, and a digest of the rest."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return repeats.remove_repeats(documents, span=100).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    whole = documents.select("doc_id", F.octet_length(data).cast("long").alias("n_bytes"), F.sha2(data, 256).alias("_whole"))
+    # Digests are taken before the join, so that no text is moved for it.
+    cut = repeats.repeated_parts(documents, span=100).select(
+        "doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("_kept")
+    )
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("_kept", "_whole").alias("kept_sha256"),
     )
 
 

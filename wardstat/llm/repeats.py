@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from wardstat.llm.common import stored
 from wardstat.llm.shingles import BYTE_VALUES, _powers, mixed
 
-GRAM = 32
+GRAM = 48
 # Low bits of an anchor's value hold its place, which makes the leftmost of equal anchors win.
 PLACE = np.uint64((1 << 24) - 1)
 UPPER = np.uint64(0xFFFFFFFF00000000)
@@ -101,19 +101,18 @@ class Text:
         return (grams[anchors] & UPPER) | (self.fingerprints(first, last + span) >> HALF), first, last
 
 
-def _encoded(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace")
-
-
-FOUND = "route long, print long, id long, first int, last int, known boolean"
-FIELDS = ["route", "print", "id", "first", "last", "known"]
+# ``more`` is the number of window starts after the first.
+FOUND = "print long, id long, first int, more int, known boolean"
+FIELDS = ["print", "id", "first", "more", "known"]
 
 
 def _routed(prints: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, levels: Levels) -> pa.RecordBatch:
-    """Rows for the index.  Those that this task has met before need no lookup and travel by their text."""
+    """Rows for the index.  Neighbours that this task has met before need no lookup and become one row."""
     known = levels.seen(prints)
-    route = np.where(known, ids, (prints >> HALF).astype(np.int64))
-    columns = [route, prints.view(np.int64), ids, first.astype(np.int32), last.astype(np.int32), known]
+    joined = known[1:] & known[:-1] & (ids[1:] == ids[:-1]) & (first[1:] == last[:-1] + 1)
+    heads = np.concatenate((np.ones(len(known[:1]), bool), ~joined))
+    more = last[np.concatenate((~joined, np.ones(len(known[:1]), bool)))] - first[heads]
+    columns = [prints[heads].view(np.int64), ids[heads], first[heads].astype(np.int32), more.astype(np.int32), known[heads]]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], FIELDS)
 
 
@@ -125,7 +124,7 @@ def _stretches(documents: DataFrame, span: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                found = [Text(_encoded(t.as_py())).stretches(span) for t in part.column(1)]
+                found = [Text(t.as_py().encode("utf-8", "replace")).stretches(span) for t in part.column(1)]
                 ids = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
                 yield _routed(*(np.concatenate([f[0] for f in found]), ids), *(np.concatenate([f[i] for f in found]) for i in (1, 2)), levels)
 
@@ -167,9 +166,9 @@ def _looked_up(found: DataFrame, neighbours: bool) -> DataFrame:
             [*(pa.array(column[mask]) for column in rows), pa.array(np.full(int(mask.sum()), is_open))], ["id", "first", "last", "open"]
         )
         for batch in batches:
-            prints, ids, first, last, known = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(1, 6))
+            prints, ids, first, more, known = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
             prints = prints.view(np.uint64)
-            again = known.astype(bool)
+            last, again = first + more, known.astype(bool)
             again[~again] = levels.seen(prints[~again])
             yield result((ids, first, last), again, False)
             if neighbours:
@@ -181,48 +180,58 @@ def _looked_up(found: DataFrame, neighbours: bool) -> DataFrame:
             near = np.concatenate((same, [False])) | np.concatenate(([False], same)) if len(prints) else np.empty(0, bool)
             yield result([column[order] for column in rows], near, True)
 
-    placed = found.repartition("route").sortWithinPartitions("id", "first")
+    # What was met before needs no lookup and is spread by its text.
+    route = F.when(F.col("known"), F.col("id")).otherwise(F.shiftright("print", 32))
+    placed = found.repartition(route).sortWithinPartitions("id", "first")
     return placed.mapInArrow(apply, "id long, first int, last int, open boolean")
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", span: int = 100) -> DataFrame:
-    """(``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``) of every row.
+def repeated_parts(df: DataFrame, key: str = "doc_id", text: str = "text", span: int = 100) -> DataFrame:
+    """(``key``, ``n_removed``, ``n_spans``, ``kept``) of every row that loses bytes.
 
     ``kept`` holds the text's UTF-8 bytes without those covered by ``span`` bytes
     that start earlier; overlaps count, and passages are judged on the input.  It
     is binary, as a cut may fall inside a character.  ``n_spans`` counts the
-    removed runs.  A null text is empty; texts shorter than ``span`` stay whole.
-    Keys are distinct integers that set the order of texts.
+    removed runs.  Null texts and texts shorter than ``span`` lose nothing.  Keys
+    are distinct integers that set the order of texts.
     """
     if span < 2 * GRAM:
         raise ValueError(f"span must be at least {2 * GRAM} bytes")
-    rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     runs = stored(_looked_up(_stretches(rows, span), True), "stretches")
     by_text = runs.groupBy("id").agg(F.collect_list(F.struct("first", "last", "open")).alias("runs"))
-    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    touched = stored(rows.select("id", data.alias("data")).join(by_text, "id"), "touched")
-    again = _looked_up(_windows(touched, span), False).groupBy("id").agg(F.collect_list("first").alias("windows"))
+    # Read twice below, but moved once: Spark finds the second exchange to be the same.
+    touched = rows.join(by_text, "id").select("id", F.col("text").cast("binary").alias("data"), "runs")
+    again = _looked_up(_windows(touched, span), False).groupBy("id").agg(
+        F.collect_list(F.struct("first", "last")).alias("windows")
+    )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(
                 [(k, *without(d, r, w, span)) for k, d, r, w in zip(batch["id"], batch["data"], batch["runs"], batch["windows"])],
-                columns=["id", "n_removed", "n_spans", "_kept"],
+                columns=["id", "n_removed", "n_spans", "kept"],
             )
 
-    changed = touched.join(again, "id", "left").mapInPandas(cut, "id long, n_removed long, n_spans long, _kept binary")
-    return rows.join(changed.where("n_removed > 0"), "id", "left").select(
-        F.col("id").alias(key), F.octet_length(data).cast("long").alias("n_bytes"),
-        F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("_kept", data).alias("kept"),
-    )
+    changed = touched.join(again, "id", "left").mapInPandas(cut, "id long, n_removed long, n_spans long, kept binary")
+    return changed.where("n_removed > 0").withColumnRenamed("id", key)
+
+
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", span: int = 100) -> DataFrame:
+    """``df`` with every repeated passage cut out of its texts; see ``repeated_parts``.
+
+    A character that was cut in two comes back as replacement characters.
+    """
+    cut = repeated_parts(df, key, text, span).select(key, F.col("kept").cast("string").alias("_kept"))
+    kept = F.coalesce(F.try_validate_utf8("_kept"), F.make_valid_utf8("_kept"), F.col(text))
+    return df.join(cut, key, "left").withColumn(text, kept).select(df.columns)
 
 
 def without(data: bytes, runs: list, windows: list | None, span: int) -> tuple[int, int, bytes]:
     """(bytes removed, runs removed, bytes kept) once every covered byte is gone."""
     edges = np.zeros(len(data) + 1, dtype=np.int64)
     covered = [(r["first"], r["last"] + span) for r in runs if not r["open"]]
-    covered += [(at, at + span) for at in (windows if windows is not None else [])]
+    covered += [(w["first"], w["last"] + span) for w in (windows if windows is not None else [])]
     for start, end in covered:
         edges[start] += 1
         edges[end] -= 1

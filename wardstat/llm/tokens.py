@@ -15,7 +15,7 @@ of the place where it starts.  The result equals the merge procedure's.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,9 +31,9 @@ START, UNREACHED = -1, -2
 SLOT_BITS = 20
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 # Words whose pieces a task remembers.
-REMEMBERED = 1 << 19
-# Characters of new words that are indexed at a time.
-INDEXED = 1 << 20
+REMEMBERED = 1 << 18
+# Characters of text that are split and indexed together, but for a longer single text.
+INDEXED = 1 << 19
 
 
 class Vocabulary:
@@ -175,21 +175,28 @@ class Encoder:
         spelling = self.vocabulary.bytes
         return [spelling[b] for b in character.encode("utf-8", "replace")] if spelling else [self.vocabulary.unknown]
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        """Piece ids of every text; none for a null or empty one."""
-        split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Piece ids of every text in turn; none for a null or empty one.
+
+        Texts are split a few at a time, as their words take many times their room.
+        """
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text or "")
+            if size > INDEXED:
+                yield from self.encode_together(waiting)
+                waiting, size = [], 0
+        yield from self.encode_together(waiting)
+
+    def encode_together(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        fresh, size = [], 0
-        for word in {w for words in split for w in words if w not in self.known}:
-            fresh.append(word)
-            size += len(word) + 1
-            if size > INDEXED:
-                self.learn(fresh)
-                fresh, size = [], 0
-        if fresh:
-            self.learn(fresh)
-        return [[i for word in words for i in self.known[word]] for words in split]
+        split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if fresh := {w for words in split for w in words if w not in self.known}:
+            self.learn(list(fresh))
+        for words in split:
+            yield np.fromiter((i for word in words for i in self.known[word]), dtype=np.int32)
 
 
 def decode(vocabulary: Vocabulary, ids: list[int] | None) -> str:
@@ -210,7 +217,7 @@ def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(vocabulary.value)
         for texts in batches:
-            yield pd.Series([np.array(ids, dtype=np.int32) for ids in encoder.encode(list(texts))], dtype=object)
+            yield pd.Series(list(encoder.encode(texts)), dtype=object)
 
     return apply(text)
 
