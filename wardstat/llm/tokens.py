@@ -31,7 +31,7 @@ START, UNREACHED = -1, -2
 SLOT_BITS = 20
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 # Words whose pieces a task remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 # Characters of text that are split and indexed together, but for a longer single text.
 INDEXED = 1 << 19
 
@@ -54,14 +54,15 @@ class Vocabulary:
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, the best-scored and leftmost pair first, until none is a piece."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max(
-                (self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-            )
-            if score == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -np.inf:
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            for i in (at - 1, at):
+                if 0 <= i < len(scores):
+                    scores[i] = score(parts[i] + parts[i + 1], -np.inf)
         return parts
 
     def all_beside(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -211,13 +212,13 @@ def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
 
     The model file is read once, on the driver.
     """
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(model_file))
+    # Kept by each worker process, with what it has learnt, from task to task.
+    encoder = spark.sparkContext.broadcast(Encoder(Vocabulary(model_file)))
 
     @F.pandas_udf("array<int>")
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary.value)
         for texts in batches:
-            yield pd.Series(list(encoder.encode(texts)), dtype=object)
+            yield pd.Series(list(encoder.value.encode(texts)), dtype=object)
 
     return apply(text)
 
