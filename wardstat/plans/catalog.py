@@ -22,11 +22,12 @@ from wardstat.operators.aggregates import ordered_concat, per_day
 from wardstat.operators.ranking import add_rank, name_asc, total_desc
 from wardstat.operators.revisions import apply_revisions, audit_by_area, revision_audit
 from wardstat.plans import deliveries, jobs, reports
+from wardstat.plans.requests import rejected_requests
 from wardstat.plans.requests import run_requested_reports as answer_requests
 from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR
 from wardstat.session import fresh_dir, read_table
 from wardstat.sources import files
-from wardstat.sources.lines import parse_lenient, parse_strict, without_line_end
+from wardstat.sources.lines import DECIMAL_PATTERN, breaks_strict_rules, parse_lenient, parse_strict, without_line_end
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +86,9 @@ def reconcile_top_area_versions(spark: SparkSession, tables_dir: str) -> DataFra
 def run_requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid stored report request answered over one scan of the counts."""
     requests = read_table(spark, tables_dir, "report_requests")
+    rejected = fresh_dir(spark, "rejected_requests")
+    files.write_csv(rejected_requests(requests), rejected)
+    log.info("rejected requests with their problems: %s", rejected)
     return answer_requests(requests, _counts(spark, tables_dir))
 
 
@@ -327,7 +331,6 @@ def string_concat_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # A plain decimal number: digits with an optional point and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def cast_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,8 +353,14 @@ def cast_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_incident_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that break the strict rules, with the first reason; good lines are written typed."""
-    validated = jobs.validate_lines(_lines(spark, tables_dir), fresh_dir(spark, "validated_lines"))
+    """Lines that break the strict rules, with the first reason; good lines are written typed.
+
+    The number of lines per reason is delivered as a CSV file beside them.
+    """
+    output = fresh_dir(spark, "validated_lines")
+    validated = jobs.validate_lines(_lines(spark, tables_dir), output)
+    jobs.deliver_reason_counts(validated, f"{output}-counts")
+    log.info("line counts per reason: %s-counts", output)
     return jobs.quarantined_lines(validated)
 
 
@@ -386,7 +395,10 @@ def _delivered_or_nothing(spark: SparkSession, run, target: str, fields) -> Data
     schema = ", ".join(f"{name} {data_type}" for name, data_type in fields)
     try:
         run(target)
-    except Exception as exc:  # the failure is the job's answer: nothing is delivered
+    except Exception as exc:
+        if not breaks_strict_rules(exc):
+            raise
+        # The failure is the job's answer: nothing is delivered.
         log.warning("strict job delivered nothing: %s", str(exc).splitlines()[0] if str(exc) else exc)
         return spark.createDataFrame([], schema)
     return files.read_tab_fields(spark, target, fields, empty_is_null=False)

@@ -51,12 +51,11 @@ def crime_ranking_csv_job(
 ) -> DataFrame:
     """Rank areas by the total of ``category`` from ``min_year`` on; write headerless CSV.
 
-    Returns the written folder read back.  Part files taken in name order hold
-    the rows in ranking order.
+    Returns the written folder read back, in ranking order.
     """
     parsed = parse_lenient(lines, skip_whitespace_only=True)
     write_csv(reports.ranked_totals(parsed, category, min_year), output, replace=replace)
-    return read_csv(lines.sparkSession, output, RANKING_SCHEMA)
+    return read_csv(lines.sparkSession, output, RANKING_SCHEMA).orderBy(total_desc(), name_asc())
 
 
 def yearly_top_areas_csv_job(
@@ -72,7 +71,8 @@ def yearly_top_areas_csv_job(
     """
     parsed = parse_lenient(lines, floating_measure=True, skip_whitespace_only=True)
     write_csv(reports.top_daily_average(parsed, k, days), output, replace=replace)
-    return read_csv(lines.sparkSession, output, DAILY_AVERAGE_SCHEMA)
+    written = read_csv(lines.sparkSession, output, DAILY_AVERAGE_SCHEMA)
+    return written.orderBy(F.col("year").asc_nulls_last(), F.col("daily_avg").desc(), name_asc())
 
 
 # Strict jobs ----------------------------------------------------------------
@@ -83,6 +83,15 @@ def strict_rows(lines: DataFrame) -> DataFrame:
     return require_valid(parse_strict(lines)).select("area", "category", "occurrences", "year")
 
 
+def clear_report(spark: SparkSession, output: str) -> None:
+    """Replace what an earlier run delivered by an empty folder, without a success marker.
+
+    A partitioned write of no rows makes no file.
+    """
+    nothing = spark.createDataFrame([], "value string, part int").write.mode("overwrite").partitionBy("part")
+    nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(output)
+
+
 def all_areas_totals(
     rows: DataFrame, category: str = DEFAULT_CATEGORY, min_year: int = DEFAULT_MIN_YEAR
 ) -> DataFrame:
@@ -97,9 +106,10 @@ def crime_ranking_all_areas_job(
 ) -> DataFrame:
     """Totals of ``category`` from ``min_year`` for every area, as one ``total<TAB>area`` file.
 
-    Any line that breaks the strict rules fails the run before a file is
-    committed; a previous run's output is replaced.
+    Any line that breaks the strict rules fails the run.  The output of a
+    previous run is emptied first, so no old report outlives a failure.
     """
+    clear_report(lines.sparkSession, output)
     report = all_areas_totals(strict_rows(lines), category, min_year)
     write_single_file(report, output, ["total", "area"], [total_desc(), name_asc()])
     return read_lines(lines.sparkSession, output)
@@ -108,7 +118,11 @@ def crime_ranking_all_areas_job(
 def yearly_top_areas_report_job(
     lines: DataFrame, output: str, k: int = DEFAULT_K, days: int = DEFAULT_DAYS
 ) -> DataFrame:
-    """Per year, the first k areas by daily average as one ``year<TAB>leaders`` file."""
+    """Per year, the first k areas by daily average as one ``year<TAB>leaders`` file.
+
+    Fails like the ranking job, and like it leaves no old report behind.
+    """
+    clear_report(lines.sparkSession, output)
     report = reports.top_daily_average_report(strict_rows(lines), k, days)
     write_single_file(report, output, ["year", "leaders"], [F.col("year").asc_nulls_last()])
     return read_lines(lines.sparkSession, output)
@@ -142,6 +156,11 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     return lines.sparkSession.read.parquet(output)
 
 
+def deliver_reason_counts(validated: DataFrame, output: str) -> None:
+    """Write the number of lines per outcome as one CSV file, next to the quarantine."""
+    write_csv_single_file(reason_counts(validated), output, [F.col("outcome")])
+
+
 def accepted_rows(validated: DataFrame) -> DataFrame:
     """Typed rows of the accepted lines (partition-pruned read)."""
     return validated.where(F.col("outcome") == ACCEPTED).select(
@@ -196,9 +215,8 @@ def yearly_report_from_valid_lines(
 def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str) -> DataFrame:
     """Run the four report jobs on the delivered lines and deliver each as one merged file.
 
-    Every output is written in replace mode, so a rerun (also after a stop
-    midway) leaves the same files, and a job that fails has had its previous
-    output replaced before failing.  A failing job does not stop the others.
+    All outputs of an earlier run are emptied before any job starts, so a job
+    that fails leaves no old report.  A failing job does not stop the others.
     Returns (job, status, lines) with the line count of each delivered file.
     The four jobs run concurrently; each writes only its own folder.
     """
@@ -245,6 +263,8 @@ def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str)
             log.warning("job %s failed: %s", name, str(exc).splitlines()[0] if str(exc) else exc)
             return (name, "failed", None)
 
+    for name, _ in jobs:
+        clear_report(spark, f"{output_root}/{name}/merged")
     # The jobs share nothing, so they are submitted together and Spark schedules
     # their stages side by side.
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
@@ -266,8 +286,9 @@ def upsert_revisions(spark: SparkSession, table: str, revisions: DataFrame) -> D
     same table, so a rerun after a failure converges.  Returns the table.
     """
     counts = spark.read.parquet(table)
-    years = revisions.select("year").distinct()
-    touched = counts.join(years, "year", "left_semi")
+    years = revisions.select(F.col("year").alias("_year")).distinct()
+    # A revision without a year rewrites the partition of rows without a year, so these come along.
+    touched = counts.join(years, F.col("year").eqNullSafe(F.col("_year")), "left_semi")
     merged = materialize(apply_revisions(touched.select(*INCIDENT_COLUMNS), revisions))
     (
         merged.write.mode("overwrite")

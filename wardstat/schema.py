@@ -23,9 +23,9 @@ INCIDENT_DDL = (
 )
 
 # The same layout with a floating measure, as the daily-average jobs read it.
-INCIDENT_DDL_DOUBLE = (
+INCIDENT_DDL_TEXT = (
     "code STRING, area STRING, category STRING, subcategory STRING, "
-    "occurrences DOUBLE, year INT, month INT"
+    "occurrences STRING, year INT, month INT"
 )
 
 LINE_SCHEMA = T.StructType(

@@ -13,23 +13,42 @@ they run inside the scan stage and keep each line's file and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.functions.numbers import strict_integer
-from wardstat.schema import INCIDENT_COLUMNS, INCIDENT_DDL, INCIDENT_DDL_DOUBLE
+from wardstat.schema import INCIDENT_COLUMNS, INCIDENT_DDL, INCIDENT_DDL_TEXT
 
 # CSV options of the delivered files: double quotes, and a doubled quote inside
 # a quoted field stands for one quote.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
+# A plain decimal number; Java would also read NaN, Infinity, 5d and 0x1p3 as doubles.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+STRICT_FAILURE = "line breaks the strict rules"
+
 # Reasons a line breaks the strict rules, in the order they are checked.
 REJECT_REASONS = ["blank", "too_few_fields", "bad_occurrences", "bad_year"]
 
 
+def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of delivered CSV files: one file, a folder of them or a glob.
+
+    Columns ``file_name``, ``line_no`` and ``line``, as all jobs take them.
+    ``line_no`` grows along a file but doesn't count from 1, as a large file is
+    read in several pieces at once.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def without_line_end(line: Column) -> Column:
     """The line without a trailing carriage return (files written with CRLF endings)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def parse_lenient(
@@ -44,12 +63,16 @@ def parse_lenient(
     NULL numbers.
     """
     text = without_line_end(F.col("line"))
-    ddl = INCIDENT_DDL_DOUBLE if floating_measure else INCIDENT_DDL
+    ddl = INCIDENT_DDL_TEXT if floating_measure else INCIDENT_DDL
     keep = ~text.rlike(r"^\s*$") if skip_whitespace_only else text != ""
     parsed = lines.where(keep).select(
         "file_name", "line_no", F.from_csv(text, ddl, CSV_OPTIONS).alias("r")
     )
-    return parsed.select("file_name", "line_no", *[F.col(f"r.{c}").alias(c) for c in INCIDENT_COLUMNS])
+    typed = parsed.select("file_name", "line_no", *[F.col(f"r.{c}").alias(c) for c in INCIDENT_COLUMNS])
+    if floating_measure:
+        measure = F.trim("occurrences")
+        typed = typed.withColumn("occurrences", F.when(measure.rlike(DECIMAL_PATTERN), measure.try_cast("double")))
+    return typed
 
 
 def positional_fields(line: Column) -> Column:
@@ -103,15 +126,20 @@ def parse_strict(lines: DataFrame) -> DataFrame:
 def require_valid(strict: DataFrame) -> DataFrame:
     """Fail the job on the first line that breaks the strict rules.
 
-    The check sits in a filter, which the optimizer keeps even when no later
-    step reads the flagged columns.
+    The check sits in ``area``, so it runs wherever that column is read and each
+    line is parsed once; every report groups all lines by area.
     """
     message = F.concat(
-        F.lit("line breaks the strict rules ("),
+        F.lit(f"{STRICT_FAILURE} ("),
         F.coalesce(F.col("reason"), F.lit("")),
         F.lit("): "),
         F.col("file_name"),
         F.lit(":"),
         F.col("line_no").cast("string"),
     )
-    return strict.where(F.assert_true(F.col("valid"), message).isNull())
+    return strict.withColumn("area", F.when(F.assert_true(F.col("valid"), message).isNull(), F.col("area")))
+
+
+def breaks_strict_rules(error: Exception) -> bool:
+    """Whether a job failed because of a line that breaks the strict rules."""
+    return STRICT_FAILURE in str(error)

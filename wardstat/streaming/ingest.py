@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstat.schema import INCIDENT_COLUMNS, LINE_SCHEMA
 from wardstat.sources.lines import parse_lenient
 
+# Spark's file source skips files much older than the newest one it has seen unless told otherwise.
+ANY_AGE = "36500d"
+
 TYPED_COLUMNS = ["file_name", "line_no", *INCIDENT_COLUMNS]
 
 
@@ -19,9 +22,10 @@ def delivered_lines(spark: SparkSession, landing: str, files_per_batch: int | No
 
     ``files_per_batch`` bounds how many files one micro-batch takes, which keeps
     a backlog (a first run, or a restart after a long stop) from becoming one
-    huge batch.
+    huge batch.  A file is read whatever its modification time, also when it
+    lands long after newer ones.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
