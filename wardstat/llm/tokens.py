@@ -15,13 +15,16 @@ of the place where it starts.  The result equals the merge procedure's.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from wardstat.llm.common import carried
 
@@ -31,9 +34,9 @@ START, UNREACHED = -1, -2
 SLOT_BITS = 20
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 # Words whose pieces a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 # Characters of text that are split and indexed together, but for a longer single text.
-INDEXED = 1 << 19
+INDEXED = 1 << 18
 
 
 class Vocabulary:
@@ -101,7 +104,8 @@ class Encoder:
         self.sizes = np.array([len(p) for p in made])
         self.piece_ids = np.array([vocabulary.ids[p] for p in made])
         self.lows, self.highs = (self.keys([p.ljust(self.width, "\0") for p in made], fill) for fill in (0, 0xFFFF))
-        self.known: dict[str, list[int]] = {}
+        # Piece ids of each word as packed 32-bit integers, which take little room and join fast.
+        self.known: dict[str, bytes] = {}
 
     def keys(self, texts: list[str], fill: int) -> np.ndarray:
         """Comparable byte strings of equally long texts; unknown characters count as ``fill``."""
@@ -169,7 +173,7 @@ class Encoder:
             left = at > begins[active]
             active, at = active[left], at[left]
         for word, backwards in zip(words, found):
-            self.known[word] = backwards[::-1]
+            self.known[word] = array("i", backwards[::-1]).tobytes()
 
     def spelled(self, character: str) -> list[int]:
         """A character as byte pieces, or as the unknown piece if the model has none."""
@@ -197,7 +201,7 @@ class Encoder:
         if fresh := {w for words in split for w in words if w not in self.known}:
             self.learn(list(fresh))
         for words in split:
-            yield np.fromiter((i for word in words for i in self.known[word]), dtype=np.int32)
+            yield np.frombuffer(b"".join([self.known[word] for word in words]), dtype=np.int32)
 
 
 def decode(vocabulary: Vocabulary, ids: list[int] | None) -> str:
@@ -207,22 +211,6 @@ def decode(vocabulary: Vocabulary, ids: list[int] | None) -> str:
     return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
-def encoded(spark: SparkSession, text: Column, model_file: str) -> Column:
-    """Piece ids of every text, computed in batches on the executors.
-
-    The model file is read once, on the driver.
-    """
-    # Kept by each worker process, with what it has learnt, from task to task.
-    encoder = spark.sparkContext.broadcast(Encoder(Vocabulary(model_file)))
-
-    @F.pandas_udf("array<int>")
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(list(encoder.value.encode(texts)), dtype=object)
-
-    return apply(text)
-
-
 def decoded(spark: SparkSession, ids: Column, model_file: str) -> Column:
     """The text behind every array of piece ids."""
     vocabulary = spark.sparkContext.broadcast(Vocabulary(model_file))
@@ -242,7 +230,26 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFram
     one.  Repeated rows get equal tokens; an empty table gives an empty result.
     Input columns named like an added one are replaced.
     """
-    return df.withColumn("_tokens", encoded(df.sparkSession, F.col(text), model_file)).select(
-        *(F.col(f"`{c}`") for c in carried(df, ["tokens", "n_tokens", "_tokens"])),
-        F.col("_tokens").alias("tokens"), F.size("_tokens").alias("n_tokens"),
-    )
+    # Kept by each worker process, with what it has learnt, from task to task.
+    encoder = df.sparkSession.sparkContext.broadcast(Encoder(Vocabulary(model_file)))
+    others = carried(df, ["tokens", "n_tokens"])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Small parts keep the memory for words and tokens far below that of a batch.
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found = list(encoder.value.encode(t.as_py() for t in part.column(text)))
+                sizes = np.array([len(ids) for ids in found], dtype=np.int32)
+                ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in others), ids, pa.array(sizes)], [*others, "tokens", "n_tokens"]
+                )
+
+    schema = StructType([*(df.schema[c] for c in others), *_added_fields()])
+    return df.mapInArrow(apply, schema)
+
+
+def _added_fields() -> list[StructField]:
+    return [StructField("tokens", ArrayType(IntegerType())), StructField("n_tokens", IntegerType())]
