@@ -7,6 +7,7 @@ import gzip
 import os
 import urllib.parse
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -68,5 +69,5 @@ def test_pieces_equal_the_merge_procedure():
     texts = ["", "a", "  two  spaces ", "\n\tx\r\n", "a\0b\0", "日本語 🎉🎉x", "x" * 70, " " * 40 + "q", "naïve café, unbelievable!", "</s>"]
     found = [ids.tolist() for ids in encoder.encode(texts)]
     assert found == sentencepiece.SentencePieceProcessor(model_file=model).encode(texts)
-    assert [tokens.decode(encoder.vocabulary, ids) for ids in found] == texts
+    assert tokens.decode(encoder.vocabulary, pa.array(found, pa.list_(pa.int32()))).to_pylist() == texts
     assert [len(ids) for ids in encoder.encode([None])] == [0]

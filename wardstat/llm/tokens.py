@@ -1,6 +1,7 @@
 """Encoding texts with a SentencePiece BPE vocabulary, and decoding them.
 
-Texts fall into words with their leading spaces, which no piece crosses.  The
+Texts fall into words, numbers and punctuation with their leading spaces, which
+no piece crosses.  The
 words that a batch brings for the first time are written one after the other
 into one text, whose suffix array is searched for every piece of the vocabulary:
 the suffixes that start with a piece lie side by side.  Each occurrence is an
@@ -15,12 +16,13 @@ of the place where it starts.  The result equals the merge procedure's.
 from __future__ import annotations
 
 import re
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from wardstat.llm.common import carried
 
 SPACE = "▁"
-WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
+# Ways to split a text, the finest first; a vocabulary takes the first one that cuts none of its pieces.
+SPLITS = (
+    re.compile(rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}]|[_¹²³])+|\d+)|{SPACE}+"),
+    re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+"),
+)
 START, UNREACHED = -1, -2
 SLOT_BITS = 20
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
@@ -51,15 +57,34 @@ class Vocabulary:
         self.scores = {self.pieces[i]: model.get_score(i) for i in plain}
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         self.unknown = model.unk_id()
-        self.special = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
+        silent = {i for i in ids if model.is_control(i) or model.is_unknown(i)}
+        values = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.written = pa.array([b"" if i in silent else values.get(i) or self.pieces[i].encode() for i in ids], pa.binary())
+
+        # Only pieces that merging can produce may appear: characters, and what two last parts make.
+        last_parts = {p: self.merged(p, 2) for p in self.ids}
+        self.made = [p for p, parts in last_parts.items() if len(parts) <= 2]
+        # Merging goes by falling score, so a piece's score tells when it comes about; characters are there first.
+        self.time = np.full(len(self.pieces), np.inf)
+        self.head, self.tail = np.arange(len(self.pieces)), np.arange(len(self.pieces))
+        for piece in self.made:
+            if len(piece) > 1:
+                i = self.ids[piece]
+                self.time[i] = self.scores[piece]
+                self.head[i], self.tail[i] = (self.ids[part] for part in last_parts[piece])
+        joins = sorted(
+            (self.ids[p[:cut]] * len(self.pieces) + self.ids[p[cut:]], self.scores[p])
+            for p in self.ids for cut in range(1, len(p)) if p[:cut] in self.ids and p[cut:] in self.ids
+        )
+        self.joins, self.join_scores = np.array([pair for pair, _ in joins]), np.array([score for _, score in joins])
         self.asked = np.full(1 << SLOT_BITS, -1, dtype=np.int64)
         self.answers = np.zeros(1 << SLOT_BITS, dtype=bool)
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours, the best-scored and leftmost pair first, until none is a piece."""
+    def merged(self, text: str, least: int = 1) -> list[str]:
+        """Merge neighbours, the best-scored and leftmost pair first, until none is a piece or ``least`` parts are left."""
         parts, score = list(text), self.scores.get
         scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-        while scores and (best := max(scores)) > -np.inf:
+        while len(parts) > least and (best := max(scores)) > -np.inf:
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del scores[at]
@@ -80,14 +105,30 @@ class Vocabulary:
         open_pairs = np.flatnonzero(self.asked[slots] != pairs)
         if len(open_pairs):
             fresh, back = np.unique(pairs[open_pairs], return_inverse=True)
-            worked_out = np.array([self.beside(*divmod(pair, len(self.pieces))) for pair in fresh.tolist()])
-            answers[open_pairs] = worked_out[back]
+            answers[open_pairs] = self.beside(*np.divmod(fresh, len(self.pieces)))[back]
             self.asked[slots[open_pairs]], self.answers[slots[open_pairs]] = pairs[open_pairs], answers[open_pairs]
         return answers
 
-    def beside(self, left: int, right: int) -> bool:
-        a, b = self.pieces[left], self.pieces[right]
-        return self.merged(a + b) == [a, b]
+    def beside(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The same, worked out by undoing the merges of both pieces, the latest first.
+
+        The pieces would not stand if two parts that touched at some time were a
+        better pair than what either of them was merged into next.
+        """
+        stands = np.ones(len(left), dtype=bool)
+        left_next, right_next = np.full((2, len(left)), -np.inf)
+        while True:
+            pairs = left * len(self.pieces) + right
+            places = np.minimum(np.searchsorted(self.joins, pairs), len(self.joins) - 1)
+            score = np.where(self.joins[places] == pairs, self.join_scores[places], -np.inf)
+            # Of equal pairs the leftmost is merged first.
+            stands &= (score <= left_next) | (score < right_next)
+            left_time, right_time = self.time[left], self.time[right]
+            if np.isinf(np.minimum(left_time, right_time)).all():
+                return stands
+            undone = left_time < right_time
+            left_next, right_next = np.where(undone, left_time, left_next), np.where(undone, right_next, right_time)
+            left, right = np.where(undone, self.tail[left], left), np.where(undone, right, self.head[right])
 
 
 class Encoder:
@@ -95,37 +136,40 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        # Only pieces that merging can produce may appear.
-        made = [p for p in vocabulary.ids if vocabulary.merged(p) == [p]]
-        characters = sorted({c for p in made for c in p})
-        self.codes = {c: i for i, c in enumerate(characters, 1)}
+        made = vocabulary.made
+        self.split = next(split for split in SPLITS if all(split.fullmatch(p) for p in made))
+        # Numbers of the characters that pieces hold, by code point; 0 for all others.
+        characters = sorted({ord(c) for p in made for c in p})
+        self.codes = np.zeros(sys.maxunicode + 1, dtype=">u2")
+        self.codes[characters] = np.arange(1, len(characters) + 1)
         # Characters compared of each suffix: as many as the longest piece has, in fours.
         self.width = -(-max(map(len, made)) // 4) * 4
         self.sizes = np.array([len(p) for p in made])
         self.piece_ids = np.array([vocabulary.ids[p] for p in made])
-        self.lows, self.highs = (self.keys([p.ljust(self.width, "\0") for p in made], fill) for fill in (0, 0xFFFF))
+        rows = self.numbers("".join(p.ljust(self.width, "\0") for p in made)).reshape(-1, self.width)
+        self.lows, self.highs = (self.keys(np.where(rows, rows, fill).astype(">u2")) for fill in (0, 0xFFFF))
         # Piece ids of each word as packed 32-bit integers, which take little room and join fast.
         self.known: dict[str, bytes] = {}
 
-    def keys(self, texts: list[str], fill: int) -> np.ndarray:
-        """Comparable byte strings of equally long texts; unknown characters count as ``fill``."""
-        rows = [[self.codes.get(c, fill) for c in text] for text in texts]
-        return np.array(rows, dtype=">u2").view(f"S{2 * self.width}").ravel()
+    def numbers(self, text: str) -> np.ndarray:
+        return self.codes[np.frombuffer(text.encode("utf-32-le"), dtype="<u4")]
+
+    def keys(self, rows: np.ndarray) -> np.ndarray:
+        """Rows of character numbers as byte strings that compare like them."""
+        return rows.view(f"S{2 * self.width}").ravel()
 
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(start, end, piece) of every occurrence of every piece, in order of start."""
-        codes = np.array([self.codes.get(c, 0) for c in text] + [0] * self.width, dtype=">u2")
+        """(start, end, piece) of every occurrence of every piece."""
+        codes = np.concatenate([self.numbers(text), np.zeros(self.width, dtype=">u2")]).astype(">u2")
         suffixes = np.lib.stride_tricks.sliding_window_view(codes, self.width)[: len(text)]
         # Four characters at a time make a number that sorts like them.
         whole = np.ascontiguousarray(suffixes)
         order = np.lexsort(whole.view(">u8").astype(np.uint64).T[::-1])
-        ranked = whole.view(f"S{2 * self.width}").ravel()[order]
+        ranked = self.keys(whole)[order]
         first = np.searchsorted(ranked, self.lows)
         counts = np.searchsorted(ranked, self.highs, side="right") - first
         places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         starts, found = order[places], np.repeat(np.arange(len(counts)), counts)
-        by_place = np.argsort(starts, kind="stable")
-        starts, found = starts[by_place], found[by_place]
         return starts, starts + self.sizes[found], self.piece_ids[found]
 
     def learn(self, words: list[str]) -> None:
@@ -140,7 +184,7 @@ class Encoder:
         # A character that no piece holds keeps words apart.
         text = "\0".join([*words, ""])
         starts, ends, pieces = self.edges(text)
-        foreign = np.array([c not in self.codes for c in text])
+        foreign = self.numbers(text) == 0
         foreign[finals] = False
         # A character in no piece is an edge of its own, written as bytes; any piece may follow.
         lone = np.flatnonzero(foreign)
@@ -148,7 +192,8 @@ class Encoder:
         pieces = np.concatenate([pieces, np.full(len(lone), START)])
 
         offsets = starts - np.repeat(begins, sizes)[starts]
-        order = np.argsort(offsets, kind="stable")
+        # Places in words are small numbers, which sort faster in few bytes.
+        order = np.argsort(offsets.astype(np.min_scalar_type(int(sizes.max()))), kind="stable")
         starts, ends, pieces = starts[order], ends[order], pieces[order]
         last = np.full(len(text) + 1, UNREACHED)
         last[begins] = START
@@ -197,27 +242,27 @@ class Encoder:
     def encode_together(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [self.split.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if fresh := {w for words in split for w in words if w not in self.known}:
             self.learn(list(fresh))
         for words in split:
             yield np.frombuffer(b"".join([self.known[word] for word in words]), dtype=np.int32)
 
 
-def decode(vocabulary: Vocabulary, ids: list[int] | None) -> str:
-    """The text behind piece ids; control pieces are silent."""
-    values = {i: bytes([b]) for b, i in vocabulary.bytes.items()}
-    parts = [values[i] if i in values else vocabulary.pieces[i].encode() for i in (ids if ids is not None else []) if i not in vocabulary.special]
-    return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
+def decode(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
+    """The text behind every list of piece ids; control pieces are silent, a null list is the empty text."""
+    parts = pa.ListArray.from_arrays(ids.offsets, vocabulary.written.take(ids.values))
+    texts = (data.decode("utf-8", "replace") for data in pc.binary_join(parts, b"").to_pylist())
+    return pa.array([text.replace(SPACE, " ").removeprefix(" ") for text in texts], pa.string())
 
 
 def decoded(spark: SparkSession, ids: Column, model_file: str) -> Column:
     """The text behind every array of piece ids."""
     vocabulary = spark.sparkContext.broadcast(Vocabulary(model_file))
 
-    @F.pandas_udf("string")
-    def apply(rows: pd.Series) -> pd.Series:
-        return pd.Series([decode(vocabulary.value, ids) for ids in rows], dtype=object)
+    @F.arrow_udf("string")
+    def apply(rows: pa.Array) -> pa.Array:
+        return decode(vocabulary.value, rows)
 
     return apply(ids)
 
