@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.session import fresh_dir
 
 ROW_MASK = (1 << 33) - 1
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -21,6 +22,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session send at most ``rows`` rows at a time to Python.
+
+    Whole texts are large: Spark's 10,000 of them would take hundreds of
+    megabytes for each core, on both sides.  A lower setting stays.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def with_position(df: DataFrame, *order, name: str = "position") -> DataFrame:
     """Number the rows 0, 1, 2, ... in the given order without a single-task window.
 

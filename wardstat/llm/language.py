@@ -13,15 +13,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import carried
+from wardstat.llm.common import carried, limit_batches
 
 UNKNOWN = "und"
 MILLION = 1_000_000
@@ -159,10 +158,11 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", per_l
 def predicted(model: LanguageModel, text: Column) -> Column:
     """Struct (language, probability) for every text, computed in batches on the executors."""
 
-    @F.pandas_udf("language string, probability double")
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([model.predict(t) for t in texts], columns=["language", "probability"])
+    @F.arrow_udf("language string, probability double")
+    def apply(texts: pa.Array) -> pa.Array:
+        guesses = [model.predict(t.as_py()) for t in texts]
+        columns = [pa.array([g[0] for g in guesses], pa.string()), pa.array([g[1] for g in guesses], pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["language", "probability"])
 
     return apply(text)
 
@@ -175,6 +175,7 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", least: flo
     ``und`` and score 0.  Repeated rows get equal answers; an empty table gives
     an empty result.  Input columns named like an added one are replaced.
     """
+    limit_batches(df.sparkSession)
     guess = df.withColumn("_guess", predicted(model, F.col(text)))
     return guess.select(
         *(F.col(f"`{c}`") for c in carried(df, ["lang_pred", "score", "accepted", "_guess"])),

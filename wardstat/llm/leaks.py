@@ -19,11 +19,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import with_position
+from wardstat.llm.common import limit_batches, with_position
 from wardstat.llm.shingles import mixed, rolled, word_hashes
 
 WIDTH = 5
@@ -133,7 +133,8 @@ def find_leaks(
     they occur.  Keys are integers.
     """
     spark = df.sparkSession
-    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    limit_batches(spark)
+    rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     schema = "key long, item_id long, similarity double, first_word long, n_words long"
     columns = [c.split()[0] for c in schema.split(", ")]
     numbered = with_position(
@@ -144,11 +145,15 @@ def find_leaks(
         part = numbered.where((F.col("position") >= block) & (F.col("position") < block + ITEMS_PER_BLOCK))
         items = spark.sparkContext.broadcast(Items([(r["item"], r["text"]) for r in part.collect()]))
 
-        def search(batches: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                leaks = [(k, *leak) for k, t in zip(batch["key"], batch["text"]) for leak in items.value.leaks(t, least)]
-                yield pd.DataFrame(leaks, columns=columns)
-
-        leaks = rows.mapInPandas(search, schema)
+                leaks = [
+                    dict(zip(columns, (k.as_py(), *leak)))
+                    for k, t in zip(*batch.columns) for leak in items.value.leaks(t.as_py(), least)
+                ]
+                if leaks:
+                    yield pa.RecordBatch.from_pylist(leaks)
+
+        leaks = rows.mapInArrow(search, schema)
         found = leaks if found is None else found.unionByName(leaks)
     return found.withColumnRenamed("key", key)

@@ -13,14 +13,13 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import carried
+from wardstat.llm.common import carried, limit_batches
 
 # Elements whose content is never text of the page.
 UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|head|textarea|select|button"
@@ -215,10 +214,9 @@ def main_text(page: str | None) -> str:
 def extracted(page: Column) -> Column:
     """Main text of every page, computed in batches on the executors."""
 
-    @F.pandas_udf("string")
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for pages in batches:
-            yield pd.Series([main_text(p) for p in pages], dtype=object)
+    @F.arrow_udf("string")
+    def apply(pages: pa.Array) -> pa.Array:
+        return pa.array([main_text(p.as_py()) for p in pages], pa.string())
 
     return apply(page)
 
@@ -230,6 +228,7 @@ def extract_main_text(df: DataFrame, page: str = "html") -> DataFrame:
     rows get equal answers; an empty table gives an empty result.  Input columns
     named like an added one are replaced.
     """
+    limit_batches(df.sparkSession)
     return df.withColumn("_text", extracted(F.col(page))).select(
         *(F.col(f"`{c}`") for c in carried(df, ["text", "n_chars", "_text"])),
         F.col("_text").alias("text"),

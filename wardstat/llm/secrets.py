@@ -17,11 +17,11 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import carried
+from wardstat.llm.common import carried, limit_batches
 
 # In the order in which findings with equal starts are listed.
 KINDS = ("assign", "access", "hex")
@@ -159,13 +159,14 @@ def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
 def secret_spans(text: Column) -> Column:
     """Struct of arrays (direct, every) of (kind, start, end), found in batches on the executors."""
     spans = "array<struct<kind:string,start:int,end:int>>"
+    listed = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
-    @F.pandas_udf(f"direct {spans}, every {spans}")
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(f"direct {spans}, every {spans}")
+    def apply(texts: pa.Array) -> pa.Array:
         named = lambda found: [{"kind": k, "start": s, "end": e} for k, s, e in found]
-        for texts in batches:
-            both = [findings(t) for t in texts]
-            yield pd.DataFrame({"direct": [named(d) for d, _ in both], "every": [named(e) for _, e in both]})
+        both = [findings(t.as_py()) for t in texts]
+        columns = [pa.array([named(found[i]) for found in both], listed) for i in (0, 1)]
+        return pa.StructArray.from_arrays(columns, ["direct", "every"])
 
     return apply(text)
 
@@ -178,6 +179,7 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     answers; an empty table gives an empty result.  Input columns named like an
     added one are replaced.
     """
+    limit_batches(df.sparkSession)
     found = df.withColumn("_found", secret_spans(F.col(text)))
     return found.select(
         *(F.col(f"`{c}`") for c in carried(df, ["direct_secrets", "secrets", "_found"])),
@@ -189,9 +191,10 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
     """The text with every found span replaced by ``mark``; overlapping spans by one mark."""
 
-    @F.pandas_udf("string")
-    def apply(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([mask(t, [(s["start"], s["end"]) for s in spans], mark) for t, spans in zip(texts, found)], dtype=object)
+    @F.arrow_udf("string")
+    def apply(texts: pa.Array, found: pa.Array) -> pa.Array:
+        places = ([(s["start"], s["end"]) for s in spans.as_py()] for spans in found)
+        return pa.array([mask(t.as_py(), spans, mark) for t, spans in zip(texts, places)], pa.string())
 
     # Texts without a finding never leave the JVM's row.
     return F.when(F.size(secrets) > 0, apply(text, secrets)).otherwise(text)

@@ -17,13 +17,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import stored
+from wardstat.llm.common import limit_batches, stored
 from wardstat.llm.components import components
 from wardstat.llm.shingles import shingle_set
 
@@ -115,14 +114,14 @@ def _similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -
                 sets = [shingle_set(text.as_py(), width).tobytes() for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "grams"])
 
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        def test(a: bytes, b: bytes) -> bool:
-            one, two = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+    @F.arrow_udf("boolean")
+    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        def test(a: pa.Scalar, b: pa.Scalar) -> bool:
+            one, two = np.frombuffer(a.as_buffer(), dtype=np.uint64), np.frombuffer(b.as_buffer(), dtype=np.uint64)
             common = len(np.intersect1d(one, two, assume_unique=True))
             return 100 * common >= percent * (len(one) + len(two) - common)
 
-        return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
+        return pa.array([test(a, b) for a, b in zip(left, right)], pa.bool_())
 
     pairs = stored(pairs.distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -144,6 +143,7 @@ def similar_groups(
     key form no links and are their own component (null).  Rows that repeat a
     key are linked like any others.
     """
+    limit_batches(df.sparkSession)
     documents = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stored(_sketches(documents, width), "sketches")
     sets = sketches.where("n > 0 and id is not null").groupBy("mark", "mark2", "n", *PARITY).agg(F.min("id").alias("id"))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from wardstat.llm.common import carried
+from wardstat.llm.common import carried, limit_batches
 
 SPACE = "▁"
 # Ways to split a text, the finest first; a vocabulary takes the first one that cuts none of its pieces.
@@ -275,6 +275,7 @@ def encode_texts(df: DataFrame, model_file: str, text: str = "text") -> DataFram
     one.  Repeated rows get equal tokens; an empty table gives an empty result.
     Input columns named like an added one are replaced.
     """
+    limit_batches(df.sparkSession)
     # Kept by each worker process, with what it has learnt, from task to task.
     encoder = df.sparkSession.sparkContext.broadcast(Encoder(Vocabulary(model_file)))
     others = carried(df, ["tokens", "n_tokens"])
