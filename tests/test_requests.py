@@ -44,6 +44,22 @@ def test_batch_equals_single_reports(spark):
         assert normalise(actual) == normalise(expected), req.request_id
 
 
+def test_large_k_stays_one_request_row(spark):
+    counts = spark.createDataFrame(
+        [("c", area, "Robbery", "s", n, 2015, 1) for n, area in enumerate("abcd", 1)],
+        "code string, area string, category string, subcategory string, occurrences long, year int, month int",
+    )
+    requests = spark.createDataFrame(
+        [(1, "top_daily_average", None, None, 2_000_000_000, 365), (2, "top_daily_average_report", None, None, 2, 1)],
+        "request_id long, report string, category string, min_year int, k int, days int",
+    )
+    answered = run_requested_reports(requests, counts)
+    rows = answered.collect()
+    assert [r.area for r in rows if r.request_id == 1] == ["d", "c", "b", "a"]
+    assert [r.leaders for r in rows if r.request_id == 2] and len(rows) == 5
+    assert "explode" not in answered._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_reasons(spark):
     tables = data_dir("sf0.01")
     requests = read_table(spark, tables, "report_requests")

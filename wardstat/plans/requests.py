@@ -3,9 +3,10 @@
 Each request names one of the four reports and its parameters.  The count
 table is aggregated once to one row per (category, year, area) and that small
 aggregate is checkpointed; every request is answered from it, so the fact
-table is scanned once however many requests there are.  Ranking requests meet the aggregate on their
-category, top requests on their place numbers; the valid requests are
-broadcast only when their measured row count is under a fixed bound.
+table is scanned once however many requests there are.  Ranking requests meet
+the aggregate on their category, top requests on the places up to their k.  A
+request stays one row until it meets its results, and Spark decides by the size
+of the request table how to join it.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ RANKING_REPORTS = ["ranked_totals", "ranked_totals_all_groups"]
 TOP_REPORTS = ["top_daily_average", "top_daily_average_report"]
 REPORTS = RANKING_REPORTS + TOP_REPORTS
 
-# Request tables at most this long are shipped whole to every task.
-BROADCAST_REQUEST_LIMIT = 10_000
-
 OUTPUT_COLUMNS = ["request_id", "pos", "year", "area", "total", "daily_avg", "leaders"]
 
 
@@ -55,11 +53,6 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _proven_small(df: DataFrame) -> bool:
-    """True when the frame's measured row count is within the broadcast bound."""
-    return df.count() <= BROADCAST_REQUEST_LIMIT
-
-
 def _numbered(df: DataFrame, order: list) -> DataFrame:
     window = Window.partitionBy("request_id").orderBy(*order)
     return df.withColumn("pos", F.row_number().over(window))
@@ -95,11 +88,6 @@ def run_requested_reports(requests: DataFrame, counts: DataFrame) -> DataFrame:
         .where(F.col("problem").isNull())
         .select("request_id", "report", F.col("category").alias("r_category"), "min_year", "k", "days")
     )
-    small = _proven_small(valid)
-
-    def shipped(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     # One pass over the fact table.  The aggregate is bounded by categories x
     # years x areas, not by the data; it is checkpointed to shared storage so every
     # request below reads it instead of the fact table.
@@ -110,7 +98,7 @@ def run_requested_reports(requests: DataFrame, counts: DataFrame) -> DataFrame:
     # Ranking reports: the cells of the request's category from its year on.
     ranking_requests = valid.where(F.col("report").isin(RANKING_REPORTS))
     matched = cube.join(
-        shipped(ranking_requests),
+        ranking_requests,
         (cube["category"] == F.col("r_category")) & (cube["year"] >= F.col("min_year")),
     )
     matched_totals = matched.groupBy("request_id", "report", "area").agg(
@@ -125,7 +113,7 @@ def run_requested_reports(requests: DataFrame, counts: DataFrame) -> DataFrame:
     all_area_requests = ranking_requests.where(
         F.col("report") == "ranked_totals_all_groups"
     ).select("request_id")
-    every_area = areas.crossJoin(shipped(all_area_requests))
+    every_area = areas.crossJoin(all_area_requests)
     found = matched_totals.where(F.col("report") == "ranked_totals_all_groups").select(
         "request_id", F.col("area").alias("m_area"), F.col("total").alias("m_total")
     )
@@ -140,9 +128,7 @@ def run_requested_reports(requests: DataFrame, counts: DataFrame) -> DataFrame:
     )
     ranking_rows = _numbered(ranked.unionByName(all_groups), [total_desc(), name_asc()])
 
-    # Top reports.  Places are computed once per year.  Each request is spread
-    # over its places 1..k (no more than the most places any year has), so it
-    # meets the placed rows through an equality on the place number.
+    # Top reports.  Places are computed once per year; a request takes those up to its k.
     yearly = (
         cube.groupBy("year", "area")
         .agg(F.sum("cell").alias("total"))
@@ -157,25 +143,18 @@ def run_requested_reports(requests: DataFrame, counts: DataFrame) -> DataFrame:
         F.rank().over(by_year).alias("place"),
         F.row_number().over(by_year_named).alias("slot"),
     )
-    most_places = placed.select(F.max("slot")).scalar()
-    top_requests = valid.where(F.col("report").isin(TOP_REPORTS)).select(
-        "request_id",
-        "report",
-        "days",
-        F.explode(F.sequence(F.lit(1), F.least(F.col("k"), F.coalesce(most_places, F.lit(1))))).alias("p"),
-    )
     daily = F.col("total").cast("double") / F.col("days").cast("double")
 
-    average_requests = top_requests.where(F.col("report") == "top_daily_average")
+    average_requests = valid.where(F.col("report") == "top_daily_average")
     averages = _numbered(
-        placed.join(shipped(average_requests), placed["place"] == average_requests["p"]).select(
+        placed.join(average_requests, placed["place"] <= average_requests["k"]).select(
             "request_id", "year", "area", "place", daily.alias("daily_avg")
         ),
         [F.col("year").asc_nulls_last(), F.col("place"), name_asc()],
     )
 
-    report_requests = top_requests.where(F.col("report") == "top_daily_average_report")
-    report_pairs = placed.join(shipped(report_requests), placed["slot"] == report_requests["p"])
+    report_requests = valid.where(F.col("report") == "top_daily_average_report")
+    report_pairs = placed.join(report_requests, placed["slot"] <= report_requests["k"])
     report_lines = ordered_concat(
         report_pairs, ["request_id", "year"], pair_label(F.col("area"), daily), F.col("slot")
     ).withColumnRenamed("text", "leaders")
