@@ -40,16 +40,17 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
     return rolled(hashes, min(WIDTH, len(hashes)))
 
 
-def word_signs(hashes: np.ndarray) -> np.ndarray:
-    """+1 or -1 per word and bit, drawn from the word's hash."""
+def sign_sums(hashes: np.ndarray) -> np.ndarray:
+    """Every word has +1 or -1 per bit, drawn from its hash; their sums over the words before each place."""
     wide = np.stack([mixed(hashes + np.uint64(i)) for i in range(BITS // 64)], axis=1)
-    return np.unpackbits(wide.view(np.uint8), axis=1).astype(np.int32) * 2 - 1
+    sums = np.zeros((len(hashes) + 1, BITS), np.int32)
+    np.cumsum(np.unpackbits(wide.view(np.uint8), axis=1).astype(np.int8) * 2 - 1, axis=0, out=sums[1:])
+    return sums
 
 
-def window_hashes(signs: np.ndarray, size: int) -> np.ndarray:
+def window_hashes(sums: np.ndarray, size: int) -> np.ndarray:
     """SimHash (as bytes) of every window of ``size`` words."""
-    sums = np.concatenate([np.zeros((1, BITS), np.int32), np.cumsum(signs, axis=0, dtype=np.int32)])
-    return np.packbits(sums[size:] - sums[:-size] > 0, axis=1)
+    return np.packbits(sums[size:] > sums[:-size], axis=1)
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
@@ -67,7 +68,7 @@ class Items:
         self.ids = np.array([item for item, _ in words], dtype=np.int64)
         self.sizes = np.array([len(found) for _, found in words], dtype=np.int64)
         self.shingles = [shingles(found) for _, found in words]
-        self.hashes = np.array([window_hashes(word_signs(found), len(found))[0] for _, found in words]).reshape(-1, BLOCKS)
+        self.hashes = np.array([window_hashes(sign_sums(found), len(found))[0] for _, found in words]).reshape(-1, BLOCKS)
         self.known = np.unique(np.concatenate([*self.shingles, np.empty(0, np.uint64)]))
         # Item numbers in order of (size, block, value of the block).
         codes = self.codes(self.sizes[:, None], self.hashes).ravel()
@@ -112,9 +113,9 @@ class Items:
         for stretch in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
             start = max(0, int(stretch[0]) - reach)
             around = hashes[start : int(stretch[-1]) + reach + WIDTH]
-            signs = word_signs(around)
+            sums = sign_sums(around)
             for size in sizes[sizes <= len(around)].tolist():
-                for window, item in self.within_radius(window_hashes(signs, size), size).tolist():
+                for window, item in self.within_radius(window_hashes(sums, size), size).tolist():
                     score = likeness(shingles(around[window : window + size]), self.shingles[item])
                     if score >= least and score > best.get(item, (0.0, 0))[0]:
                         best[item] = score, start + window
