@@ -1,12 +1,13 @@
 """Benchmark passages inside documents.
 
-A window of as many words as a benchmark item slides over the document.  Each
-window and each item has a SimHash of its words.  The hashes are cut into one
-block more than the allowed distance, so two hashes within that distance agree
-in at least one block, and looking up blocks finds them all.  Windows found this
-way are compared with the item exactly, by the weighted Jaccard similarity of
-their five-word shingles.  Windows that share no shingle with any item cannot be
-similar and are passed over.
+A window of as many words as a benchmark item slides over the document.
+Windows and items are compared by
+the weighted Jaccard similarity of their five-word shingles, exactly.
+
+A window can only be similar to an item if it holds most of the item's shingles,
+so it holds at least one of any few of them that outnumber those it may lack.
+Each item is looked up by that many of its shingles, the ones found in the fewest
+items.  Around every hit the common shingles of all windows are counted at once.
 
 The benchmark is taken in blocks of items of a fixed size, each block searched
 in all documents, so neither side has to fit into memory as a whole.
@@ -14,8 +15,8 @@ in all documents, so neither side has to fit into memory as a whole.
 
 from __future__ import annotations
 
+import math
 import string
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.common import limit_batches, with_position
-from wardstat.llm.shingles import mixed, rolled, word_hashes
+from wardstat.llm.shingles import rolled, word_hashes
 
 WIDTH = 5
-BITS = 256
-# One block per byte; hashes at most BLOCKS - 1 bits apart agree in a block.
-BLOCKS = BITS // 8
-RADIUS = BLOCKS - 1
 ITEMS_PER_BLOCK = 20_000
 PUNCTUATION = string.punctuation.encode()
 
@@ -40,85 +37,87 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
     return rolled(hashes, min(WIDTH, len(hashes)))
 
 
-def sign_sums(hashes: np.ndarray) -> np.ndarray:
-    """Every word has +1 or -1 per bit, drawn from its hash; their sums over the words before each place."""
-    wide = np.stack([mixed(hashes + np.uint64(i)) for i in range(BITS // 64)], axis=1)
-    sums = np.zeros((len(hashes) + 1, BITS), np.int32)
-    np.cumsum(np.unpackbits(wide.view(np.uint8), axis=1).astype(np.int8) * 2 - 1, axis=0, out=sums[1:])
-    return sums
-
-
-def window_hashes(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash (as bytes) of every window of ``size`` words."""
-    return np.packbits(sums[size:] > sums[:-size], axis=1)
-
-
-def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two lists of shingles; a shingle weighs as often as it occurs."""
-    a, b = Counter(one.tolist()), Counter(other.tolist())
-    return (a & b).total() / max(1, (a | b).total())
-
-
 class Items:
-    """Benchmark items, searchable by the blocks of their SimHash."""
+    """Benchmark items, searchable by their rarest shingles."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], least: float):
         words = [(item, word_hashes(text, PUNCTUATION)) for item, text in items]
         words = [(item, found) for item, found in words if len(found)]
-        self.ids = np.array([item for item, _ in words], dtype=np.int64)
-        self.sizes = np.array([len(found) for _, found in words], dtype=np.int64)
-        self.shingles = [shingles(found) for _, found in words]
-        self.hashes = np.array([window_hashes(sign_sums(found), len(found))[0] for _, found in words]).reshape(-1, BLOCKS)
-        self.known = np.unique(np.concatenate([*self.shingles, np.empty(0, np.uint64)]))
-        # Item numbers in order of (size, block, value of the block).
-        codes = self.codes(self.sizes[:, None], self.hashes).ravel()
-        order = np.argsort(codes, kind="stable")
-        self.blocks, self.owners = codes[order], order // BLOCKS
-
-    @staticmethod
-    def codes(sizes: np.ndarray | int, hashes: np.ndarray) -> np.ndarray:
-        return (sizes * BLOCKS + np.arange(BLOCKS)) * 256 + hashes
-
-    def within_radius(self, hashes: np.ndarray, size: int) -> np.ndarray:
-        """(window, item) for all items of ``size`` words at most RADIUS bits away."""
-        codes = self.codes(size, hashes.astype(np.int64)).ravel()
-        first, last = np.searchsorted(self.blocks, codes), np.searchsorted(self.blocks, codes, side="right")
-        counts = last - first
-        places = np.repeat(first - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
-        pairs = np.unique(np.stack([np.repeat(np.arange(len(codes)) // BLOCKS, counts), self.owners[places]], axis=1), axis=0)
-        apart = np.bitwise_count(hashes[pairs[:, 0]] ^ self.hashes[pairs[:, 1]]).sum(axis=1)
-        return pairs[apart <= RADIUS]
-
-    def leaks(self, text: str | None, least: float) -> list[tuple[int, float, int, int]]:
+        self.least = least
+        self.ids = [item for item, _ in words]
+        self.sizes = [len(found) for _, found in words]
+        runs = [shingles(found) for _, found in words]
+        self.lengths = np.array([len(r) for r in runs], dtype=np.int64)
+        self.known, codes = np.unique(np.concatenate([*runs, np.empty(0, np.uint64)]), return_inverse=True)
+        own = np.split(codes, np.cumsum(self.lengths)[:-1]) if runs else []
+        # Of every item: its different shingles (as places in ``known``) and how often it has each.
+        self.parts = [np.unique(o, return_counts=True) for o in own]
+        spread = np.bincount(np.concatenate([*(kinds for kinds, _ in self.parts), np.empty(0, np.int64)]), minlength=len(self.known))
+        rare = [np.unique(o[np.argsort(spread[o], kind="stable")][: len(o) - self.needed(len(o)) + 1]) for o in own]
+        # Items by shingle: those of shingle i are owners[offsets[i]:offsets[i + 1]].
+        keys = np.concatenate([*rare, np.empty(0, np.int64)])
+        self.owners = np.repeat(np.arange(len(rare)), [len(r) for r in rare])[np.argsort(keys, kind="stable")]
+        self.offsets = np.concatenate(([0], np.cumsum(np.bincount(keys, minlength=len(self.known)))))
+
+    def needed(self, length: int) -> int:
+        """Common shingles without which nothing is similar to an item of ``length`` shingles."""
+        return min(length, max(1, math.ceil(self.least * length - 1e-9)))
+
+    def leaks(self, text: str | None) -> list[tuple[int, float, int, int]]:
         """(item id, similarity, first word, words) of the best window for every item found."""
         hashes = word_hashes(text, PUNCTUATION)
-        if not len(hashes) or not len(self.ids):
-            return []
         best: dict[int, tuple[float, int]] = {}
-        short = set(self.sizes[self.sizes < WIDTH].tolist())
-        for width in {WIDTH, *short}:
-            if len(hashes) < width:
+        for width in {min(WIDTH, size) for size in self.sizes}:
+            if len(hashes) >= width:
+                self.search(rolled(hashes, width), best)
+        return [(self.ids[i], score, start, min(self.sizes[i], len(hashes))) for i, (score, start) in sorted(best.items())]
+
+    def search(self, runs: np.ndarray, best: dict[int, tuple[float, int]]) -> None:
+        """Compare the windows around every shingle by which an item is looked up."""
+        codes = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
+        hits = np.flatnonzero(self.known[codes] == runs)
+        codes = codes[hits]
+        first, counts = self.offsets[codes], self.offsets[codes + 1] - self.offsets[codes]
+        if not counts.any():
+            return
+        items = self.owners[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        order = np.argsort(items, kind="stable")
+        items, places = items[order], np.repeat(hits, counts)[order]
+        # Places of one item that no window holds together are searched apart.
+        apart = (items[1:] != items[:-1]) | (places[1:] - places[:-1] >= self.lengths[items[1:]])
+        heads = np.concatenate(([0], np.flatnonzero(apart) + 1))
+        tails = np.concatenate((heads[1:], [len(items)])) - 1
+        for item, low, high in zip(items[heads].tolist(), places[heads].tolist(), places[tails].tolist()):
+            length = int(self.lengths[item])
+            if length > len(runs):
+                continue
+            size = length
+            near = slice(*np.searchsorted(hits, (low - size + 1, high + size)))
+            if near.stop - near.start < self.needed(length):
                 continue
-            runs = rolled(hashes, width)
-            places = np.searchsorted(self.known, runs)
-            hits = np.flatnonzero(self.known[np.minimum(places, len(self.known) - 1)] == runs)
-            sizes = np.unique(self.sizes[self.sizes >= WIDTH]) if width == WIDTH else np.array([width])
-            if len(hits):
-                self.search(hashes, hits, sizes, least, best)
-        return [(int(self.ids[i]), score, start, int(self.sizes[i])) for i, (score, start) in sorted(best.items())]
-
-    def search(self, hashes: np.ndarray, hits: np.ndarray, sizes: np.ndarray, least: float, best: dict) -> None:
-        """Compare the windows around the places in ``hits``, stretch by stretch."""
-        reach = int(sizes.max())
-        for stretch in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
-            start = max(0, int(stretch[0]) - reach)
-            around = hashes[start : int(stretch[-1]) + reach + WIDTH]
-            sums = sign_sums(around)
-            for size in sizes[sizes <= len(around)].tolist():
-                for window, item in self.within_radius(window_hashes(sums, size), size).tolist():
-                    score = likeness(shingles(around[window : window + size]), self.shingles[item])
-                    if score >= least and score > best.get(item, (0.0, 0))[0]:
-                        best[item] = score, start + window
+            start = max(0, low - size + 1)
+            common = self.common(item, hits[near], codes[near], size, start, min(high, len(runs) - size) + 1)
+            window = int(common.argmax())
+            score = int(common[window]) / (length + size - int(common[window]))
+            if score >= self.least and score > best.get(item, (0.0, 0))[0]:
+                best[item] = score, start + window
+
+    def common(self, item: int, places: np.ndarray, codes: np.ndarray, size: int, start: int, stop: int) -> np.ndarray:
+        """Shingles that an item shares with each window of ``size`` shingles from ``start`` to before ``stop``."""
+        kinds, copies = self.parts[item]
+        which = np.minimum(np.searchsorted(kinds, codes), len(kinds) - 1)
+        own = kinds[which] == codes
+        order = np.argsort(which[own], kind="stable")
+        which, places = which[own][order], places[own][order]
+        # A shingle that the item has n times counts in a window unless n equal ones stand before it there.
+        earlier = np.arange(len(which)) - copies[which]
+        full = earlier >= 0
+        earlier = np.maximum(earlier, 0)
+        full &= which[earlier] == which
+        begin = np.maximum(places - size + 1, np.where(full, places[earlier] + 1, 0))
+        edges = np.bincount(np.clip(begin, start, stop) - start, minlength=stop - start + 1)
+        edges -= np.bincount(np.clip(places + 1, start, stop) - start, minlength=stop - start + 1)
+        return np.cumsum(edges[:-1])
 
 
 def find_leaks(
@@ -144,13 +143,13 @@ def find_leaks(
     found = None
     for block in range(0, max(1, numbered.count()), ITEMS_PER_BLOCK):
         part = numbered.where((F.col("position") >= block) & (F.col("position") < block + ITEMS_PER_BLOCK))
-        items = spark.sparkContext.broadcast(Items([(r["item"], r["text"]) for r in part.collect()]))
+        items = spark.sparkContext.broadcast(Items([(r["item"], r["text"]) for r in part.collect()], least))
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 leaks = [
                     dict(zip(columns, (k.as_py(), *leak)))
-                    for k, t in zip(*batch.columns) for leak in items.value.leaks(t.as_py(), least)
+                    for k, t in zip(*batch.columns) for leak in items.value.leaks(t.as_py())
                 ]
                 if leaks:
                     yield pa.RecordBatch.from_pylist(leaks)
