@@ -77,7 +77,7 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, documents):
 
 
 def test_leaks_equal_a_comparison_of_all_windows():
-    # Made-up items that stand in the texts with an edited end or among repeated words.
+    # Made-up items that stand in the texts with an edited end, cut short or among repeated words.
     rng = random.Random(5)
     cut = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
     items = [[f"u{int(rng.paretovariate(0.5)) % 300}" for _ in range(rng.randint(13, 70))] for _ in range(40)]
@@ -85,13 +85,13 @@ def test_leaks_equal_a_comparison_of_all_windows():
     texts = [["a"] * 50, ["b"] * 30 + ["a"] * 12]
     for item in items:
         edited = item[: -(len(item) // 10)] + [f"x{i}" for i in range(len(item) // 10)]
-        texts += [edited, ["y"] * 9 + edited + ["z"] * 9, item + edited]
+        texts += [item[:-1], item[3:], edited, ["y"] * 9 + edited + ["z"] * 9, item + edited]
     search = leaks.Items([(i, " ".join(item)) for i, item in enumerate(items)], 0.8)
     for text in texts:
         expected = {}
         for i, item in enumerate(items):
-            windows = [cut(text[s : s + len(item)]) for s in range(len(text) - len(item) + 1)]
-            score = max((cut(item) & w).total() / (cut(item) | w).total() for w in windows) if windows else 0
+            windows = [cut(text[s : s + len(item)]) for s in range(max(1, len(text) - len(item) + 1))]
+            score = max((cut(item) & w).total() / (cut(item) | w).total() for w in windows)
             if score >= 0.8:
                 expected[i] = score
         assert {i: score for i, score, _, _ in search.leaks(" ".join(text))} == expected

@@ -1,7 +1,7 @@
 """Benchmark passages inside documents.
 
-A window of as many words as a benchmark item slides over the document.
-Windows and items are compared by
+A window of as many words as a benchmark item slides over the document; a
+document shorter than the item is one window.  Windows and items are compared by
 the weighted Jaccard similarity of their five-word shingles, exactly.
 
 A window can only be similar to an item if it holds most of the item's shingles,
@@ -89,9 +89,7 @@ class Items:
         tails = np.concatenate((heads[1:], [len(items)])) - 1
         for item, low, high in zip(items[heads].tolist(), places[heads].tolist(), places[tails].tolist()):
             length = int(self.lengths[item])
-            if length > len(runs):
-                continue
-            size = length
+            size = min(length, len(runs))
             near = slice(*np.searchsorted(hits, (low - size + 1, high + size)))
             if near.stop - near.start < self.needed(length):
                 continue
@@ -127,7 +125,8 @@ def find_leaks(
     """(``key``, ``item_id``, ``similarity``, ``first_word``, ``n_words``) of every item in every row.
 
     A row appears once for each item that one of its windows resembles by at
-    least ``least``, with the most similar window.  Case and punctuation don't
+    least ``least``, with the most similar window; a row shorter than the item is
+    compared as a whole.  Case and punctuation don't
     count.  Null or empty texts and items match nothing, an item of fewer than
     five words only its exact words.  Repeated rows are reported as often as
     they occur.  Keys are integers.
