@@ -45,6 +45,16 @@ def test_secrets_in_nested_encodings():
         assert every[0][1] >= 2 and every[0][2] <= 2 + len(wrapped)
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    # An invented credential, encoded and repeated.
+    run = base64.b64encode(b"password=hunter2hunter").decode()
+    text = f"{run} and%20{run}, again {run}"
+    places = {(i, i + len(run)) for i in range(len(text)) if text.startswith(run, i)}
+    assert len(places) == 3 and places <= {(s, e) for _, s, e in secrets.findings(text)[1]}
+    # Thousands of layers around one letter; the digits themselves look like a key.
+    assert secrets.findings("%" + "25" * 3000 + "41")[0] == [("hex", 1, 6003)]
+
+
 def test_plain_secrets_and_their_limits():
     text = 'Token = "abcdef" token: abc AKIA' + "A" * 16 + " " + "0f" * 12 + " " + "0f" * 11
     assert [(k, text[s:e]) for k, s, e in secrets.findings(text)[0]] == [

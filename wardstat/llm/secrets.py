@@ -3,20 +3,20 @@
 A text is the first layer of a worklist.  Each layer is scanned, then unwrapped:
 percent escapes and Unicode escapes are replaced in place, base64 runs are
 decoded on their own and decompressed where they hold compressed data.  Every
-new text joins the worklist until nothing new appears; texts already seen are
-not visited again, which ends cycles.  Findings keep the span of the original
-text that they came from.
+new text joins the worklist until nothing new appears; a text already seen at the
+same place is not visited again, which ends cycles.  Findings keep the span of the
+original text that they came from.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
-import bisect
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +41,8 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 UNPRINTABLE = re.compile(r"[^\t\n\r\x20-\x7E\u00A0-\uD7FF\uE000-\uFFFD\U00010000-\U0010FFFF]")
 
 Finding = tuple[str, int, int]
-# Maps a span of a layer to the span of the original text that it was made from.
-Origin = Callable[[int, int], tuple[int, int]]
+# Start and end, in the original text, of what each character of a layer was made from.
+Origin = tuple[np.ndarray, np.ndarray]
 
 
 def scan(text: str) -> Iterator[Finding]:
@@ -86,33 +86,19 @@ def unescaped(match: str) -> str | None:
 
 def replaced(text: str, pattern: re.Pattern, origin: Origin) -> tuple[str, Origin] | None:
     """The text with every decodable escape run replaced, and where its characters came from."""
-    parts, starts, spans, at, size = [], [0], [(0, 0, False)], 0, 0
+    parts, starts, ends, at = [], [], [], 0
     for match in pattern.finditer(text):
         inner = unescaped(match[0])
         if inner is None:
             continue
-        plain = text[at : match.start()]
-        parts += [plain, inner]
-        size += len(plain)
-        starts.append(size)
-        spans.append((*match.span(), True))
-        size += len(inner)
-        starts.append(size)
-        spans.append((match.end(), match.end(), False))
-        at = match.end()
+        first, last = match.span()
+        parts += [text[at:first], inner]
+        starts += [origin[0][at:first], np.full(len(inner), origin[0][first])]
+        ends += [origin[1][at:first], np.full(len(inner), origin[1][last - 1])]
+        at = last
     if not parts:
         return None
-
-    def source(position: int, closing: bool) -> int:
-        # A character of a plain part maps to itself, one of a decoded part to the whole escape run.
-        i = bisect.bisect_right(starts, position) - 1
-        start, end, decoded = spans[i]
-        return (end - 1 if closing else start) if decoded else start + position - starts[i]
-
-    def back(start: int, end: int) -> tuple[int, int]:
-        return origin(source(start, False), source(end - 1, True) + 1)
-
-    return "".join([*parts, text[at:]]), back
+    return "".join([*parts, text[at:]]), (np.concatenate([*starts, origin[0][at:]]), np.concatenate([*ends, origin[1][at:]]))
 
 
 def unwrapped(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
@@ -130,8 +116,7 @@ def unwrapped(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
         except binascii.Error:
             continue
         if inner:
-            span = origin(*match.span())
-            yield inner, lambda start, end, span=span: span
+            yield inner, (np.full(len(inner), origin[0][match.start()]), np.full(len(inner), origin[1][match.end() - 1]))
 
 
 def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
@@ -144,15 +129,18 @@ def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
         return [], []
     order = lambda found: (found[1], KINDS.index(found[0]), found[2])
     direct = sorted(scan(text), key=order)
-    every, seen = set(direct), {text}
-    waiting = list(unwrapped(text, lambda start, end: (start, end)))
+    every, seen = set(direct), set()
+    places = np.arange(len(text) + 1)
+    waiting = list(unwrapped(text, (places[:-1], places[1:])))
     while waiting:
-        layer, origin = waiting.pop()
-        if layer in seen:
+        layer, (starts, ends) = waiting.pop()
+        # Equal texts from different places are different findings.
+        visit = layer, int(starts[0]), int(ends[-1])
+        if visit in seen:
             continue
-        seen.add(layer)
-        every.update((kind, *origin(start, end)) for kind, start, end in scan(layer))
-        waiting += unwrapped(layer, origin)
+        seen.add(visit)
+        every.update((kind, int(starts[start]), int(ends[end - 1])) for kind, start, end in scan(layer))
+        waiting += unwrapped(layer, (starts, ends))
     return direct, sorted(every, key=order)
 
 
