@@ -55,6 +55,26 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert secrets.findings("%" + "25" * 3000 + "41")[0] == [("hex", 1, 6003)]
 
 
+@pytest.mark.parametrize("plain", ["token=abcdef", "passwd=hunter2", "api_key=abcdef", "a\0b\x01 secret=abcdef"])
+def test_short_encoded_secrets_and_control_characters(plain):
+    # Invented credentials.
+    run = base64.b64encode(plain.encode()).decode()
+    assert [(s, e) for _, s, e in secrets.findings(f"see {run} there")[1]] == [(4, 4 + len(run))]
+
+
+@pytest.mark.parametrize("width", [10, 19, 64, 76])
+@pytest.mark.parametrize("frame", ["{}", "-----BEGIN DATA-----\n{}\n-----END DATA-----", "some words\n{}\nand others", "key: {}"])
+def test_secrets_in_wrapped_base64(width, frame):
+    # An invented credential in the middle of made-up lines, plain and compressed.
+    plain = " ".join(f"line{i * i}" for i in range(40)).encode() + b" password=hunter2hunter " + bytes(range(65, 90)) * 3
+    for data in (plain, gzip.compress(plain)):
+        run = base64.b64encode(data).decode()
+        wrapped = "\n".join(run[i : i + width] for i in range(0, len(run), width))
+        text = frame.format(wrapped)
+        start = text.index(wrapped)
+        assert any(k == "assign" and s <= start + 9 and e >= start + len(wrapped) - 9 for k, s, e in secrets.findings(text)[1])
+
+
 def test_plain_secrets_and_their_limits():
     text = 'Token = "abcdef" token: abc AKIA' + "A" * 16 + " " + "0f" * 12 + " " + "0f" * 11
     assert [(k, text[s:e]) for k, s, e in secrets.findings(text)[0]] == [

@@ -1,8 +1,9 @@
 """Search for credentials in texts, also inside nested encodings.
 
 A text is the first layer of a worklist.  Each layer is scanned, then unwrapped:
-percent escapes and Unicode escapes are replaced in place, base64 runs are
-decoded on their own and decompressed where they hold compressed data.  Every
+percent escapes and Unicode escapes are replaced in place, base64 runs, also those
+wrapped over lines, are decoded on their own and decompressed where they hold
+compressed data.  Every
 new text joins the worklist until nothing new appears; a text already seen at the
 same place is not visited again, which ends cycles.  Findings keep the span of the
 original text that they came from.
@@ -37,8 +38,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u\{[0-9A-Fa-f]{1,6}\}|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-UNPRINTABLE = re.compile(r"[^\t\n\r\x20-\x7E\u00A0-\uD7FF\uE000-\uFFFD\U00010000-\U0010FFFF]")
+# The shortest finding has 12 characters, which base64 writes as 16.
+SHORTEST_RUN = 16
+DIGIT, BREAK = "[A-Za-z0-9+/_-]", r"[ \t]*+\r?\n[ \t]*+"
+# A long enough run or one that goes on in the next line, with all lines that follow.
+BASE64 = re.compile(rf"(?<!{DIGIT})(?:{DIGIT}{{{SHORTEST_RUN},}}+|{DIGIT}++(?={BREAK}{DIGIT}))(?:{BREAK}{DIGIT}++)*+={{0,2}}")
+LINE = re.compile(rf"{DIGIT}+={{0,2}}")
 
 Finding = tuple[str, int, int]
 # Start and end, in the original text, of what each character of a layer was made from.
@@ -68,7 +73,7 @@ def readable(data: bytes) -> str | None:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return None if not text or UNPRINTABLE.search(text) else text
+    return text or None
 
 
 def unescaped(match: str) -> str | None:
@@ -101,22 +106,58 @@ def replaced(text: str, pattern: re.Pattern, origin: Origin) -> tuple[str, Origi
     return "".join([*parts, text[at:]]), (np.concatenate([*starts, origin[0][at:]]), np.concatenate([*ends, origin[1][at:]]))
 
 
+def from_base64(run: str) -> str | None:
+    """The text behind one base64 run, which may be wrapped over lines."""
+    # Padding may be missing; a single spare character cannot be base64.
+    body = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    if len(body) < SHORTEST_RUN or len(body) % 4 == 1:
+        return None
+    try:
+        return readable(base64.b64decode(body + "=" * (-len(body) % 4)))
+    except binascii.Error:
+        return None
+
+
+def base64_texts(text: str) -> Iterator[tuple[str, int, int]]:
+    """(decoded text, start, end) of every base64 run.
+
+    Lines below each other may be one wrapped run, runs of their own or other
+    words.  If they don't decode as a whole, lines of equal length are joined,
+    with and without a shorter one before and after them, and each line is tried alone.
+    """
+    for match in BASE64.finditer(text):
+        if inner := from_base64(match[0]):
+            yield inner, *match.span()
+            continue
+        lines = [line.span() for line in LINE.finditer(text, *match.span())]
+        if len(lines) == 1:
+            continue
+        sizes = [len(text[start:end].rstrip("=")) for start, end in lines]
+        first = 0
+        while first < len(lines):
+            last = first
+            while last + 1 < len(lines) and sizes[last + 1] == sizes[first]:
+                last += 1
+            before = first > 0 and sizes[first - 1] < sizes[first]
+            after = last + 1 < len(lines) and sizes[last + 1] < sizes[first]
+            for low, high in dict.fromkeys([(first - before, last + after), (first, last + after), (first - before, last), (first, last)]):
+                start, end = lines[low][0], lines[high][1]
+                if low < high and (inner := from_base64(text[start:end])):
+                    yield inner, start, end
+                    break
+            first = last + 1
+        for start, end in lines:
+            if inner := from_base64(text[start:end]):
+                yield inner, start, end
+
+
 def unwrapped(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
     """Every text wrapped in a layer, one level down."""
     for mark, pattern in (("%", PERCENT), ("\\", UNICODE)):
         if mark in text and (layer := replaced(text, pattern, origin)):
             yield layer
-    for match in BASE64.finditer(text):
-        # Padding may be missing; a single spare character cannot be base64.
-        body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            inner = readable(base64.b64decode(body + "=" * (-len(body) % 4)))
-        except binascii.Error:
-            continue
-        if inner:
-            yield inner, (np.full(len(inner), origin[0][match.start()]), np.full(len(inner), origin[1][match.end() - 1]))
+    for inner, start, end in base64_texts(text):
+        yield inner, (np.full(len(inner), origin[0][start]), np.full(len(inner), origin[1][end - 1]))
 
 
 def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
