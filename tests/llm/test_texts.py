@@ -29,6 +29,16 @@ def test_main_text_of_odd_pages(page):
     assert isinstance(main_text.main_text(page), str)
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>t</title><body><p>{}", "<head><title>t</title><meta charset=utf-8><p>{}", "<svg width='1'/><p>{}",
+    "<p><svg-icon name=a></svg-icon>{}", "<video-player></video-player><p>{}", "<button>Menu<p>{}<button>x</button>",
+    "<svg><svg/><svg>a</svg>b</svg><p>{}<script>x", "<title>a <!-- b</title><p>{}", "<object><object>a</object>b</object><p>{}",
+])
+def test_unseen_elements_end_where_they_are_closed(page):
+    found = main_text.main_text(page.format(LONG))
+    assert found.removeprefix("Menu").strip() == LONG
+
+
 def test_minimum_cut_follows_neighbours():
     # The doubtful node in the middle costs less on its neighbours' side.
     assert main_text.content_side([5, -0.5, 5], [(0, 1, 1), (1, 2, 1)]) == [True, True, True]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,10 +22,15 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.common import carried, limit_batches
 
-# Elements whose content is never text of the page.
-UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|head|textarea|select|button"
+# Elements whose content is never text of the page, where they are closed.
+UNSEEN = frozenset("noscript template svg math iframe object canvas audio video select button".split())
+# Only these may be written as closed by their own tag.
+SELF_CLOSED = frozenset({"svg", "math"})
+# Scripts, styles and text fields hold no elements and run to the end of the page if
+# they are not closed.  A title is all that a head shows besides, so the head needs no end.
 TOKENS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:[^>"']+|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea)(?=[\s/>])(?:[^>"']+|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
+    r"""|<title(?=[\s/>])[^>]*>(?:(?!<title[\s/>]).)*?</title\s*>"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -93,6 +99,28 @@ def place_score(name: str, attributes: str, in_article: bool) -> float:
     return score
 
 
+def seen_tokens(page: str) -> Iterator[tuple[re.Match, int]]:
+    """The markup outside unseen elements and where each piece ends; an unseen element is one piece."""
+    tokens = list(TOKENS.finditer(page))
+    ends: dict[int, int] = {}
+    open_unseen: dict[str, list[int]] = {name: [] for name in UNSEEN}
+    for i, token in enumerate(tokens):
+        name = (token[3] or "").lower()
+        if name not in UNSEEN:
+            continue
+        if not token[2]:
+            if name in SELF_CLOSED and token[4].endswith("/"):
+                continue
+            open_unseen[name].append(i)
+        elif open_unseen[name]:
+            ends[open_unseen[name].pop()] = token.end()
+    at = 0
+    for i, token in enumerate(tokens):
+        if token.start() >= at:
+            at = ends.get(i, token.end())
+            yield token, at
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; unclosed and misnested elements are tolerated."""
     found: list[Block] = []
@@ -113,11 +141,11 @@ def blocks(page: str) -> list[Block]:
             parts.clear()
         linked = 0
 
-    for token in TOKENS.finditer(page):
+    for token, end in seen_tokens(page):
         if token.start() > at:
             parts.append(plain := page[at : token.start()])
             linked += len(plain) * in_link
-        at = token.end()
+        at = end
         name = (token[3] or "").lower()
         if name == "a":
             in_link = not token[2]
