@@ -39,6 +39,16 @@ def test_unseen_elements_end_where_they_are_closed(page):
     assert found.removeprefix("Menu").strip() == LONG
 
 
+@pytest.mark.parametrize("page", [
+    '<main class="content with-sidebar"><p>{}</main>', '<article class="post tag-social"><p>{}</article>',
+    '<div class="has-banner no-comments"><p>{}</div>', '<div id="sidebar-layout"><main class="widget"><p>{}</main></div>',
+    '<main><div class="search"><article><p>{}</article></div></main>',
+    '<main><article><p>{}</article><div id="comments"><article class="comment"><p>I agree with all of this.</article></div></main>',
+])
+def test_names_do_not_outweigh_the_article(page):
+    assert main_text.main_text(page.format(LONG)) == LONG
+
+
 def test_minimum_cut_follows_neighbours():
     # The doubtful node in the middle costs less on its neighbours' side.
     assert main_text.content_side([5, -0.5, 5], [(0, 1, 1), (1, 2, 1)]) == [True, True, True]

@@ -11,6 +11,7 @@ doubtful block follows its neighbours.
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections import deque
 from collections.abc import Iterator
@@ -55,6 +56,8 @@ BOILERPLATE_NAMES = frozenset(
     " pagination popup promo promoted promotion recommended related replies reply respond search share sharing"
     " sidebar signup skip social sponsor sponsored subscribe subscription taboola tags toolbar widget".split()
 )
+# What follows one of these in a class name is something that the element has or is about.
+QUALIFIERS = frozenset("with has no tag".split())
 CONTENT_NAMES = frozenset("article articlebody content entry main post prose story".split())
 
 # Scores of the classifier; positive speaks for content.
@@ -64,7 +67,7 @@ CONTENT_PLACE = 3.0
 OUTSIDE_ARTICLE = -2.5
 MOSTLY_LINKS = -2.5
 LONG_TEXT, LONG = 1.5, 80
-SENTENCE = 0.5
+SENTENCE, ENDINGS = 0.5, ".!?…:;\"'”»"
 # Capacities of smoothness edges.
 NEXT_BLOCK, SAME_PARENT = 0.4, 0.6
 
@@ -76,12 +79,24 @@ class Block:
     place: float
     in_article: bool
     parent: int
+    # Share of ``place`` that comes from names on or around the article.
+    named: float
 
 
-def place_score(name: str, attributes: str, in_article: bool) -> float:
-    """What an element says about the text inside it."""
+def name_words(value: str) -> set[str]:
+    """The words of a class, id or role that name the element itself."""
+    words: set[str] = set()
+    for name in value.split():
+        parts = [w.lower() for w in NAME_PARTS.findall(name)]
+        words.update(itertools.takewhile(lambda w: w not in QUALIFIERS, parts))
+    return words
+
+
+def place_score(name: str, attributes: str, in_article: bool) -> tuple[float, float]:
+    """What an element says about the text inside it, and what only its names say against it."""
     # The heading of an article may stand in a header of its own.
     score = BOILERPLATE_PLACE if name in BOILERPLATE_ELEMENTS or name == "header" and not in_article else 0.0
+    named = 0.0
     if name in CONTENT_ELEMENTS:
         score += CONTENT_PLACE
     if attributes and name not in ("body", "html"):
@@ -91,12 +106,14 @@ def place_score(name: str, attributes: str, in_article: bool) -> float:
                 hidden = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE)
             else:
                 hidden = key == "hidden" or key == "aria-hidden" and value.lower() == "true"
-            words = set() if hidden or key == "style" else {w.lower() for w in NAME_PARTS.findall(value)}
-            if hidden or words & BOILERPLATE_NAMES:
+            words = set() if hidden or key == "style" else name_words(value)
+            if hidden:
                 score += BOILERPLATE_PLACE
+            elif words & BOILERPLATE_NAMES:
+                named += BOILERPLATE_PLACE
             elif words & CONTENT_NAMES:
                 score += CONTENT_PLACE / 2
-    return score
+    return score, named
 
 
 def seen_tokens(page: str) -> Iterator[tuple[re.Match, int]]:
@@ -124,8 +141,9 @@ def seen_tokens(page: str) -> Iterator[tuple[re.Match, int]]:
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; unclosed and misnested elements are tolerated."""
     found: list[Block] = []
-    # Open block elements: (name, score of the place, inside an article, number).
-    open_elements = [("", 0.0, False, 0)]
+    # Open block elements: (name, score of the place, inside an article, number, scores of names
+    # on or around the innermost article, and of those inside it).
+    open_elements = [("", 0.0, False, 0, 0.0, 0.0)]
     parts: list[str] = []
     linked = at = number = 0
     in_link = False
@@ -135,9 +153,9 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                _, place, in_article, _ = open_elements[-1]
+                _, place, in_article, _, around, inside = open_elements[-1]
                 parent = open_elements[-2][3] if len(open_elements) > 1 else 0
-                found.append(Block(text, linked, place, in_article, parent))
+                found.append(Block(text, linked, place + around + inside, in_article, parent, around))
             parts.clear()
         linked = 0
 
@@ -163,10 +181,13 @@ def blocks(page: str) -> list[Block]:
                 ended = ENDED_BY.get(name, set())
                 while open_elements[-1][0] == "p" or open_elements[-1][0] in ended:
                     open_elements.pop()
-                _, place, in_article, _ = open_elements[-1]
+                _, place, in_article, _, around, inside = open_elements[-1]
                 number += 1
-                place += place_score(name, token[4], in_article)
-                open_elements.append((name, place, in_article or name in CONTENT_ELEMENTS, number))
+                score, named = place_score(name, token[4], in_article)
+                inside += named
+                if name in CONTENT_ELEMENTS:
+                    around, inside = around + inside, 0.0
+                open_elements.append((name, place + score, in_article or name in CONTENT_ELEMENTS, number, around, inside))
     parts.append(page[at:])
     close_block()
     return found
@@ -175,12 +196,14 @@ def blocks(page: str) -> list[Block]:
 def scores(found: list[Block]) -> list[float]:
     """Terminal capacities: how strongly each block belongs to content (or, below 0, to boilerplate)."""
     has_article = any(b.in_article for b in found)
+    # Names mark an article as a comment or teaser only beside another one that has none of them.
+    has_other = any(b.in_article and b.place > 0 and (len(b.text) >= LONG or b.text[-1] in ENDINGS) for b in found)
     return [
-        OPENING + b.place
+        OPENING + b.place - b.named * (not has_other)
         + OUTSIDE_ARTICLE * (has_article and not b.in_article)
         + MOSTLY_LINKS * (2 * b.linked > len(b.text))
         + LONG_TEXT * (len(b.text) >= LONG)
-        + SENTENCE * (b.text[-1] in ".!?…:;\"'”»")
+        + SENTENCE * (b.text[-1] in ENDINGS)
         for b in found
     ]
 
