@@ -64,6 +64,16 @@ def test_repeats_equal_a_scan_of_all_windows(documents):
     assert repeats.remove_repeats(documents(rows)).count() == len(rows)
 
 
+def test_stretches_around_one_anchor_differ_in_all_bits():
+    # One phrase in many made-up surroundings.
+    phrase = b"a phrase that stands in many texts, always with others around it; " * 2
+    found = [repeats.Text(b"%030d" % (i**5) + phrase[:99] + b"%030d" % (i**7)).stretches(100) for i in range(300)]
+    rows = [(int(a), int(p)) for prints, anchors, *_ in found for p, a in zip(prints, anchors)]
+    common = Counter(a for a, _ in rows).most_common(1)[0][0]
+    prints = {p for a, p in rows if a == common}
+    assert len(prints) > 100 and len({p >> 32 for p in prints}) == len({p % 2**32 for p in prints}) == len(prints)
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, documents):
     rng = random.Random(3)
     words = [f"v{i}" for i in range(500)]

@@ -11,11 +11,11 @@ bytes that matter, as nothing depends on the alphabet.
 Indexing every position would multiply the text.  Instead each window of
 ``span`` bytes elects an anchor, the run of ``GRAM`` bytes in it with the least
 hash; equal windows elect equal anchors.  Neighbouring windows with one anchor
-form a stretch, and first whole stretches are looked up.  Stretches around the
-same anchor lie side by side in the array; only where they differ are their
-windows looked up one by one.
+form a stretch, and first whole stretches are looked up.  Only where different
+stretches have the same anchor are their windows looked up one by one.
 
-The index is split by anchor over the executors.  A task sends on only the first
+The index is split by fingerprint over the executors, so that a phrase in many
+surroundings is spread too.  A task sends on only the first
 of equal stretches that it meets, so a passage repeated in any share of the
 corpus arrives once from each task.
 """
@@ -37,8 +37,6 @@ from wardstat.llm.shingles import BYTE_VALUES, _powers, mixed
 GRAM = 48
 # Low bits of an anchor's value hold its place, which makes the leftmost of equal anchors win.
 PLACE = np.uint64((1 << 24) - 1)
-UPPER = np.uint64(0xFFFFFFFF00000000)
-HALF = np.uint64(32)
 
 
 class Levels:
@@ -79,14 +77,11 @@ class Text:
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
-    def stretches(self, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(fingerprint, first, last window start) of every stretch of windows with one anchor.
-
-        The upper half of a fingerprint tells the anchor, the lower the whole stretch.
-        """
+    def stretches(self, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(fingerprint, its anchor's, first, last window start) of every stretch of windows with one anchor."""
         windows = len(self.sums) - span
         if windows < 1:
-            return (np.empty(0, np.uint64),) * 3
+            return (np.empty(0, np.uint64),) * 4
         starts = np.arange(len(self.sums) - GRAM)
         grams = self.fingerprints(starts, starts + GRAM)
         least = (grams & ~PLACE) | (starts.astype(np.uint64) & PLACE)
@@ -98,21 +93,23 @@ class Text:
         first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
         last = np.concatenate((first[1:], [windows])) - 1
         anchors = first + ((least[first] - first.astype(np.uint64)) & PLACE).astype(np.int64)
-        return (grams[anchors] & UPPER) | (self.fingerprints(first, last + span) >> HALF), first, last
+        return self.fingerprints(first, last + span), grams[anchors], first, last
 
 
 # ``more`` is the number of window starts after the first.
-FOUND = "print long, id long, first int, more int, known boolean"
-FIELDS = ["print", "id", "first", "more", "known"]
+FOUND = "print long, anchor long, id long, first int, more int, known boolean"
+FIELDS = ["print", "anchor", "id", "first", "more", "known"]
 
 
-def _routed(prints: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, levels: Levels) -> pa.RecordBatch:
+def _routed(
+    prints: np.ndarray, anchors: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, levels: Levels
+) -> pa.RecordBatch:
     """Rows for the index.  Neighbours that this task has met before need no lookup and become one row."""
     known = levels.seen(prints)
     joined = known[1:] & known[:-1] & (ids[1:] == ids[:-1]) & (first[1:] == last[:-1] + 1)
     heads = np.concatenate((np.ones(len(known[:1]), bool), ~joined))
     more = last[np.concatenate((~joined, np.ones(len(known[:1]), bool)))] - first[heads]
-    columns = [prints[heads].view(np.int64), ids[heads], first[heads].astype(np.int32), more.astype(np.int32), known[heads]]
+    columns = [prints[heads].view(np.int64), anchors[heads].view(np.int64), ids[heads], first[heads].astype(np.int32), more.astype(np.int32), known[heads]]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], FIELDS)
 
 
@@ -126,7 +123,8 @@ def _stretches(documents: DataFrame, span: int) -> DataFrame:
                 part = batch.slice(start, 512)
                 found = [Text(t.as_py().encode("utf-8", "replace")).stretches(span) for t in part.column(1)]
                 ids = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
-                yield _routed(*(np.concatenate([f[0] for f in found]), ids), *(np.concatenate([f[i] for f in found]) for i in (1, 2)), levels)
+                prints, anchors, first, last = (np.concatenate(column) for column in zip(*found))
+                yield _routed(prints, anchors, ids, first, last, levels)
 
     return documents.sortWithinPartitions("id").mapInArrow(apply, FOUND)
 
@@ -148,42 +146,40 @@ def _windows(texts: DataFrame, span: int) -> DataFrame:
                         ids.append(np.full(len(at), key))
                         places.append(at)
                 where = np.concatenate(places)
-                yield _routed(np.concatenate(prints), np.concatenate(ids), where, where, levels)
+                yield _routed(np.concatenate(prints), np.zeros(len(where), np.int64), np.concatenate(ids), where, where, levels)
 
     return texts.sortWithinPartitions("id").mapInArrow(apply, FOUND)
 
 
-def _looked_up(found: DataFrame, neighbours: bool) -> DataFrame:
-    """(id, first, last, open): windows that stood earlier (open false).
+def _looked_up(found: DataFrame, firsts: bool) -> DataFrame:
+    """(anchor, id, first, last, open): windows that stood earlier (open false).
 
-    With ``neighbours``, also first stretches whose anchor has other stretches
-    (open true), which need a closer look.
+    With ``firsts``, also those that did not (open true).
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, firsts = Levels(), []
-        result = lambda rows, mask, is_open: pa.RecordBatch.from_arrays(
-            [*(pa.array(column[mask]) for column in rows), pa.array(np.full(int(mask.sum()), is_open))], ["id", "first", "last", "open"]
-        )
+        levels = Levels()
         for batch in batches:
-            prints, ids, first, more, known = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
-            prints = prints.view(np.uint64)
-            last, again = first + more, known.astype(bool)
-            again[~again] = levels.seen(prints[~again])
-            yield result((ids, first, last), again, False)
-            if neighbours:
-                firsts.append((prints[~again], ids[~again], first[~again], last[~again]))
-        if firsts:
-            prints, *rows = (np.concatenate(column) for column in zip(*firsts))
-            order = np.argsort(prints)
-            same = (prints[order][1:] >> HALF) == (prints[order][:-1] >> HALF)
-            near = np.concatenate((same, [False])) | np.concatenate(([False], same)) if len(prints) else np.empty(0, bool)
-            yield result([column[order] for column in rows], near, True)
+            prints, anchors, ids, first, more, known = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+            again = known.astype(bool)
+            again[~again] = levels.seen(prints.view(np.uint64)[~again])
+            told = again | firsts
+            columns = [column[told] for column in (anchors, ids, first, first + more, ~again)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "id", "first", "last", "open"])
 
     # What was met before needs no lookup and is spread by its text.
-    route = F.when(F.col("known"), F.col("id")).otherwise(F.shiftright("print", 32))
+    route = F.when(F.col("known"), F.col("id")).otherwise(F.col("print"))
     placed = found.repartition(route).sortWithinPartitions("id", "first")
-    return placed.mapInArrow(apply, "id long, first int, last int, open boolean")
+    return placed.mapInArrow(apply, "anchor long, id long, first int, last int, open boolean")
+
+
+def _runs(rows: DataFrame, span: int) -> DataFrame:
+    """(id, first, last, open): stretches that stood earlier, and first ones whose anchor has others (open true)."""
+    found = _looked_up(_stretches(rows, span), True)
+    # Each different stretch is first once, so an anchor with several firsts has different stretches.
+    firsts = found.where("open")
+    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
+    return found.where("not open").unionByName(firsts.join(several, "anchor", "left_semi")).drop("anchor")
 
 
 def repeated_parts(df: DataFrame, key: str = "doc_id", text: str = "text", span: int = 100) -> DataFrame:
@@ -198,7 +194,7 @@ def repeated_parts(df: DataFrame, key: str = "doc_id", text: str = "text", span:
     if span < 2 * GRAM:
         raise ValueError(f"span must be at least {2 * GRAM} bytes")
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    runs = stored(_looked_up(_stretches(rows, span), True), "stretches")
+    runs = stored(_runs(rows, span), "stretches")
     by_text = runs.groupBy("id").agg(F.collect_list(F.struct("first", "last", "open")).alias("runs"))
     # Read twice below, but moved once: Spark finds the second exchange to be the same.
     touched = rows.join(by_text, "id").select("id", F.col("text").cast("binary").alias("data"), "runs")
