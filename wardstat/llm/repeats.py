@@ -1,12 +1,11 @@
 """Removal of long passages that stood earlier in the corpus.
 
 Every ``span`` bytes of text that also start earlier (in a text with a smaller
-key, or further left in the same one) are removed.  The index is a family of
-suffix arrays: arrays of text positions sorted by what follows them.  A new batch
-of positions is sorted, scanned against the existing levels for long matches and
-becomes a level itself; levels of like size are merged, so their number grows
-with the logarithm of the text.  Suffixes are compared by fingerprints of the
-bytes that matter, as nothing depends on the alphabet.
+key, or further left in the same one) are removed.  The index holds 64-bit
+fingerprints of windows in sorted arrays, without their text or places, and finds
+equal windows by equal fingerprints.  A new batch is sorted, looked up in the
+existing levels and becomes a level itself; levels of like size are merged, so
+their number grows with the logarithm of the text.
 
 Indexing every position would multiply the text.  Instead each window of
 ``span`` bytes elects an anchor, the run of ``GRAM`` bytes in it with the least
