@@ -1,8 +1,8 @@
 """The corpus operators applied to the stored tables with production parameters.
 
 Each job is a function of (spark, tables_dir) over a folder of Parquet tables
-that holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html)
-and ``benchmark`` (item_id, text).
+that holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url,
+html), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm import fingerprints, language, leaks, main_text, repeats, secrets, sharding, similarity, tokens, warc
+from wardstat.llm import (
+    filter_audit, fingerprints, language, leaks, main_text, phrases, repeats, secrets, sharding, similarity,
+    token_files, tokens, warc,
+)
 from wardstat.llm.common import stored, with_position
 from wardstat.session import fresh_dir, read_table
 
@@ -155,3 +158,23 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Pieces write a space as U+2581, so that character itself comes back as a space.
     plain = F.translate(F.coalesce("text", F.lit("")), tokens.SPACE, " ")
     return encoded.select("doc_id", "n_tokens", "tokens", (back == plain).alias("restored"))
+
+
+def filter_audit_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in every order of the filters."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic")
+    return filter_audit.filter_interactions(documents, labels)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document written to binary files of token ids and read back: its place, length and checksum."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    path = fresh_dir(spark, "token-files")
+    token_files.write_token_files(documents, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, path, with_ids=False).drop("ids").withColumnRenamed("key", "doc_id")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two to five words that each language uses far more often than chance."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))
