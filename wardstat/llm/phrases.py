@@ -31,7 +31,7 @@ from wardstat.llm.common import limit_batches, stored, with_position
 from wardstat.llm.shingles import mixed
 
 LONGEST = 5
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 TILE_WORDS = 1 << 20
 # Pairs of the so many most frequent entries of a block are counted by direct address.
 CORNER = 1024
@@ -51,7 +51,7 @@ def packed(values: np.ndarray) -> bytes:
 def unpacked(data: bytes) -> np.ndarray:
     """Undo ``packed``."""
     planes = np.frombuffer(data, dtype=np.uint8, offset=1).reshape(data[0], -1)
-    return np.ascontiguousarray(planes.T).view(f"i{data[0]}").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.T).view(f"i{data[0]}").ravel()
 
 
 def _blocks(texts: DataFrame) -> DataFrame:
@@ -100,9 +100,9 @@ def local_pairs(codes: np.ndarray, ranks: np.ndarray, size: int) -> tuple[np.nda
 
     ``ranks`` maps codes to 0 .. size - 1 by falling frequency, or to -1.
     """
-    ranked = np.append(ranks, -1)[codes]
+    ranked = np.append(ranks, np.int32(-1))[codes]
     left, right = ranked[:-1], ranked[1:]
-    numbers = np.full(len(codes), -1, dtype=np.int64)
+    numbers = np.full(len(codes), -1, dtype=np.int32)
     both = (left >= 0) & (right >= 0)
     dense = both & (left < CORNER) & (right < CORNER)
     cells = left[dense] * CORNER + right[dense]
@@ -112,7 +112,7 @@ def local_pairs(codes: np.ndarray, ranks: np.ndarray, size: int) -> tuple[np.nda
     places[filled] = np.arange(len(filled))
     numbers[:-1][dense] = places[cells]
     sparse = both & ~dense
-    keys, inverse, counts = np.unique(left[sparse] * size + right[sparse], return_inverse=True, return_counts=True)
+    keys, inverse, counts = np.unique(left[sparse] * np.int64(size) + right[sparse], return_inverse=True, return_counts=True)
     numbers[:-1][sparse] = inverse + len(filled)
     return (
         numbers,
@@ -137,7 +137,7 @@ def _paired(blocks: DataFrame, edge: int) -> DataFrame:
                 entries = known.values.flatten()
                 local, ids, counts = (np.concatenate([np.empty(0, np.int64), *(x.values.to_numpy() for x in column if x.is_valid)]) for column in entries)
                 order = np.lexsort((ids, -counts))
-                ranks = np.full(max(codes.max(initial=0), local.max(initial=0)) + 1, -1, dtype=np.int64)
+                ranks = np.full(max(codes.max(initial=0), local.max(initial=0)) + 1, -1, dtype=np.int32)
                 ranks[local[order]] = np.arange(len(order))
                 ids = ids[order]
                 numbers, keys, counts = local_pairs(codes, ranks, max(1, len(ids)))
@@ -145,8 +145,8 @@ def _paired(blocks: DataFrame, edge: int) -> DataFrame:
                 strip = lambda x: (mixed(x.astype(np.uint64)) % np.uint64(edge)).astype(np.int64)
                 tiles = strip(left) * edge + strip(right)
                 order = np.lexsort((right, left, tiles))
-                renumbered = np.full(len(order) + 1, -1, dtype=np.int64)
-                renumbered[order] = np.arange(len(order))
+                renumbered = np.full(len(order) + 1, -1, dtype=np.int32)
+                renumbered[order] = np.arange(len(order), dtype=np.int32)
                 block = block.as_py()
                 rows = [{"block": block, "codes": packed(renumbered[numbers])}]
                 starts = np.flatnonzero(np.diff(tiles[order], prepend=-1))

@@ -17,9 +17,12 @@ without reading the others.
 
 from __future__ import annotations
 
+import json
+import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from wardstat.llm.common import limit_batches, stored
 
@@ -35,11 +38,19 @@ MAGIC = b"TOKS"
 HEAD = struct.Struct("<4sBBQQQqQ")
 RISING_HEAD = struct.Struct("<QBQ")
 SAMPLED = 256
-FILE_IDS = 4 << 20
-REMEMBERED = 400_000
-# A space before a visible character always begins a new word of a byte-level tokenizer.
-WORD_START = re.compile(r"(?= [^\s])")
-WIDE_GAP = re.compile(r" \s| $")
+FILE_IDS = 2 << 20
+REMEMBERED = 200_000
+# How byte-level tokenizers split a text into words, for texts in the common alphabets.
+LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏЀ-ҁҊ-ӿ"
+UNCOMMON = re.compile("[^\\x00-\u024f\u0400-\u0481\u048a-\u04ff\u2010-\u2027\u20ac]")
+NUMBERS = "0-9²³¹¼-¾"
+SPACES = r"\t-\r\x85\xa0 "
+WORDS = re.compile(
+    f"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{SPACES}{LETTERS}{NUMBERS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
+# They write a byte without a visible Latin-1 character as the next letter from U+0100 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
 
 
 class Rising:
@@ -126,43 +137,65 @@ class TokenFile:
         return self.ids[self.ends[i - 1] if i else 0 : self.ends[i]]
 
 
-class WordEncoder:
-    """A byte-level tokenizer that encodes each different word once.
+class Words(dict):
+    """Ids of the words met of late; others are encoded when they are asked for."""
 
-    Such a tokenizer never joins a word with the space before the next one, so
-    the ids of a text are those of its words, one after the other.
+    def __init__(self, model: models.Model):
+        self.model = model
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            written = word.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+        self[word] = ids
+        return ids
+
+    def age(self) -> None:
+        """Forget what wasn't used since the last time."""
+        self.older = dict(self)
+        self.clear()
+
+
+class TextEncoder:
+    """A tokenizer that encodes each different word once.
+
+    Byte-level tokenizers split a text by a fixed pattern and never join two
+    words, so the ids of a text are those of its words, one after the other.
+    Texts with characters outside the common alphabets, and all texts of other
+    tokenizers, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
         self.json = tokenizer_json
-        self.known: dict[str, bytes] = {}
         self.tokenizer: Tokenizer | None = None
 
     def __getstate__(self) -> dict:
-        return {"json": self.json, "known": {}, "tokenizer": None}
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        return {"json": self.json, "tokenizer": None}
+
+    def _open(self) -> None:
+        # Tasks share the machine's cores already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(self.json)
+        self.known = Words(self.tokenizer.model)
+        parts = json.loads(self.json)
+        split = parts["pre_tokenizer"] or {}
+        self.by_words = (
+            parts["normalizer"] is None and split.get("type") == "ByteLevel"
+            and split.get("use_regex", True) and not split.get("add_prefix_space")
+        )
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def __call__(self, text: str) -> np.ndarray:
+        """The ids of a text."""
         if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.json)
-            # Such strings take the white space around them, so their texts stay whole.
-            self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        split = [self.words(text) for text in texts]
+            self._open()
+        if not self.by_words or UNCOMMON.search(text) or any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        fresh = list({word for words in split for word in words if word not in self.known})
-        for start in range(0, len(fresh), 4096):
-            part = fresh[start : start + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype=np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.uint32) for words in split]
-
-    def words(self, text: str) -> list[str]:
-        if any(token in text for token in self.whole):
-            return [text]
-        if WIDE_GAP.search(text):
-            return WORD_START.split(text)
-        first, *others = text.split(" ")
-        return [first, *(" " + word for word in others)]
+            self.known.age()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, WORDS.findall(text))), dtype=np.uint32)
 
 
 def write_token_files(
@@ -179,7 +212,7 @@ def write_token_files(
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
     width = 2 if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else 4
-    encoder = spark.sparkContext.broadcast(WordEncoder(tokenizer_json))
+    encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_json))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = TaskContext.get().partitionId() << 32
@@ -189,8 +222,8 @@ def write_token_files(
         for batch in batches:
             for start in range(0, batch.num_rows, 128):
                 part = batch.slice(start, 128)
-                for found in encoder.value(part.column(1).to_pylist()):
-                    ids.append(np.append(found, np.uint32(end_id)))
+                for text in part.column(1):
+                    ids.append(np.append(encoder.value(text.as_py()), np.uint32(end_id)))
                     size += len(ids[-1])
                 keys += part.column(0).to_pylist()
                 if size > FILE_IDS:
