@@ -166,14 +166,14 @@ def _expected_collocations(rows: list[tuple], least: int, percent: int, top: int
 def test_collocations_equal_counting_all_phrases(spark, monkeypatch, percent, corner):
     monkeypatch.setattr(phrases, "CORNER", corner)
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 3000)
-    monkeypatch.setattr(phrases, "TILE_WORDS", 500)
+    monkeypatch.setattr(phrases, "TILE_BYTES", 3000)
     rng = random.Random(4)
     words = ["the", "The", "of", "é", "É", "na", "x-y", "new", "york", "city", "😀"]
     rows: list[tuple] = [(None, "en"), ("", None), ("na " * 400, "en"), ("\t\x0b . ,", "de")]
     for _ in range(300):
         own = rng.choices(words, weights=range(1, 12), k=rng.randint(1, 40))
         own[2:2] = rng.choice([["new", "york", "city", "hall", "park"], ["one,", "two"], []])
-        rows.append((rng.choice([" ", "  ", "\t"]).join(own), rng.choice(["en", "fr", None])))
+        rows.append((rng.choice([" ", "  ", "\t"]).join(own), rng.choice(["en", "é", None])))
     table = spark.createDataFrame(rows, "text string, lang string").repartition(4)
     found = phrases.collocations(table, least=10, inside_percent=percent, top=150)
     assert sorted(map(tuple, found.collect())) == sorted(_expected_collocations(rows, 10, percent, 150))

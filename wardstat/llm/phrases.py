@@ -10,7 +10,7 @@ paired again: two frequent phrases that start at neighbouring words make a phras
 that is one word longer.
 
 No dictionary of the corpus is sent to all tasks: a block gets only the entries
-that it holds.  Each tile covers about ``TILE_WORDS`` words of text, so tiles
+that it holds.  Each tile covers about ``TILE_BYTES`` of text, so tiles
 become more, not larger, as the corpus grows.
 """
 
@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import limit_batches, stored, with_position
+from wardstat.llm.common import limit_batches, stored
 from wardstat.llm.shingles import mixed
 
 LONGEST = 5
 BLOCK_BYTES = 6 << 20
-TILE_WORDS = 1 << 20
+TILE_BYTES = 6 << 20
 # Pairs of the so many most frequent entries of a block are counted by direct address.
 CORNER = 1024
-# Ends a piece; no byte of a text in UTF-8 has this value.
-CUT = b"\xff"
+# Ends a piece or an entry; no byte of a text in UTF-8 has these values.
+CUT, NEXT = b"\xff", b"\xfe"
 TO_WORDS = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 10 * CUT
 )
@@ -54,19 +55,44 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(f"i{data[0]}").ravel()
 
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    """(block, codes, langs, words, counts): texts as local word numbers, -1 between pieces."""
+SHARES = "tile int, block long, codes binary, first long, left binary, right binary, n binary"
+SHARE_SCHEMA = pa.schema([
+    ("tile", pa.int32()), ("block", pa.int64()), ("codes", pa.binary()), ("first", pa.int64()),
+    ("left", pa.binary()), ("right", pa.binary()), ("n", pa.binary()),
+])
+
+
+def _shares(
+    block: int, codes: np.ndarray, tiles: np.ndarray, order: np.ndarray, columns: Callable[[np.ndarray], dict[str, bytes]]
+) -> pa.RecordBatch:
+    """One row with a block's codes, and one for each tile with the entries that belong there.
+
+    ``order`` sorts the entries by tile; codes are renumbered to that order, so
+    that the entries of a tile are a range of numbers from ``first`` on.
+    """
+    numbers = np.full(len(order) + 1, -1, dtype=np.int32)
+    numbers[order] = np.arange(len(order), dtype=np.int32)
+    rows = [{"block": block, "codes": packed(numbers[codes])}]
+    starts = np.flatnonzero(np.diff(tiles[order], prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(order)]):
+        part = order[start:end]
+        rows.append({"tile": int(tiles[part[0]]), "block": block, "first": int(start)} | columns(part))
+    return pa.RecordBatch.from_pylist(rows, SHARE_SCHEMA)
+
+
+def _blocks(texts: DataFrame, edge: int) -> DataFrame:
+    """Texts as local word numbers, -1 between pieces, and each tile's share of the word counts."""
 
     def finish(block: int, numbers: dict, codes: list[np.ndarray]) -> pa.RecordBatch:
         found = np.concatenate(codes)
-        entries = [(lang, word, n) for lang, words in numbers.items() for word, n in words.items()]
-        entries.sort(key=lambda e: e[2])
+        entries = [b""] * sum(map(len, numbers.values()))
+        for lang, words in numbers.items():
+            for word, number in words.items():
+                entries[number] = lang + CUT + word
         counts = np.bincount(found[found >= 0], minlength=len(entries))
-        columns = [[block], [packed(found)], [[e[0] for e in entries]], [[e[1] for e in entries]], [counts]]
-        kinds = [pa.int64(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.binary()), pa.list_(pa.int64())]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "codes", "langs", "words", "counts"]
-        )
+        tiles = np.fromiter(map(zlib.crc32, entries), np.int64, len(entries)) % (edge * edge)
+        share = lambda part: {"left": NEXT.join([entries[i] for i in part]), "n": packed(counts[part])}
+        return _shares(block, found, tiles, np.argsort(tiles, kind="stable"), share)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = itertools.count(TaskContext.get().partitionId() << 32)
@@ -82,7 +108,7 @@ def _blocks(texts: DataFrame) -> DataFrame:
                 words = data.translate(TO_WORDS).replace(CUT, b" \xff ").split()
                 known = numbers[lang.as_py()]
                 known[CUT] = -1
-                codes.append(np.fromiter(map(known.__getitem__, [*words, CUT]), np.int64, len(words) + 1))
+                codes.append(np.fromiter(map(known.__getitem__, [*words, CUT]), np.int32, len(words) + 1))
                 del known[CUT]
                 size += len(data)
                 if size > BLOCK_BYTES:
@@ -91,8 +117,7 @@ def _blocks(texts: DataFrame) -> DataFrame:
         if codes:
             yield finish(next(blocks), numbers, codes)
 
-    schema = "block long, codes binary, langs array<string>, words array<binary>, counts array<long>"
-    return texts.mapInArrow(apply, schema)
+    return texts.mapInArrow(apply, SHARES)
 
 
 def local_pairs(codes: np.ndarray, ranks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,43 +147,31 @@ def local_pairs(codes: np.ndarray, ranks: np.ndarray, size: int) -> tuple[np.nda
 
 
 def _paired(blocks: DataFrame, edge: int) -> DataFrame:
-    """From (block, codes, known) to the next codes (tile null) and each tile's share of the pair counts."""
-    names = ["tile", "block", "codes", "first", "left", "right", "n"]
-    schema = pa.schema(
-        [("tile", pa.int32()), ("block", pa.int64()), ("codes", pa.binary()), ("first", pa.int64())]
-        + [(name, pa.binary()) for name in names[4:]]
-    )
+    """From (block, codes, known) to the next codes and each tile's share of the pair counts."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data, known in zip(*(batch.column(i) for i in range(3))):
                 codes = unpacked(data.as_py())
-                # ``known`` holds one list of entries per answering tile.
-                entries = known.values.flatten()
-                local, ids, counts = (np.concatenate([np.empty(0, np.int64), *(x.values.to_numpy() for x in column if x.is_valid)]) for column in entries)
+                # ``known`` holds one list of entries for each tile that answered.
+                local, ids, counts = (
+                    np.concatenate([entries.values.to_numpy() for entries in column]) for column in known.values.flatten()
+                )
                 order = np.lexsort((ids, -counts))
-                ranks = np.full(max(codes.max(initial=0), local.max(initial=0)) + 1, -1, dtype=np.int32)
-                ranks[local[order]] = np.arange(len(order))
+                ranks = np.full(max(codes.max(), local.max()) + 1, -1, dtype=np.int32)
+                ranks[local[order]] = np.arange(len(order), dtype=np.int32)
                 ids = ids[order]
-                numbers, keys, counts = local_pairs(codes, ranks, max(1, len(ids)))
-                left, right = (ids[x] for x in np.divmod(keys, max(1, len(ids))))
-                strip = lambda x: (mixed(x.astype(np.uint64)) % np.uint64(edge)).astype(np.int64)
-                tiles = strip(left) * edge + strip(right)
-                order = np.lexsort((right, left, tiles))
-                renumbered = np.full(len(order) + 1, -1, dtype=np.int32)
-                renumbered[order] = np.arange(len(order), dtype=np.int32)
-                block = block.as_py()
-                rows = [{"block": block, "codes": packed(renumbered[numbers])}]
-                starts = np.flatnonzero(np.diff(tiles[order], prepend=-1))
-                for start, end in zip(starts, [*starts[1:], len(order)]):
-                    part = order[start:end]
-                    rows.append({
-                        "tile": int(tiles[part[0]]), "block": block, "first": int(start),
-                        "left": packed(left[part]), "right": packed(right[part]), "n": packed(counts[part]),
-                    })
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return blocks.mapInArrow(apply, "tile int, block long, codes binary, first long, left binary, right binary, n binary")
+                numbers, keys, counts = local_pairs(codes, ranks, len(ids))
+                left, right = (ids[x] for x in np.divmod(keys, len(ids)))
+                tiles = _strip(left, edge) * edge + _strip(right, edge)
+                share = lambda part: {"left": packed(left[part]), "right": packed(right[part]), "n": packed(counts[part])}
+                yield _shares(block.as_py(), numbers, tiles, np.lexsort((right, left, tiles)), share)
+
+    return blocks.mapInArrow(apply, SHARES)
+
+
+def _strip(ids: np.ndarray, edge: int) -> np.ndarray:
+    return (mixed(ids.astype(np.uint64)) % np.uint64(edge)).astype(np.int64)
 
 
 def summed(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -167,71 +180,91 @@ def summed(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndarr
     rights, j = np.unique(right, return_inverse=True)
     cells = i * len(rights) + j
     if len(lefts) * len(rights) <= 4 * len(cells):
-        totals = np.zeros(len(lefts) * len(rights), dtype=np.int64)
-        np.add.at(totals, cells, n)
-        keys = np.flatnonzero(np.bincount(cells, minlength=len(totals)))
-        totals, entry = totals[keys], np.searchsorted(keys, cells)
+        # A dense tile is counted by direct address, a sparse one by its sorted cells.
+        keys = np.flatnonzero(np.bincount(cells))
+        entry = np.searchsorted(keys, cells)
     else:
         keys, entry = np.unique(cells, return_inverse=True)
-        totals = np.zeros(len(keys), dtype=np.int64)
-        np.add.at(totals, entry, n)
-    return lefts[keys // len(rights)], rights[keys % len(rights)], totals, entry
+    return lefts[keys // len(rights)], rights[keys % len(rights)], _totals(entry, n), entry
+
 
+def _totals(entry: np.ndarray, n: np.ndarray) -> np.ndarray:
+    totals = np.zeros(entry.max() + 1, dtype=np.int64)
+    np.add.at(totals, entry, n)
+    return totals
 
-def _frequent(tiles: DataFrame, least: int, edge: int) -> DataFrame:
-    """Frequent pairs of every tile (block null), and for every block the ones that it holds."""
-    lists = ["local", "left", "right", "id", "n"]
-    schema = pa.schema([("block", pa.int64())] + [(name, pa.list_(pa.int64())) for name in lists])
+
+def _frequent(shares: DataFrame, least: int, edge: int) -> DataFrame:
+    """What the tiles find: their frequent entries (block null), and for every block the ones that it holds.
+
+    Entries are pairs (``left``, ``right``) or, where there is no right part,
+    ``words`` of a language; a null word has the count of all words of its language.
+    """
+    fields = ["local", "left", "right", "id", "n"]
+    schema = pa.schema(
+        [("block", pa.int64()), ("langs", pa.list_(pa.string())), ("words", pa.list_(pa.string()))] + [(name, pa.list_(pa.int64())) for name in fields]
+    )
 
     def apply(group: pa.Table) -> pa.Table:
-        tile = group["tile"][0].as_py()
-        parts = [[unpacked(x.as_py()) for x in group[name]] for name in ("left", "right", "n")]
-        left, right, totals, entry = summed(*(np.concatenate(p) for p in parts))
-        often = totals >= least
-        ids = np.where(often, (np.cumsum(often) - 1) * edge * edge + tile, -1)
-        rows = [{"left": left[often], "right": right[often], "id": ids[often], "n": totals[often]}] if often.any() else []
+        tile, rows = group["tile"][0].as_py(), []
+        counts = [unpacked(x.as_py()) for x in group["n"]]
+        n = np.concatenate(counts)
+        if group["right"].null_count:
+            number = defaultdict(itertools.count().__next__)
+            entries = itertools.chain.from_iterable(x.as_py().split(NEXT) for x in group["left"])
+            entry = np.fromiter(map(number.__getitem__, entries), np.int64, len(n))
+            totals, names = _totals(entry, n), list(number)
+            langs = Counter()
+            for name, total in zip(names, totals.tolist()):
+                langs[name[: name.index(CUT)]] += total
+            nothing = [None] * len(langs)
+            rows.append({"langs": list(langs), "words": nothing, "id": nothing, "n": list(langs.values())})
+            labels = lambda often: dict(zip(("langs", "words"), zip(*(names[i].split(CUT) for i in often))))
+        else:
+            left, right, totals, entry = summed(
+                *(np.concatenate([unpacked(x.as_py()) for x in group[name]]) for name in ("left", "right")), n
+            )
+            labels = lambda often: {"left": left[often], "right": right[often]}
+        often = np.flatnonzero(totals >= least)
+        ids = np.full(len(totals), -1, dtype=np.int64)
+        ids[often] = np.arange(len(often)) * edge * edge + tile
+        rows.append({"id": ids[often], "n": totals[often]} | labels(often))
         at = 0
-        for block, first, part in zip(group["block"], group["first"], parts[0]):
+        for block, first, part in zip(group["block"], group["first"], counts):
             own = entry[at : at + len(part)]
             at += len(part)
-            held = np.flatnonzero(often[own])
+            held = np.flatnonzero(ids[own] >= 0)
             if len(held):
                 own = own[held]
                 rows.append({"block": block.as_py(), "local": held + first.as_py(), "id": ids[own], "n": totals[own]})
         return pa.Table.from_pylist(rows, schema)
 
-    return tiles.groupBy("tile").applyInArrow(apply, "block long, " + ", ".join(f"{name} array<long>" for name in lists))
+    lists = ", ".join(f"{name} array<long>" for name in fields)
+    return shares.drop("codes").groupBy("tile").applyInArrow(apply, f"block long, langs array<string>, words array<string>, {lists}")
 
 
 def _known(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     """Blocks with what is known of their entries: (local number, id, count) lists."""
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("local", "id", "n")).alias("known"))
-    return blocks.select("block", "codes").join(answers, "block")
+    held = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("local", "id", "n")).alias("known"))
+    return blocks.where("tile is null").select("block", "codes").join(held, "block")
 
 
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """((lang, phrase, size, f), (lang, n)): phrases of up to five words that stand ``least`` times, and words per lang."""
-    blocks = stored(_blocks(texts), "words")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("local", "e")).select(
-        "block", "local", F.col("e.langs").alias("lang"), F.col("e.words").cast("string").alias("word"), F.col("e.counts").alias("n")
-    )
-    totals = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "totals")
-    langs = totals.groupBy("lang").agg(F.sum("n").alias("n"))
-    size = langs.agg(F.sum("n")).first()[0] or 0
-    edge = max(1, math.ceil(math.sqrt(size / TILE_WORDS)))
-
-    often = with_position(totals.where(F.col("n") >= least), F.col("n").desc(), F.col("lang"), F.col("word"), name="id")
-    answers = words.drop("n").join(often, ["lang", "word"]).groupBy("block").agg(
-        *(F.collect_list(F.col(c).cast("long")).alias(c) for c in ("local", "id", "n"))
+    size = texts.agg(F.sum(F.octet_length("data").cast("decimal(38,0)"))).first()[0] or 0
+    edge = math.isqrt(int(size) // TILE_BYTES) + 1
+    blocks = stored(_blocks(texts, edge), "words")
+    answers = stored(_frequent(blocks.where("tile is not null"), least, edge), "frequent")
+    words = answers.where("block is null").select(F.inline(F.arrays_zip("langs", "words", "id", "n"))).withColumnRenamed("langs", "lang")
+    langs = words.where("words is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    phrases = words.where("words is not null").select(
+        "id", "lang", F.col("words").alias("phrase"), F.col("words").alias("last"), F.lit(1).alias("size"), F.col("n").alias("f")
     )
-    phrases = often.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.lit(1).alias("size"), F.col("n").alias("f"))
     found = phrases
     for length in range(2, LONGEST + 1):
-        pairs = stored(_paired(_known(blocks, answers), edge), "pairs")
-        answers = stored(_frequent(pairs.where("tile is not null").drop("codes"), least, edge), "frequent")
-        blocks = pairs.where("tile is null")
+        blocks = stored(_paired(_known(blocks, answers), edge), "pairs")
+        answers = stored(_frequent(blocks.where("tile is not null"), least, edge), "frequent")
         longer = answers.where("block is null").select(F.inline(F.arrays_zip("left", "right", "id", "n")))
-        answers = answers.where("block is not null")
         ends = phrases.select(F.col("id").alias("right"), F.col("last").alias("_last"))
         phrases = stored(
             longer.join(phrases.select(F.col("id").alias("left"), "lang", "phrase"), "left").join(ends, "right").select(
@@ -265,7 +298,7 @@ def collocations(
     often as they occur.  An empty table gives no rows.
     """
     limit_batches(df.sparkSession)
-    texts = df.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
+    texts = df.select(F.coalesce(F.col(lang), F.lit("und")).cast("binary").alias("lang"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
     found, langs = frequent_phrases(texts, least)
     found = stored(found, "phrases")
     whole = found.where("size > 1").withColumn("words", F.split("phrase", " "))
