@@ -32,8 +32,8 @@ from wardstat.llm.common import limit_batches, stored
 from wardstat.llm.shingles import mixed
 
 LONGEST = 5
-BLOCK_BYTES = 6 << 20
-TILE_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
+TILE_BYTES = 12 << 20
 # Pairs of the so many most frequent entries of a block are counted by direct address.
 CORNER = 1024
 # Ends a piece or an entry; no byte of a text in UTF-8 has these values.
