@@ -5,7 +5,7 @@ which of its words are frequent in the whole corpus and ranks them by frequency,
 so that neighbouring words are cells of a square: the corner of the most frequent
 words is counted by direct address, the rest as sorted coordinates.  Each block
 sends its counts to tiles of the square of all words.  A tile adds them up and
-answers every block with the frequent pairs among its own.  Those are ranked and
+answers every block with the places of its frequent pairs.  Those are ranked and
 paired again: two frequent phrases that start at neighbouring words make a phrase
 that is one word longer.
 
@@ -55,29 +55,20 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(f"i{data[0]}").ravel()
 
 
-SHARES = "tile int, block long, codes binary, first long, left binary, right binary, n binary"
-SHARE_SCHEMA = pa.schema([
-    ("tile", pa.int32()), ("block", pa.int64()), ("codes", pa.binary()), ("first", pa.int64()),
-    ("left", pa.binary()), ("right", pa.binary()), ("n", pa.binary()),
-])
-
+# A block's part of a tile: its entries there and how often each stands.  Words are numbered from ``first``
+# on and stand where ``codes`` says, in a row of its own; pairs come with their ``places``.
+FIELDS = ["codes", "left", "right", "n", "places"]
+SHARES = "tile int, block long, first long, " + ", ".join(f"{name} binary" for name in FIELDS)
+SHARE_SCHEMA = pa.schema(
+    [("tile", pa.int32()), ("block", pa.int64()), ("first", pa.int64())] + [(name, pa.binary()) for name in FIELDS]
+)
 
-def _shares(
-    block: int, codes: np.ndarray, tiles: np.ndarray, order: np.ndarray, columns: Callable[[np.ndarray], dict[str, bytes]]
-) -> pa.RecordBatch:
-    """One row with a block's codes, and one for each tile with the entries that belong there.
 
-    ``order`` sorts the entries by tile; codes are renumbered to that order, so
-    that the entries of a tile are a range of numbers from ``first`` on.
-    """
-    numbers = np.full(len(order) + 1, -1, dtype=np.int32)
-    numbers[order] = np.arange(len(order), dtype=np.int32)
-    rows = [{"block": block, "codes": packed(numbers[codes])}]
-    starts = np.flatnonzero(np.diff(tiles[order], prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(order)]):
-        part = order[start:end]
-        rows.append({"tile": int(tiles[part[0]]), "block": block, "first": int(start)} | columns(part))
-    return pa.RecordBatch.from_pylist(rows, SHARE_SCHEMA)
+def _tiled(tiles: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(tile, start, end) of every run in a sorted array of tiles."""
+    starts = np.flatnonzero(np.diff(tiles, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(tiles)]):
+        yield int(tiles[start]), start, end
 
 
 def _blocks(texts: DataFrame, edge: int) -> DataFrame:
@@ -91,8 +82,17 @@ def _blocks(texts: DataFrame, edge: int) -> DataFrame:
                 entries[number] = lang + CUT + word
         counts = np.bincount(found[found >= 0], minlength=len(entries))
         tiles = np.fromiter(map(zlib.crc32, entries), np.int64, len(entries)) % (edge * edge)
-        share = lambda part: {"left": NEXT.join([entries[i] for i in part]), "n": packed(counts[part])}
-        return _shares(block, found, tiles, np.argsort(tiles, kind="stable"), share)
+        order = np.argsort(tiles, kind="stable")
+        numbers = np.full(len(order) + 1, -1, dtype=np.int32)
+        numbers[order] = np.arange(len(order), dtype=np.int32)
+        rows = [{"block": block, "codes": packed(numbers[found])}]
+        for tile, start, end in _tiled(tiles[order]):
+            part = order[start:end]
+            rows.append({
+                "tile": tile, "block": block, "first": start,
+                "left": NEXT.join([entries[i] for i in part]), "n": packed(counts[part]),
+            })
+        return pa.RecordBatch.from_pylist(rows, SHARE_SCHEMA)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = itertools.count(TaskContext.get().partitionId() << 32)
@@ -120,14 +120,13 @@ def _blocks(texts: DataFrame, edge: int) -> DataFrame:
     return texts.mapInArrow(apply, SHARES)
 
 
-def local_pairs(codes: np.ndarray, ranks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def local_pairs(ranked: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(pair number at every place or -1, left * size + right of every pair, count of every pair).
 
-    ``ranks`` maps codes to 0 .. size - 1 by falling frequency, or to -1.
+    ``ranked`` has 0 .. size - 1 by falling frequency for the entry at a place, -1 for none.
     """
-    ranked = np.append(ranks, np.int32(-1))[codes]
     left, right = ranked[:-1], ranked[1:]
-    numbers = np.full(len(codes), -1, dtype=np.int32)
+    numbers = np.full(len(ranked), -1, dtype=np.int32)
     both = (left >= 0) & (right >= 0)
     dense = both & (left < CORNER) & (right < CORNER)
     cells = left[dense] * CORNER + right[dense]
@@ -146,28 +145,43 @@ def local_pairs(codes: np.ndarray, ranks: np.ndarray, size: int) -> tuple[np.nda
     )
 
 
-def _paired(blocks: DataFrame, edge: int) -> DataFrame:
-    """From (block, codes, known) to the next codes and each tile's share of the pair counts."""
+def _paired(known: DataFrame, edge: int) -> DataFrame:
+    """From (block, codes, known) to each tile's share of the pairs of neighbours."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, data, known in zip(*(batch.column(i) for i in range(3))):
-                codes = unpacked(data.as_py())
-                # ``known`` holds one list of entries for each tile that answered.
-                local, ids, counts = (
-                    np.concatenate([entries.values.to_numpy() for entries in column]) for column in known.values.flatten()
+            for block, codes, answers in zip(*(batch.column(i) for i in range(3))):
+                # One answer for each tile with frequent entries of this block.
+                places, sizes, ids, counts = (
+                    np.concatenate([unpacked(x.as_py()) for x in column]) for column in answers.values.flatten()
                 )
                 order = np.lexsort((ids, -counts))
-                ranks = np.full(max(codes.max(), local.max()) + 1, -1, dtype=np.int32)
-                ranks[local[order]] = np.arange(len(order), dtype=np.int32)
+                rank = np.empty(len(order), dtype=np.int32)
+                rank[order] = np.arange(len(order), dtype=np.int32)
+                ranks = np.full(places.max() + 2, -1, dtype=np.int32)
+                ranks[places] = np.repeat(rank, sizes)
+                if codes.is_valid:
+                    # Words that no tile named are rare, as is the end of a piece (-1).
+                    ranks = ranks[np.minimum(unpacked(codes.as_py()), len(ranks) - 1)]
                 ids = ids[order]
-                numbers, keys, counts = local_pairs(codes, ranks, len(ids))
+                numbers, keys, counts = local_pairs(ranks, len(ids))
                 left, right = (ids[x] for x in np.divmod(keys, len(ids)))
                 tiles = _strip(left, edge) * edge + _strip(right, edge)
-                share = lambda part: {"left": packed(left[part]), "right": packed(right[part]), "n": packed(counts[part])}
-                yield _shares(block.as_py(), numbers, tiles, np.lexsort((right, left, tiles)), share)
-
-    return blocks.mapInArrow(apply, SHARES)
+                order = np.lexsort((right, left, tiles))
+                rank = np.empty(len(order), dtype=np.int32)
+                rank[order] = np.arange(len(order), dtype=np.int32)
+                places = np.flatnonzero(numbers >= 0)
+                places = places[np.argsort(rank[numbers[places]], kind="stable")]
+                left, right, counts = left[order], right[order], counts[order]
+                ends = np.concatenate(([0], np.cumsum(counts)))
+                rows = [
+                    {"tile": tile, "block": block.as_py(), "left": packed(left[a:b]), "right": packed(right[a:b]),
+                     "n": packed(counts[a:b]), "places": packed(places[ends[a] : ends[b]])}
+                    for tile, a, b in _tiled(tiles[order])
+                ]
+                yield pa.RecordBatch.from_pylist(rows, SHARE_SCHEMA)
+
+    return known.mapInArrow(apply, SHARES)
 
 
 def _strip(ids: np.ndarray, edge: int) -> np.ndarray:
@@ -200,9 +214,10 @@ def _frequent(shares: DataFrame, least: int, edge: int) -> DataFrame:
     Entries are pairs (``left``, ``right``) or, where there is no right part,
     ``words`` of a language; a null word has the count of all words of its language.
     """
-    fields = ["local", "left", "right", "id", "n"]
+    texts, numbers, answers = ["langs", "words"], ["left", "right", "id", "n"], ["places", "sizes", "ids", "counts"]
     schema = pa.schema(
-        [("block", pa.int64()), ("langs", pa.list_(pa.string())), ("words", pa.list_(pa.string()))] + [(name, pa.list_(pa.int64())) for name in fields]
+        [("block", pa.int64())] + [(name, pa.list_(pa.string())) for name in texts]
+        + [(name, pa.list_(pa.int64())) for name in numbers] + [(name, pa.binary()) for name in answers]
     )
 
     def apply(group: pa.Table) -> pa.Table:
@@ -230,31 +245,38 @@ def _frequent(shares: DataFrame, least: int, edge: int) -> DataFrame:
         ids[often] = np.arange(len(often)) * edge * edge + tile
         rows.append({"id": ids[often], "n": totals[often]} | labels(often))
         at = 0
-        for block, first, part in zip(group["block"], group["first"], counts):
+        for block, first, part, places in zip(group["block"], group["first"], counts, group["places"]):
             own = entry[at : at + len(part)]
             at += len(part)
-            held = np.flatnonzero(ids[own] >= 0)
-            if len(held):
+            held = ids[own] >= 0
+            if held.any():
+                if places.is_valid:
+                    sizes, places = part[held], unpacked(places.as_py())[np.repeat(held, part)]
+                else:
+                    places = np.flatnonzero(held) + first.as_py()
+                    sizes = np.ones(len(places), dtype=np.int32)
                 own = own[held]
-                rows.append({"block": block.as_py(), "local": held + first.as_py(), "id": ids[own], "n": totals[own]})
+                found = map(packed, (places, sizes, ids[own], totals[own]))
+                rows.append({"block": block.as_py()} | dict(zip(answers, found)))
         return pa.Table.from_pylist(rows, schema)
 
-    lists = ", ".join(f"{name} array<long>" for name in fields)
-    return shares.drop("codes").groupBy("tile").applyInArrow(apply, f"block long, langs array<string>, words array<string>, {lists}")
+    columns = [f"{n} array<string>" for n in texts] + [f"{n} array<long>" for n in numbers] + [f"{n} binary" for n in answers]
+    return shares.drop("codes").groupBy("tile").applyInArrow(apply, "block long, " + ", ".join(columns))
 
 
-def _known(blocks: DataFrame, answers: DataFrame) -> DataFrame:
-    """Blocks with what is known of their entries: (local number, id, count) lists."""
-    held = answers.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("local", "id", "n")).alias("known"))
-    return blocks.where("tile is null").select("block", "codes").join(held, "block")
+def _known(answers: DataFrame) -> DataFrame:
+    """(block, known): what the tiles know of a block's entries."""
+    known = F.collect_list(F.struct("places", "sizes", "ids", "counts")).alias("known")
+    return answers.where("block is not null").groupBy("block").agg(known)
 
 
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """((lang, phrase, size, f), (lang, n)): phrases of up to five words that stand ``least`` times, and words per lang."""
     size = texts.agg(F.sum(F.octet_length("data").cast("decimal(38,0)"))).first()[0] or 0
     edge = math.isqrt(int(size) // TILE_BYTES) + 1
-    blocks = stored(_blocks(texts, edge), "words")
-    answers = stored(_frequent(blocks.where("tile is not null"), least, edge), "frequent")
+    shares = stored(_blocks(texts, edge), "words")
+    answers = stored(_frequent(shares.where("tile is not null"), least, edge), "frequent")
+    known = shares.where("tile is null").select("block", "codes").join(_known(answers), "block")
     words = answers.where("block is null").select(F.inline(F.arrays_zip("langs", "words", "id", "n"))).withColumnRenamed("langs", "lang")
     langs = words.where("words is null").groupBy("lang").agg(F.sum("n").alias("n"))
     phrases = words.where("words is not null").select(
@@ -262,8 +284,8 @@ def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame
     )
     found = phrases
     for length in range(2, LONGEST + 1):
-        blocks = stored(_paired(_known(blocks, answers), edge), "pairs")
-        answers = stored(_frequent(blocks.where("tile is not null"), least, edge), "frequent")
+        answers = stored(_frequent(_paired(known, edge), least, edge), "frequent")
+        known = _known(answers).select("block", F.lit(None).cast("binary").alias("codes"), "known")
         longer = answers.where("block is null").select(F.inline(F.arrays_zip("left", "right", "id", "n")))
         ends = phrases.select(F.col("id").alias("right"), F.col("last").alias("_last"))
         phrases = stored(
