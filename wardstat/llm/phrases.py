@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,14 +45,15 @@ TO_WORDS = bytes.maketrans(
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Integers as planes of their first, second, ... bytes, which compress well."""
+    """Integers as compressed planes of their first, second, ... bytes."""
     values = values.astype(np.int32 if not len(values) or values.max() < 1 << 31 else np.int64)
-    return bytes([values.itemsize]) + values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return bytes([values.itemsize]) + zstandard.compress(planes, 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
     """Undo ``packed``."""
-    planes = np.frombuffer(data, dtype=np.uint8, offset=1).reshape(data[0], -1)
+    planes = np.frombuffer(zstandard.decompress(data[1:]), dtype=np.uint8).reshape(data[0], -1)
     return np.ascontiguousarray(planes.T).view(f"i{data[0]}").ravel()
 
 
@@ -90,7 +92,7 @@ def _blocks(texts: DataFrame, edge: int) -> DataFrame:
             part = order[start:end]
             rows.append({
                 "tile": tile, "block": block, "first": start,
-                "left": NEXT.join([entries[i] for i in part]), "n": packed(counts[part]),
+                "left": zstandard.compress(NEXT.join([entries[i] for i in part]), 1), "n": packed(counts[part]),
             })
         return pa.RecordBatch.from_pylist(rows, SHARE_SCHEMA)
 
@@ -226,7 +228,7 @@ def _frequent(shares: DataFrame, least: int, edge: int) -> DataFrame:
         n = np.concatenate(counts)
         if group["right"].null_count:
             number = defaultdict(itertools.count().__next__)
-            entries = itertools.chain.from_iterable(x.as_py().split(NEXT) for x in group["left"])
+            entries = itertools.chain.from_iterable(zstandard.decompress(x.as_py()).split(NEXT) for x in group["left"])
             entry = np.fromiter(map(number.__getitem__, entries), np.int64, len(n))
             totals, names = _totals(entry, n), list(number)
             langs = Counter()
@@ -241,6 +243,7 @@ def _frequent(shares: DataFrame, least: int, edge: int) -> DataFrame:
             )
             labels = lambda often: {"left": left[often], "right": right[often]}
         often = np.flatnonzero(totals >= least)
+        often = often[np.argsort(-totals[often], kind="stable")]
         ids = np.full(len(totals), -1, dtype=np.int64)
         ids[often] = np.arange(len(often)) * edge * edge + tile
         rows.append({"id": ids[often], "n": totals[often]} | labels(often))
