@@ -30,10 +30,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.llm.common import limit_batches, stored
+from wardstat.llm.packing import packed, unpacked
 from wardstat.llm.shingles import mixed
 
 LONGEST = 5
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 6 << 20
 TILE_BYTES = 12 << 20
 # Pairs of the so many most frequent entries of a block are counted by direct address.
 CORNER = 1024
@@ -44,19 +45,6 @@ TO_WORDS = bytes.maketrans(
 )
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Integers as compressed planes of their first, second, ... bytes."""
-    values = values.astype(np.int32 if not len(values) or values.max() < 1 << 31 else np.int64)
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return bytes([values.itemsize]) + zstandard.compress(planes, 1)
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    """Undo ``packed``."""
-    planes = np.frombuffer(zstandard.decompress(data[1:]), dtype=np.uint8).reshape(data[0], -1)
-    return np.ascontiguousarray(planes.T).view(f"i{data[0]}").ravel()
-
-
 # A block's part of a tile: its entries there and how often each stands.  Words are numbered from ``first``
 # on and stand where ``codes`` says, in a row of its own; pairs come with their ``places``.
 FIELDS = ["codes", "left", "right", "n", "places"]
@@ -245,7 +233,8 @@ def _frequent(shares: DataFrame, least: int, edge: int) -> DataFrame:
         often = np.flatnonzero(totals >= least)
         often = often[np.argsort(-totals[often], kind="stable")]
         ids = np.full(len(totals), -1, dtype=np.int64)
-        ids[often] = np.arange(len(often)) * edge * edge + tile
+        # Small, frequent numbers fill bytes of their own, which keeps the packed ids short.
+        ids[often] = np.arange(len(often)) * 256 ** ((edge * edge).bit_length() // 8 + 1) + tile
         rows.append({"id": ids[often], "n": totals[often]} | labels(often))
         at = 0
         for block, first, part, places in zip(group["block"], group["first"], counts, group["places"]):

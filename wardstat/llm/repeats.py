@@ -10,7 +10,8 @@ their number grows with the logarithm of the text.
 Indexing every position would multiply the text.  Instead each window of
 ``span`` bytes elects an anchor, the run of ``GRAM`` bytes in it with the least
 hash; equal windows elect equal anchors.  Neighbouring windows with one anchor
-form a stretch, and first whole stretches are looked up.  Only where different
+form a stretch.  Those whose anchor stands only once in the corpus are left out
+before anything is moved; of the others, first whole stretches are looked up.  Only where different
 stretches have the same anchor are their windows looked up one by one.
 
 The index is split by fingerprint over the executors, so that a phrase in many
@@ -21,7 +22,6 @@ corpus arrives once from each task.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +30,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import stored
+from wardstat.llm.common import limit_batches, stored
+from wardstat.llm.packing import packed, unpacked
 from wardstat.llm.shingles import BYTE_VALUES, _powers, mixed
 
 GRAM = 48
+# Anchors are first counted by so many bits; a chance meeting only lets a stretch through to the lookup.
+ANCHOR_BITS = 48
+BLOCK_BYTES = 4 << 20
+TILE_BYTES = 32 << 20
 # Low bits of an anchor's value hold its place, which makes the leftmost of equal anchors win.
 PLACE = np.uint64((1 << 24) - 1)
 
@@ -76,11 +81,11 @@ class Text:
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
-    def stretches(self, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(fingerprint, its anchor's, first, last window start) of every stretch of windows with one anchor."""
+    def anchors(self, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(fingerprint, place, first, last window start) of the anchor of every stretch of windows that share one."""
         windows = len(self.sums) - span
         if windows < 1:
-            return (np.empty(0, np.uint64),) * 4
+            return np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 3
         starts = np.arange(len(self.sums) - GRAM)
         grams = self.fingerprints(starts, starts + GRAM)
         least = (grams & ~PLACE) | (starts.astype(np.uint64) & PLACE)
@@ -92,7 +97,63 @@ class Text:
         first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
         last = np.concatenate((first[1:], [windows])) - 1
         anchors = first + ((least[first] - first.astype(np.uint64)) & PLACE).astype(np.int64)
-        return self.fingerprints(first, last + span), grams[anchors], first, last
+        return grams[anchors], anchors, first, last
+
+    def stretches(self, span: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(fingerprint, its anchor's, first, last window start) of every stretch with an anchor at one of ``places``."""
+        grams, anchors, first, last = self.anchors(span)
+        held = np.isin(anchors, places)
+        first, last = first[held], last[held]
+        return self.fingerprints(first, last + span), grams[held], first, last
+
+
+def _repeated_anchors(documents: DataFrame, span: int, tiles: int) -> DataFrame:
+    """(id, anchors): the places in every text of anchors that stand more than once in the corpus.
+
+    Blocks of texts send their anchors, sorted and packed, to tiles of the range
+    of fingerprints.  A stretch of text whose anchor stands alone is never moved.
+    """
+    schema = pa.schema([("tile", pa.int32())] + [(name, pa.binary()) for name in ("grams", "ids", "places")])
+
+    def finish(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids = np.repeat([key for key, _, _ in found], [len(grams) for _, grams, _ in found])
+        grams = np.concatenate([grams for _, grams, _ in found]) >> np.uint64(64 - ANCHOR_BITS)
+        places = np.concatenate([places for _, _, places in found])
+        order = np.argsort(grams)
+        grams, ids, places = grams[order].astype(np.int64), ids[order], places[order]
+        ends = np.searchsorted(grams, [-(-(i << ANCHOR_BITS) // tiles) for i in range(tiles + 1)])
+        rows = [
+            {"tile": tile, "grams": packed(np.diff(grams[a:b], prepend=0)), "ids": packed(ids[a:b]), "places": packed(places[a:b])}
+            for tile, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b
+        ]
+        return pa.RecordBatch.from_pylist(rows, schema)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for key, text in zip(batch.column(0), batch.column(1)):
+                data = text.as_py().encode("utf-8", "replace")
+                grams, places, _, _ = Text(data).anchors(span)
+                # A text may come back to an anchor after another one.
+                places, first = np.unique(places, return_index=True)
+                found.append((key.as_py(), grams[first], places))
+                size += len(data)
+                if size > BLOCK_BYTES:
+                    yield finish(found)
+                    found, size = [], 0
+        if found:
+            yield finish(found)
+
+    def answer(group: pa.Table) -> pa.Table:
+        grams = np.concatenate([np.cumsum(unpacked(x.as_py()), dtype=np.int64) for x in group["grams"]])
+        ids, places = (np.concatenate([unpacked(x.as_py()) for x in group[name]]) for name in ("ids", "places"))
+        _, entry, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        held = counts[entry] > 1
+        return pa.table({"id": pa.array(ids[held], pa.int64()), "place": pa.array(places[held], pa.int32())})
+
+    sent = documents.mapInArrow(send, "tile int, grams binary, ids binary, places binary")
+    repeated = sent.groupBy("tile").applyInArrow(answer, "id long, place int")
+    return repeated.groupBy("id").agg(F.collect_list("place").alias("anchors"))
 
 
 # ``more`` is the number of window starts after the first.
@@ -113,14 +174,17 @@ def _routed(
 
 
 def _stretches(documents: DataFrame, span: int) -> DataFrame:
-    """All stretches of all texts."""
+    """The stretches around the given anchors of all texts."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                found = [Text(t.as_py().encode("utf-8", "replace")).stretches(span) for t in part.column(1)]
+                found = [
+                    Text(text.as_py().encode("utf-8", "replace")).stretches(span, places.values.to_numpy())
+                    for text, places in zip(part.column(1), part.column(2))
+                ]
                 ids = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
                 prints, anchors, first, last = (np.concatenate(column) for column in zip(*found))
                 yield _routed(prints, anchors, ids, first, last, levels)
@@ -193,6 +257,10 @@ def repeated_parts(df: DataFrame, key: str = "doc_id", text: str = "text", span:
     if span < 2 * GRAM:
         raise ValueError(f"span must be at least {2 * GRAM} bytes")
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
+    limit_batches(df.sparkSession)
+    size = rows.agg(F.sum(F.octet_length("text").cast("decimal(38,0)"))).first()[0] or 0
+    anchors = _repeated_anchors(rows, span, int(size) // TILE_BYTES + 1)
+    rows = stored(rows.join(anchors, "id").select("id", "text", "anchors"), "repeated")
     runs = stored(_runs(rows, span), "stretches")
     by_text = runs.groupBy("id").agg(F.collect_list(F.struct("first", "last", "open")).alias("runs"))
     # Read twice below, but moved once: Spark finds the second exchange to be the same.

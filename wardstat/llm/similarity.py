@@ -2,9 +2,11 @@
 
 Every text is a set of n-grams.  Two similar sets must share one of the first
 n-grams of each in a common order, rare ones first, so only these prefixes are
-joined.  Pairs then pass a length filter, a positional filter and a filter on
-the rest of the sets (the parity of the n-grams in each of 512 classes, which
-bounds the difference from below) before the whole sets are compared, once.
+joined.  How many sets hold an n-gram is counted exactly: blocks of texts send
+their n-grams to tiles of the range of hashes, which answer with those that other
+sets have too.  Pairs then pass a length filter, a positional filter and a filter
+on the rest of the sets (the parity of the n-grams in each of 512 classes, which
+bounds the difference from below) before all they share is compared, once.
 
 Exact copies are one node.  In a large group of near copies each text is first
 compared with one hub per shared n-gram.  Only texts that still belong to
@@ -14,80 +16,142 @@ comparisons per text, and no link between groups is lost.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.llm.common import limit_batches, stored
 from wardstat.llm.components import components
+from wardstat.llm.packing import packed, unpacked
 from wardstat.llm.shingles import shingle_set
 
 CLASSES = 512
 PARITY = [f"parity{i}" for i in range(CLASSES // 64)]
-# N-grams are counted in this many groups of hashes; the order only needs to know which are frequent.
-RARITY_BITS = 16
+# N-grams are shared out and compared by the first 48 bits of their hashes.
+GRAM_BITS = 48
+BLOCK_BYTES = 4 << 20
+TILE_BYTES = 16 << 20
 
+SKETCH = ["id", "mark", "mark2", "n", *PARITY]
+SHARE = ["marks", "sizes", "grams", "owners"]
+COUNTED = pa.schema(
+    [(name, pa.int64()) for name in ("tile", "block", *SKETCH)] + [(name, pa.binary()) for name in SHARE]
+)
 
-def _sketches(documents: DataFrame, width: int) -> DataFrame:
-    """Per text: a 128-bit hash of its set (mark, mark2), its size and class parities."""
-    names = ["id", "mark", "mark2", "n", *PARITY]
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.zeros((batch.num_rows, len(names) - 1), dtype=np.int64)
-            for i, text in enumerate(batch.column(1)):
-                grams = shingle_set(text.as_py(), width)
-                rows[i, :2] = np.frombuffer(xxhash.xxh3_128_digest(grams.tobytes()), dtype=np.int64)
-                rows[i, 2] = len(grams)
-                odd = np.bincount((grams % CLASSES).astype(np.int64), minlength=CLASSES) & 1
-                rows[i, 3:] = np.packbits(odd.astype(bool)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, rows.T)], names)
-
-    return documents.mapInArrow(apply, ", ".join(f"{name} long" for name in names))
+def _counted(documents: DataFrame, width: int, tiles: int) -> DataFrame:
+    """Three kinds of rows.
 
+    A sketch of every text (block null): a 128-bit hash of its set (mark, mark2),
+    its size and class parities.  The marks and sizes of the different sets of a
+    block of texts (tile null).  A tile's share of a block: n-grams in order, and
+    the numbers of the sets that own them.
+    """
 
-def _rarity(documents: DataFrame, width: int) -> np.ndarray:
-    """How many texts hold an n-gram of each hash group; a table of fixed size."""
+    def finish(block: int, sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        rows = [{
+            "block": block, "marks": np.array(list(sets), dtype=np.int64).tobytes(),
+            "sizes": packed(np.array([len(grams) for grams in sets.values()])),
+        }]
+        owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(grams) for grams in sets.values()])
+        grams = np.concatenate(list(sets.values())) >> np.uint64(64 - GRAM_BITS)
+        order = np.argsort(grams)
+        grams, owners = grams[order].astype(np.int64), owners[order]
+        ends = np.searchsorted(grams, [-(-(i << GRAM_BITS) // tiles) for i in range(tiles + 1)])
+        for tile, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
+            if start < end:
+                steps = np.diff(grams[start:end], prepend=0)
+                rows.append({"tile": tile, "block": block, "grams": packed(steps), "owners": packed(owners[start:end])})
+        return pa.RecordBatch.from_pylist(rows, COUNTED)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+        blocks = itertools.count(TaskContext.get().partitionId() << 32)
+        sets: dict[int, np.ndarray] = {}
+        size = 0
         for batch in batches:
-            for text in batch.column(1):
-                groups = shingle_set(text.as_py(), width) >> np.uint64(64 - RARITY_BITS)
-                counts += np.bincount(groups.astype(np.int64), minlength=len(counts))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["slot", "n"])
-
-    table = np.zeros(1 << RARITY_BITS, dtype=np.int64)
-    for row in documents.mapInArrow(apply, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
-        table[row["slot"]] = row["n"]
-    return table
-
-
-def _prefixes(documents: DataFrame, width: int, percent: int, rarity: np.ndarray) -> DataFrame:
-    """(gram, mark, place): the n-grams of each set that a similar set must share one of."""
-    shared = documents.sparkSession.sparkContext.broadcast(rarity)
+            rows = []
+            for key, text in zip(batch.column(0), batch.column(1)):
+                grams = shingle_set(text.as_py(), width)
+                mark, mark2 = np.frombuffer(xxhash.xxh3_128_digest(grams.tobytes()), dtype=np.int64).tolist()
+                odd = np.bincount((grams % CLASSES).astype(np.int64), minlength=CLASSES) & 1
+                rows.append((key.as_py(), mark, mark2, len(grams), *np.packbits(odd.astype(bool)).view(np.int64).tolist()))
+                if len(grams) and key.is_valid and mark not in sets:
+                    sets[mark] = grams
+                    size += 8 * len(grams)
+            nothing = {name: pa.nulls(len(rows), COUNTED.field(name).type) for name in ("tile", "block", *SHARE)}
+            sketch = {name: pa.array(column, pa.int64()) for name, column in zip(SKETCH, zip(*rows))}
+            yield pa.RecordBatch.from_arrays([(nothing | sketch)[name] for name in COUNTED.names], schema=COUNTED)
+            if size > BLOCK_BYTES:
+                yield finish(next(blocks), sets)
+                sets, size = {}, 0
+        if sets:
+            yield finish(next(blocks), sets)
+
+    columns = [f"{name} long" for name in ("tile", "block", *SKETCH)] + [f"{name} binary" for name in SHARE]
+    return documents.mapInArrow(apply, ", ".join(columns))
+
+
+def _shared(shares: DataFrame) -> DataFrame:
+    """(block, owners, grams, totals): the n-grams of a block that stand in other sets too, and in how many."""
+    names = ["owners", "grams", "totals"]
+
+    def apply(group: pa.Table) -> pa.Table:
+        parts = [np.cumsum(unpacked(x.as_py()), dtype=np.int64) for x in group["grams"]]
+        _, entry, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        rows, at = [], 0
+        for block, owners, part in zip(group["block"], group["owners"], parts):
+            totals = counts[entry[at : at + len(part)]]
+            at += len(part)
+            held = totals > 1
+            if held.any():
+                found = (unpacked(owners.as_py())[held], np.diff(part[held], prepend=0), totals[held])
+                rows.append({"block": block.as_py()} | dict(zip(names, map(packed, found))))
+        return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64())] + [(name, pa.binary()) for name in names]))
+
+    return shares.groupBy("tile").applyInArrow(apply, "block long, " + ", ".join(f"{name} binary" for name in names))
+
+
+def _prefixes(blocks: DataFrame, percent: int) -> DataFrame:
+    """(mark, n, prefix, places, shared) of every set that may be similar to another.
+
+    ``prefix`` has the n-grams that such a set must share one of, rare ones first,
+    and ``places`` their places in that order; ``shared`` all that stand elsewhere
+    too, packed.  N-grams of this set alone come first in the order, but lead nowhere.
+    """
+    schema = pa.schema([
+        ("mark", pa.int64()), ("n", pa.int64()), ("prefix", pa.list_(pa.int64())), ("places", pa.list_(pa.int64())),
+        ("shared", pa.binary()),
+    ])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], []]
-            for text in batch.column(1):
-                grams = shingle_set(text.as_py(), width)
-                if not len(grams):
-                    continue
-                size = len(grams) - -(-percent * len(grams) // 100) + 1
-                order = np.lexsort((grams, shared.value[(grams >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]))
-                mark = np.frombuffer(xxhash.xxh3_128_digest(grams.tobytes()), dtype=np.int64)[0]
-                for values, column in zip((grams[order[:size]].view(np.int64), np.full(size, mark), np.arange(size)), columns):
-                    column.append(values)
-            if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["gram", "mark", "place"])
-
-    return documents.mapInArrow(apply, "gram long, mark long, place long")
+            for marks, sizes, answers in zip(*(batch.column(i) for i in range(3))):
+                marks, sizes = np.frombuffer(marks.as_py(), dtype=np.int64), unpacked(sizes.as_py()).astype(np.int64)
+                answers = answers.as_py()
+                owners, totals = (np.concatenate([unpacked(a[name]) for a in answers]) for name in ("owners", "totals"))
+                grams = np.concatenate([np.cumsum(unpacked(a["grams"]), dtype=np.int64) for a in answers])
+                order = np.lexsort((grams, totals, owners))
+                owners, grams = owners[order], grams[order]
+                ends = np.searchsorted(owners, np.arange(len(marks) + 1))
+                alone = sizes - np.diff(ends)
+                wanted = sizes - -(-percent * sizes // 100) + 1 - alone
+                rows = []
+                for i in np.flatnonzero((wanted > 0) & (np.diff(ends) > 0)).tolist():
+                    own = grams[ends[i] : ends[i + 1]]
+                    prefix = own[: wanted[i]]
+                    rows.append({
+                        "mark": marks[i], "n": sizes[i], "prefix": prefix, "places": alone[i] + np.arange(len(prefix)),
+                        "shared": packed(np.diff(np.sort(own), prepend=0)),
+                    })
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return blocks.mapInArrow(apply, "mark long, n long, prefix array<long>, places array<long>, shared binary")
 
 
 def _may_link(percent: int, places: bool) -> Column:
@@ -104,30 +168,24 @@ def _may_link(percent: int, places: bool) -> Column:
     return kept
 
 
-def _similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of text ids whose whole sets are similar."""
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids that are similar.
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                sets = [shingle_set(text.as_py(), width).tobytes() for text in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "grams"])
+    Two sets have only shared n-grams in common, so the others aren't looked at.
+    """
 
     @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        def test(a: pa.Scalar, b: pa.Scalar) -> bool:
-            one, two = np.frombuffer(a.as_buffer(), dtype=np.uint64), np.frombuffer(b.as_buffer(), dtype=np.uint64)
+    def linked(left: pa.Array, right: pa.Array, both: pa.Array) -> pa.Array:
+        def test(a: pa.Scalar, b: pa.Scalar, n: pa.Scalar) -> bool:
+            one, two = (np.cumsum(unpacked(x.as_py()), dtype=np.int64) for x in (a, b))
             common = len(np.intersect1d(one, two, assume_unique=True))
-            return 100 * common >= percent * (len(one) + len(two) - common)
+            return 100 * common >= percent * (n.as_py() - common)
 
-        return pa.array([test(a, b) for a, b in zip(left, right)], pa.bool_())
+        return pa.array(map(test, left, right, both), pa.bool_())
 
-    pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(documents.join(wanted, "id", "left_semi").mapInArrow(to_sets, "id long, grams binary"), "sets")
-    full = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    return full.where(linked("left", "right")).select("a", "b")
+    sets = sets.select("id", "n", "shared")
+    full = pairs.distinct().join(sets.toDF("a", "_na", "_a"), "a").join(sets.toDF("b", "_nb", "_b"), "b")
+    return full.where(linked("_a", "_b", F.col("_na") + F.col("_nb"))).select("a", "b")
 
 
 def similar_groups(
@@ -145,27 +203,27 @@ def similar_groups(
     """
     limit_batches(df.sparkSession)
     documents = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = stored(_sketches(documents, width), "sketches")
-    sets = sketches.where("n > 0 and id is not null").groupBy("mark", "mark2", "n", *PARITY).agg(F.min("id").alias("id"))
-    nodes = stored(sets, "nodes")
-    keyed = documents.where("id is not null")
-
-    prefixes = stored(_prefixes(keyed, width, percent, _rarity(keyed, width)), "prefixes")
-    shared = prefixes.groupBy("gram").agg(F.min("mark").alias("_low"), F.max("mark").alias("_high")).where("_low <> _high")
-    entries = stored(
-        prefixes.join(shared.select("gram"), "gram", "left_semi").distinct().join(nodes.drop("mark2"), "mark").drop("mark"),
-        "entries",
-    )
-
-    hubs = entries.groupBy("gram").agg(F.min("id").alias("hub"))
-    near = entries.join(hubs, "gram").where("id <> hub").select("id", "hub").distinct()
-    sides = nodes.drop("mark", "mark2")
-    near = near.join(sides.alias("a"), F.col("hub") == F.col("a.id")).join(sides.alias("b"), near["id"] == F.col("b.id"))
-    links = stored(
-        _similar(near.where(_may_link(percent, False)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), keyed, width, percent),
-        "links",
-    )
-    links = stored(links.unionByName(_links_between(entries, components(links), keyed, width, percent)), "links")
+    size = documents.agg(F.sum(F.octet_length("text").cast("decimal(38,0)"))).first()[0] or 0
+    counted = stored(_counted(documents, width, int(size) // TILE_BYTES + 1), "counted")
+    sketches = counted.where("block is null").select(SKETCH)
+    nodes = sketches.where("n > 0 and id is not null").groupBy("mark", "mark2", "n", *PARITY).agg(F.min("id").alias("id"))
+    nodes = stored(nodes, "nodes")
+
+    shared = _shared(counted.where("tile is not null").select("tile", "block", "grams", "owners"))
+    answers = shared.groupBy("block").agg(F.collect_list(F.struct("owners", "grams", "totals")).alias("answers"))
+    blocks = counted.where("block is not null and tile is null").select("block", "marks", "sizes")
+    # Sets that stand in several blocks come from each of them, all alike.
+    found = _prefixes(blocks.join(answers, "block").drop("block"), percent).dropDuplicates(["mark"])
+    sets = stored(found.drop("n").join(nodes.drop("mark2"), "mark").drop("mark"), "sets")
+    entries = sets.select("id", "n", *PARITY, F.inline(F.arrays_zip("prefix", "places"))).withColumnsRenamed({"prefix": "gram", "places": "place"})
+    several = entries.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("_last")).where("hub <> _last").drop("_last")
+    entries = stored(entries.join(several, "gram"), "entries")
+
+    near = entries.where("id <> hub").select("id", "hub").distinct()
+    near = near.join(nodes.alias("a"), F.col("hub") == F.col("a.id")).join(nodes.alias("b"), near["id"] == F.col("b.id"))
+    near = near.where(_may_link(percent, False)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    links = stored(_similar(near, sets, percent), "links")
+    links = stored(links.unionByName(_links_between(entries.drop("hub"), components(links), sets, percent)), "links")
 
     groups = components(links).withColumnRenamed("node", "id")
     named = nodes.join(groups, "id", "left").select("mark", "mark2", F.coalesce("component", "id").alias("component"))
@@ -175,7 +233,7 @@ def similar_groups(
     )
 
 
-def _links_between(entries: DataFrame, groups: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _links_between(entries: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Similar pairs that lie in different groups so far.
 
     For every n-gram, texts outside its largest group meet all others; members
@@ -194,4 +252,4 @@ def _links_between(entries: DataFrame, groups: DataFrame, documents: DataFrame,
         (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") != F.col("b.component"))
         & ((F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))) & _may_link(percent, True),
     )
-    return _similar(found.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), documents, width, percent)
+    return _similar(found.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), sets, percent)
