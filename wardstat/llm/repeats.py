@@ -37,8 +37,8 @@ from wardstat.llm.shingles import BYTE_VALUES, _powers, mixed
 GRAM = 48
 # Anchors are first counted by so many bits; a chance meeting only lets a stretch through to the lookup.
 ANCHOR_BITS = 48
-BLOCK_BYTES = 4 << 20
-TILE_BYTES = 32 << 20
+BLOCK_BYTES = 3 << 20
+TILE_BYTES = 8 << 20
 # Low bits of an anchor's value hold its place, which makes the leftmost of equal anchors win.
 PLACE = np.uint64((1 << 24) - 1)
 
