@@ -66,18 +66,20 @@ def test_upsert_rewrites_only_touched_years(spark, scratch):
     import os
 
     from wardstat.plans.jobs import store_counts, upsert_revisions
+    from wardstat.sources.versions import listed_files
 
     # Made-up extra year that no revision names.
     untouched_row = ("R9", "Fern", "Drugs", "Supply", 11, 2010, 6)
     table = os.path.join(scratch, "counts")
     store_counts(counts(spark, COUNTS + [untouched_row]), table)
-    year_2010 = os.path.join(table, "year=2010")
-    before = sorted(os.listdir(year_2010))
+    year_2010 = lambda: sorted(file for year, file, _ in listed_files(spark, table)[1] if year == 2010)
+    before = year_2010()
+    assert before
     revisions = spark.createDataFrame(REVISIONS, REVISION_SCHEMA)
     merged = upsert_revisions(spark, table, revisions)
     expected = python_merge(COUNTS + [untouched_row], REVISIONS)
     assert sorted((tuple(r) for r in merged.collect()), key=repr) == expected
-    assert sorted(os.listdir(year_2010)) == before
+    assert year_2010() == before
     again = upsert_revisions(spark, table, revisions)
     assert sorted((tuple(r) for r in again.collect()), key=repr) == expected
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.schema import GRAIN, INCIDENT_COLUMNS
@@ -120,3 +120,25 @@ def audit_by_area(audit: DataFrame) -> DataFrame:
         F.max("days_late").alias("max_days_late"),
     )
     return summary.orderBy(F.col("moved").desc(), F.col("area").asc_nulls_last())
+
+
+def count_history(counts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every version of each monthly count with the time from and until which it was valid.
+
+    Version 0 is the first count, summed over the grain's rows, with no start; a
+    grain that only revisions name has none.  Revisions follow by time, also those
+    that withdraw a count or leave it as it was; of several at one moment the one
+    with the largest id counts.  The last version has no end.
+    """
+    first = counts.groupBy(*GRAIN).agg(F.sum("occurrences").alias("occurrences")).withColumn(
+        "valid_from", F.lit(None).cast(revisions.schema["revised_at"].dataType)
+    ).withColumn("_revised", F.lit(0))
+    revised = revisions.groupBy(*GRAIN, F.col("revised_at").alias("valid_from")).agg(
+        F.max(F.struct("revision_id", "occurrences"))["occurrences"].alias("occurrences")
+    ).withColumn("_revised", F.lit(1))
+    order = Window.partitionBy(*GRAIN).orderBy("_revised", "valid_from")
+    return first.unionByName(revised).select(
+        *GRAIN,
+        F.sum("_revised").over(order).cast("int").alias("version"),
+        "occurrences", "valid_from", F.lead("valid_from").over(order).alias("valid_to"),
+    )

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.numbers import strict_integer
 from wardstat.functions.text import composite_label, pair_label, split_field
-from wardstat.operators import aggregates, filters, ranking
+from wardstat.operators import aggregates, filters, ranking, revisions, standardise
 from wardstat.operators.aggregates import ordered_concat, per_day
 from wardstat.operators.ranking import add_rank, name_asc, total_desc
 from wardstat.operators.revisions import apply_revisions, audit_by_area, revision_audit
-from wardstat.plans import deliveries, jobs, reports
+from wardstat.plans import deliveries, jobs, monitoring, reports
 from wardstat.plans.requests import rejected_requests
 from wardstat.plans.requests import run_requested_reports as answer_requests
 from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR
@@ -96,10 +96,10 @@ def run_requested_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The count table with the latest revisions merged in place.
+    """The count table with the latest revisions merged in place of the old one.
 
-    The stored counts are first written as a year-partitioned table under the
-    scratch folder; the merge then rewrites only the years the revisions name.
+    The stored counts are first written as a table of versions under the scratch
+    folder; the merge then rewrites only the years the revisions name.
     """
     table = fresh_dir(spark, "incident_counts_table")
     jobs.store_counts(_counts(spark, tables_dir), table)
@@ -130,6 +130,39 @@ def revision_audit_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_by_area(late_revision_audit(spark, tables_dir))
 
 
+def count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each monthly count with the time for which it was valid."""
+    return revisions.count_history(_counts(spark, tables_dir), read_table(spark, tables_dir, "count_revisions"))
+
+
+# Clean names and what the counts show -----------------------------------------
+
+
+def standardise_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count table with one spelling per name and missing areas filled from the code."""
+    return standardise.standardise_counts(_counts(spark, tables_dir))
+
+
+def unusual_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which an area's count for a category lies far off the twelve before."""
+    return monitoring.unusual_months(standardise_counts(spark, tables_dir))
+
+
+def hotspot_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest small-area codes that hold half of each area's occurrences."""
+    return monitoring.hotspot_codes(standardise_counts(spark, tables_dir))
+
+
+def forecast_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A forecast for each area, category and month of the newest year, next to its count."""
+    return monitoring.forecast_monthly_counts(standardise_counts(spark, tables_dir))
+
+
+def missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months without a delivered count for a code that has one before and after."""
+    return monitoring.missing_months(parse_lenient(_lines(spark, tables_dir)))
+
+
 # Scans and sinks -------------------------------------------------------------
 
 

@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 from wardstat.operators.ranking import name_asc, total_desc
 from wardstat.operators.revisions import apply_revisions
 from wardstat.plans import reports
-from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR, INCIDENT_COLUMNS
-from wardstat.session import materialize
+from wardstat.schema import (
+    DEFAULT_CATEGORY,
+    DEFAULT_DAYS,
+    DEFAULT_K,
+    DEFAULT_MIN_YEAR,
+    INCIDENT_COLUMNS,
+    INCIDENT_SCHEMA,
+)
+from wardstat.sources import versions
 from wardstat.sources.files import (
     read_csv,
     read_lines,
@@ -277,28 +284,23 @@ def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str)
 
 
 def upsert_revisions(spark: SparkSession, table: str, revisions: DataFrame) -> DataFrame:
-    """Merge the latest revisions into a count table stored in Parquet partitioned by year.
+    """Merge the latest revisions into a count table that ``store_counts`` stored.
 
-    Only the year partitions that some revision names are rewritten: their rows
-    are merged, checkpointed (so the new rows no longer depend on the files
-    being replaced) and written back with dynamic partition overwrite.  Other
-    years are left as they are.  Applying the same revisions again gives the
-    same table, so a rerun after a failure converges.  Returns the table.
+    Only the years that some revision names are merged and written, once, to new
+    files.  They replace the old ones in the table's next version, so a run that
+    stops midway leaves the table as it was.  Applying the same revisions again
+    gives the same table.  Returns the table.
     """
-    counts = spark.read.parquet(table)
-    years = revisions.select(F.col("year").alias("_year")).distinct()
-    # A revision without a year rewrites the partition of rows without a year, so these come along.
-    touched = counts.join(years, F.col("year").eqNullSafe(F.col("_year")), "left_semi")
-    merged = materialize(apply_revisions(touched.select(*INCIDENT_COLUMNS), revisions))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table)
-    )
-    return spark.read.parquet(table).select(*INCIDENT_COLUMNS)
+    version, files = versions.listed_files(spark, table)
+    # A revision without a year rewrites the rows without a year, so these come along.
+    years = {r["year"] for r in revisions.select("year").distinct().collect()}
+    touched = versions.read_files(spark, [file for year, file, _ in files if year in years], INCIDENT_SCHEMA)
+    written = versions.write_years(apply_revisions(touched, revisions), table)
+    versions.publish(spark, table, version + 1, [entry for entry in files if entry[0] not in years] + written)
+    return versions.read_current(spark, table, INCIDENT_SCHEMA)
 
 
 def store_counts(counts: DataFrame, table: str) -> None:
-    """Store a count table as Parquet partitioned by year, the layout ``upsert_revisions`` updates."""
-    counts.write.mode("errorifexists").partitionBy("year").parquet(table)
+    """Store a count table in files by year as the next version of ``table``."""
+    version, _ = versions.listed_files(counts.sparkSession, table)
+    versions.publish(counts.sparkSession, table, version + 1, versions.write_years(counts.select(*INCIDENT_COLUMNS), table))
