@@ -2,7 +2,7 @@
 
 Every function takes the Spark session and the folder holding the stored
 tables (``incident_counts``, ``incident_lines``, ``count_revisions``,
-``report_requests``), runs one report, operator or job over the whole tables
+``report_requests``, ``published_lines``), runs one report, operator or job over the whole tables
 and returns the result as a DataFrame.  Jobs that write files write them under
 the shared scratch folder of the session (``spark.checkpoint.dir``) and return
 what they wrote, read back.
@@ -21,7 +21,7 @@ from wardstat.operators import aggregates, filters, ranking, revisions, standard
 from wardstat.operators.aggregates import ordered_concat, per_day
 from wardstat.operators.ranking import add_rank, name_asc, total_desc
 from wardstat.operators.revisions import apply_revisions, audit_by_area, revision_audit
-from wardstat.plans import deliveries, jobs, monitoring, reports
+from wardstat.plans import deliveries, jobs, monitoring, official, reports
 from wardstat.plans.requests import rejected_requests
 from wardstat.plans.requests import run_requested_reports as answer_requests
 from wardstat.schema import DEFAULT_CATEGORY, DEFAULT_DAYS, DEFAULT_K, DEFAULT_MIN_YEAR
@@ -158,11 +158,36 @@ def forecast_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.forecast_monthly_counts(standardise_counts(spark, tables_dir))
 
 
+def lasting_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How steadily and how fast each area's count for a category rises or falls over the years."""
+    return monitoring.lasting_trends(standardise_counts(spark, tables_dir))
+
+
 def missing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months without a delivered count for a code that has one before and after."""
     return monitoring.missing_months(parse_lenient(_lines(spark, tables_dir)))
 
 
+# The official table --------------------------------------------------------------
+
+
+def official_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The official count table: copies counted once, incomplete rows set aside, revisions applied."""
+    counts_revised = read_table(spark, tables_dir, "count_revisions")
+    return official.official_counts_job(_lines(spark, tables_dir), counts_revised, fresh_dir(spark, "official"))
+
+
+def publish_yearly_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The official counts as yearly CSV files with a column per month."""
+    return official.publish_yearly_tables(official_counts_job(spark, tables_dir), fresh_dir(spark, "published"))
+
+
+def reconcile_published_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the published yearly extracts disagree with the official counts."""
+    published = read_table(spark, tables_dir, "published_lines")
+    return official.reconcile_published_counts(official_counts_job(spark, tables_dir), published, fresh_dir(spark, "reconciled"))
+
+
 # Scans and sinks -------------------------------------------------------------
 
 

@@ -14,7 +14,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstat.operators.ranking import name_asc, total_desc
@@ -32,11 +32,12 @@ from wardstat.sources import versions
 from wardstat.sources.files import (
     read_csv,
     read_lines,
+    read_tab_fields,
     write_csv,
     write_csv_single_file,
     write_single_file,
 )
-from wardstat.sources.lines import parse_lenient, parse_strict, require_valid
+from wardstat.sources.lines import breaks_strict_rules, lines_of_files, parse_lenient, parse_strict, require_valid
 
 log = logging.getLogger(__name__)
 
@@ -280,6 +281,55 @@ def refresh_all_reports(spark: SparkSession, lines: DataFrame, output_root: str)
     return spark.createDataFrame(results, "job STRING, status STRING, lines BIGINT")
 
 
+REPORTS_SCHEMA = "job string, pos int, year int, area string, total long, daily_avg double, leaders string"
+
+
+def reports_from_csv_files(spark: SparkSession, path: str, output_root: str) -> DataFrame:
+    """The four reports over plain CSV files: one file, or a folder with all its subfolders.
+
+    Every job writes its report to a folder of its own below ``output_root``, which
+    must be new to the two lenient jobs.  Returns all report rows with the name of
+    the job and their place in its order; columns that a report lacks are null.  A
+    strict job that meets an invalid line has no rows, the others still report.
+    """
+    lines = lines_of_files(spark, path)
+    year = F.col("year").asc_nulls_last()
+
+    def delivered(run: Callable[[DataFrame, str], DataFrame], target: str, fields: list[tuple[str, str]]) -> DataFrame:
+        try:
+            run(lines, target)
+        except Exception as error:
+            if not breaks_strict_rules(error):
+                raise
+            log.warning("a strict job delivered nothing: %s", str(error).splitlines()[0])
+            return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in fields))
+        return read_tab_fields(spark, target, fields, empty_is_null=False)
+
+    folder = lambda job: f"{output_root}/{job}"
+    reports_in_order = {
+        "crime_ranking_csv_job": (
+            crime_ranking_csv_job(lines, folder("crime_ranking_csv_job")), [total_desc(), name_asc()]
+        ),
+        "crime_ranking_all_areas_job": (
+            delivered(crime_ranking_all_areas_job, folder("crime_ranking_all_areas_job"), [("total", "bigint"), ("area", "string")]),
+            [total_desc(), name_asc()],
+        ),
+        "yearly_top_areas_csv_job": (
+            yearly_top_areas_csv_job(lines, folder("yearly_top_areas_csv_job")), [year, F.col("daily_avg").desc(), name_asc()]
+        ),
+        "yearly_top_areas_report_job": (
+            delivered(yearly_top_areas_report_job, folder("yearly_top_areas_report_job"), [("year", "int"), ("leaders", "string")]),
+            [year],
+        ),
+    }
+    every = spark.createDataFrame([], REPORTS_SCHEMA)
+    for job, (report, order) in reports_in_order.items():
+        # A report has one row per area or year, few enough for one task.
+        placed = report.select(F.lit(job).alias("job"), F.row_number().over(Window.orderBy(*order)).alias("pos"), "*")
+        every = every.unionByName(placed, allowMissingColumns=True)
+    return every
+
+
 # Revisions merged into a stored count table ---------------------------------
 
 

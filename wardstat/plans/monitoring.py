@@ -1,6 +1,6 @@
-"""Watching the counts: unusual months, where incidents concentrate, gaps and a forecast.
+"""Watching the counts: unusual months, trends, where incidents concentrate, gaps and a forecast.
 
-The first, second and last take the count table with standardised names
+All but the gaps take the count table with standardised names
 (``operators.standardise``); rows without an area, category or valid period
 can't be placed in a series and are left out.
 """
@@ -26,21 +26,26 @@ def monthly_totals(counts: DataFrame) -> DataFrame:
     return placed.groupBy(*SERIES, "year", "month").agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("total"))
 
 
+def _every_month(counts: DataFrame) -> tuple[DataFrame, int]:
+    """((area, category, _m, total) without gaps, number of the first month).
+
+    A month without a row has 0, from the earliest to the latest month of the whole table.
+    """
+    totals = materialize(monthly_totals(counts).withColumn("_m", _month_number()))
+    first, last = totals.agg(F.coalesce(F.min("_m"), F.lit(0)), F.coalesce(F.max("_m"), F.lit(0))).first()
+    calendar = totals.select(*SERIES).distinct().withColumn("_m", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    known = totals.select(*SERIES, "_m", "total")
+    return calendar.join(known, [*SERIES, "_m"], "left").withColumn("total", F.coalesce("total", F.lit(0))), first
+
+
 def unusual_months(counts: DataFrame, months: int = 12, deviations: int = 3) -> DataFrame:
     """Months whose total lies more than ``deviations`` standard deviations off the ``months`` before.
 
-    A month without a row counts as 0, from the earliest to the latest month of
-    the whole table.  The comparison is made in whole numbers: with S the sum and
+    A month without a row counts as 0.  The comparison is made in whole numbers: with S the sum and
     Q the sum of squares of the n earlier totals, (n*total - S)^2 > d^2 * (n*Q - S^2).
     """
-    totals = materialize(monthly_totals(counts).withColumn("_m", _month_number()))
-    first, last = totals.agg(F.min("_m"), F.max("_m")).first()
-    if first is None:
-        return totals.select(*SERIES, "year", "month", "total", F.lit(None).cast("double").alias("expected"))
-    calendar = totals.select(*SERIES).distinct().withColumn("_m", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    series = calendar.join(totals.select(*SERIES, "_m", "total"), [*SERIES, "_m"], "left").withColumn(
-        "total", F.coalesce("total", F.lit(0)).cast("decimal(18,0)")
-    )
+    series, first = _every_month(counts)
+    series = series.withColumn("total", F.col("total").cast("decimal(18,0)"))
     before = Window.partitionBy(*SERIES).orderBy("_m").rowsBetween(-months, -1)
     judged = series.withColumn("_s", F.sum("total").over(before)).withColumn(
         "_q", F.sum(F.col("total") * F.col("total")).over(before)
@@ -57,6 +62,28 @@ def unusual_months(counts: DataFrame, months: int = 12, deviations: int = 3) ->
     )
 
 
+def lasting_trends(counts: DataFrame) -> DataFrame:
+    """How steadily, and how fast, each area's count for a category rises or falls over the years.
+
+    Every total is compared with those of the same month in later years, which
+    leaves the seasons out.  ``trend`` is rises minus falls as a share of all pairs
+    and ``yearly_change`` the median change a year, so a single enormous count
+    moves neither much.  A series has a few pairs per month: one for any two years.
+    """
+    series, _ = _every_month(counts)
+    totals = F.array_sort(F.collect_list(F.struct(F.floor(F.col("_m") / 12).alias("year"), "total")))
+    years = series.groupBy(*SERIES, (F.col("_m") % 12).alias("_month")).agg(totals.alias("_years"))
+    later = lambda a: F.filter("_years", lambda b: b.year > a.year)
+    change = lambda a: F.transform(later(a), lambda b: (b.total - a.total) / (b.year - a.year))
+    pairs = years.select(*SERIES, F.flatten(F.transform("_years", change)).alias("_pairs"))
+    whole = pairs.groupBy(*SERIES).agg(F.flatten(F.collect_list("_pairs")).alias("_pairs")).where(F.size("_pairs") > 0)
+    count = lambda test: F.size(F.filter("_pairs", test)).cast("long")
+    return whole.select(
+        *SERIES, count(lambda x: x > 0).alias("rises"), count(lambda x: x < 0).alias("falls"),
+        F.size("_pairs").alias("_all"), _median(F.col("_pairs")).alias("yearly_change"),
+    ).select(*SERIES, "rises", "falls", ((F.col("rises") - F.col("falls")) / F.col("_all")).alias("trend"), "yearly_change")
+
+
 def hotspot_codes(counts: DataFrame) -> DataFrame:
     """For each area, the fewest codes that together hold at least half of its occurrences.
 

@@ -33,13 +33,13 @@ REJECT_REASONS = ["blank", "too_few_fields", "bad_occurrences", "bad_year"]
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of delivered CSV files: one file, a folder of them or a glob.
+    """The lines of delivered CSV files: one file, a folder with all its subfolders or a glob.
 
     Columns ``file_name``, ``line_no`` and ``line``, as all jobs take them.
     ``line_no`` grows along a file but doesn't count from 1, as a large file is
     read in several pieces at once.
     """
-    return spark.read.option("lineSep", "\n").text(path).select(
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),

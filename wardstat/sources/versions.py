@@ -18,7 +18,7 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,13 +133,25 @@ class CompactedTable:
             return self.spark.createDataFrame([], "year int, file string, bytes long")
         return (parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])).distinct()
 
-    def compact(self, file_bytes: int = FILE_BYTES) -> None:
-        """Rewrite every year that has more files than its size calls for, and switch to the result."""
+    def compact(self, file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Rewrite every year that has more files than its size calls for, and switch to the result.
+
+        Returns (year, lines, occurrences, files_before, files_after) for every year.
+        """
+        before = self._years()
+        wanted = {r["year"]: -(-r["bytes"] // file_bytes) for r in before if r["files"] > -(-r["bytes"] // file_bytes)}
+        if wanted:
+            self._rewrite(wanted)
+        after = {r["year"]: r["files"] for r in self._years()}
+        files = self.spark.createDataFrame([(r["year"], r["files"], after[r["year"]]) for r in before], "_year int, files_before long, files_after long")
+        rows = self.read().groupBy("year").agg(F.count(F.lit(1)).alias("lines"), F.sum("occurrences").alias("occurrences"))
+        return rows.join(files, F.col("year").eqNullSafe(F.col("_year"))).drop("_year")
+
+    def _years(self) -> list[Row]:
+        return self.files().groupBy("year").agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes")).collect()
+
+    def _rewrite(self, wanted: dict[int | None, int]) -> None:
         version, listed, waiting, schema = self._parts()
-        sizes = self.files().groupBy("year").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")).collect()
-        wanted = {r["year"]: -(-r["bytes"] // file_bytes) for r in sizes if r["files"] > -(-r["bytes"] // file_bytes)}
-        if not wanted:
-            return
         chosen = F.lit(False)
         for year in wanted:
             chosen |= F.col("year").eqNullSafe(F.lit(year))
