@@ -33,9 +33,14 @@ LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else SPACE for b in range(
 SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], dtype=np.uint32)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; fractions, raised and circled digits are none."""
+    return any(match[0].isalpha() for match in LETTER.finditer(text or ""))
+
+
 def pieces(text: str | None) -> np.ndarray:
     """Hashed rows of all 3- and 4-byte pieces inside the words of a text, ends marked by spaces."""
-    if not text or not LETTER.search(text):
+    if not has_letter(text):
         return np.empty(0, dtype=np.uint32)
     letters = text.lower().encode("utf-8", "replace").translate(LETTERS_ONLY)
     codes = np.frombuffer(b" " + letters + b" ", dtype=np.uint8)
@@ -68,8 +73,8 @@ class LanguageModel:
         return np.full(len(found), 1 / len(found), np.float32) @ self.table.take(found, axis=0) + self.bias if len(found) else None
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language with its calibrated probability; ``und`` and 0 without a letter."""
-        scores = self.scores(text)
+        """The likeliest language with its calibrated probability; ``und`` and 0 without a letter or a known language."""
+        scores = self.scores(text) if self.languages else None
         if scores is None:
             return UNKNOWN, 0.0
         chances = softmax(scores / self.temperature)
@@ -82,14 +87,16 @@ def fit(
 ) -> LanguageModel:
     """Train on labelled texts; every fifth text only fits the temperature.
 
-    Texts without letters are skipped.  With a single language every prediction
-    is that language.
+    Fewer than 50 texts are all trained on and fit the temperature as well, which
+    then overrates the model's certainty.  Texts without letters are skipped; if
+    none is left, the model knows no language.  With a single language every
+    prediction is that language.
     """
-    known = sorted(set(languages))
-    rows = [(pieces(t), known.index(name)) for t, name in zip(texts, languages, strict=True)]
-    rows = [(np.unique(found, return_counts=True), label) for found, label in rows if len(found)]
-    if not rows:
-        raise ValueError("no labelled text with letters to learn from")
+    known = sorted({name for text, name in zip(texts, languages, strict=True) if has_letter(text)})
+    if not known:
+        return LanguageModel([], np.zeros((BUCKETS, 0), dtype=np.float32), np.zeros(0, dtype=np.float32))
+    rows = [(pieces(t), name) for t, name in zip(texts, languages, strict=True)]
+    rows = [(np.unique(found, return_counts=True), known.index(name)) for found, name in rows if len(found)]
     random = np.random.default_rng(seed)
     order = random.permutation(len(rows))
     kept_out = [rows[i] for i in order[::5]] if len(rows) >= 50 else rows
@@ -125,10 +132,12 @@ def fit(
     return model
 
 
-def training_sample(labelled: DataFrame, text: str, language: str, per_language: int) -> list[tuple[str, str]]:
-    """At most ``per_language`` distinct labelled texts of each language, picked by their hash."""
+def training_sample(
+    labelled: DataFrame, text: str, language: str, per_language: int, longest: int
+) -> list[tuple[str, str]]:
+    """The first ``longest`` characters of at most ``per_language`` distinct texts of each language, picked by hash."""
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
-        F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(text).alias("pick")
+        F.substring(text, 1, longest).alias("text"), F.col(language).alias("language"), F.xxhash64(text).alias("pick")
     )
     # Hashes alone are counted first, to find a cut that leaves a little more than is wanted.
     sizes = rows.groupBy("language").agg(F.approx_count_distinct("pick").alias("n")).collect()
@@ -145,13 +154,16 @@ def training_sample(labelled: DataFrame, text: str, language: str, per_language:
     return [(t, name) for name, texts in by_language.items() for t in texts[:per_language]]
 
 
-def train(labelled: DataFrame, text: str = "text", language: str = "lang", per_language: int = 1000) -> LanguageModel:
+def train(
+    labelled: DataFrame, text: str = "text", language: str = "lang", per_language: int = 1000, longest: int = 100_000
+) -> LanguageModel:
     """Fit a model on at most ``per_language`` distinct texts of each language in ``labelled``.
 
-    Rows with a null text or language teach nothing.  Raises ValueError when no
-    labelled text has a letter.
+    Of each text the first ``longest`` characters teach, which bounds what the
+    driver holds.  Rows with a null text or language teach nothing.  From a table
+    without a labelled text that has letters comes a model without languages.
     """
-    sample = training_sample(labelled, text, language, per_language)
+    sample = training_sample(labelled, text, language, per_language, longest)
     return fit([t for t, _ in sample], [name for _, name in sample])
 
 
@@ -172,14 +184,16 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", least: flo
 
     ``accepted`` is false where the calibrated probability of the best language
     is under ``least`` and for texts that are null or have no letter, which get
-    ``und`` and score 0.  Repeated rows get equal answers; an empty table gives
+    ``und`` and score 0.  A model without languages answers ``und`` to every text
+    and accepts those with a letter, as it can't reject any.  Repeated rows get equal answers; an empty table gives
     an empty result.  Input columns named like an added one are replaced.
     """
     limit_batches(df.sparkSession)
     guess = df.withColumn("_guess", predicted(model, F.col(text)))
+    accepted = F.col("_guess.probability") >= least if model.languages else F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return guess.select(
         *(F.col(f"`{c}`") for c in carried(df, ["lang_pred", "score", "accepted", "_guess"])),
         F.col("_guess.language").alias("lang_pred"),
         F.col("_guess.probability").alias("score"),
-        (F.col("_guess.probability") >= least).alias("accepted"),
+        accepted.alias("accepted"),
     )

@@ -29,10 +29,11 @@ UNSEEN = frozenset("noscript template svg math iframe object canvas audio video
 SELF_CLOSED = frozenset({"svg", "math"})
 # Scripts, styles and text fields hold no elements and run to the end of the page if
 # they are not closed.  A title is all that a head shows besides, so the head needs no end.
+# No tag goes past a "<" outside quotes, or each tag of a broken page would be sought to its end.
 TOKENS = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea)(?=[\s/>])(?:[^>"']+|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
-    r"""|<title(?=[\s/>])[^>]*>(?:(?!<title[\s/>]).)*?</title\s*>"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea)(?=[\s/>])(?:[^<>"']+|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
+    r"""|<title(?=[\s/>])[^<>]*>(?:(?!<title[\s/>]).)*?</title\s*>"""
+    r"""|<(/?)([a-z][^\s/<>]*+)((?:[^<>"']+|"[^"]*"|'[^']*')*+)>|<[!?][^<>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
 BLOCKS = frozenset(
@@ -212,8 +213,9 @@ def content_side(terminal: list[float], edges: list[tuple[int, int, float]]) ->
     """Nodes on the source side of a minimum cut.
 
     ``terminal`` holds each node's capacity from the source, or to the sink if
-    negative; ``edges`` join nodes both ways.  Flow is pushed along shortest
-    free paths until none is left.
+    negative; ``edges`` join nodes both ways.  Flow is pushed from one source at a
+    time along shortest free paths.  What a source reaches once no path is left can
+    never reach the sink again, so these nodes are settled and not searched twice.
     """
     supply = [max(t, 0.0) for t in terminal]
     demand = [max(-t, 0.0) for t in terminal]
@@ -221,29 +223,33 @@ def content_side(terminal: list[float], edges: list[tuple[int, int, float]]) ->
     for a, b, capacity in edges:
         free[a][b] = free[a].get(b, 0.0) + capacity
         free[b][a] = free[b].get(a, 0.0) + capacity
-    while True:
-        came = {i: i for i, s in enumerate(supply) if s > 1e-9}
-        queue, end = deque(came), None
-        while queue:
-            node = queue.popleft()
-            if demand[node] > 1e-9:
-                end = node
+    settled = [False] * len(terminal)
+    for source in range(len(terminal)):
+        while supply[source] > 1e-9 and not settled[source]:
+            came, queue, end = {source: source}, deque([source]), None
+            while queue:
+                node = queue.popleft()
+                if demand[node] > 1e-9:
+                    end = node
+                    break
+                for other, capacity in free[node].items():
+                    if capacity > 1e-9 and other not in came and not settled[other]:
+                        came[other] = node
+                        queue.append(other)
+            if end is None:
+                for node in came:
+                    settled[node] = True
                 break
-            for other, capacity in free[node].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = node
-                    queue.append(other)
-        if end is None:
-            return [i in came for i in range(len(terminal))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        pushed = min([supply[path[-1]], demand[end], *(free[a][b] for b, a in zip(path, path[1:]))])
-        supply[path[-1]] -= pushed
-        demand[end] -= pushed
-        for b, a in zip(path, path[1:]):
-            free[a][b] -= pushed
-            free[b][a] += pushed
+            path = [end]
+            while path[-1] != source:
+                path.append(came[path[-1]])
+            pushed = min([supply[source], demand[end], *(free[a][b] for b, a in zip(path, path[1:]))])
+            supply[source] -= pushed
+            demand[end] -= pushed
+            for b, a in zip(path, path[1:]):
+                free[a][b] -= pushed
+                free[b][a] += pushed
+    return settled
 
 
 def main_text(page: str | None) -> str:

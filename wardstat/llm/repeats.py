@@ -99,10 +99,10 @@ class Text:
         anchors = first + ((least[first] - first.astype(np.uint64)) & PLACE).astype(np.int64)
         return grams[anchors], anchors, first, last
 
-    def stretches(self, span: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(fingerprint, its anchor's, first, last window start) of every stretch with an anchor at one of ``places``."""
+    def stretches(self, span: int, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(fingerprint, its anchor's, first, last window start) of every stretch, or of those with an anchor at one of ``places``."""
         grams, anchors, first, last = self.anchors(span)
-        held = np.isin(anchors, places)
+        held = np.ones(len(anchors), dtype=bool) if places is None else np.isin(anchors, places)
         first, last = first[held], last[held]
         return self.fingerprints(first, last + span), grams[held], first, last
 

@@ -3,7 +3,7 @@
 A text is the first layer of a worklist.  Each layer is scanned, then unwrapped:
 percent escapes and Unicode escapes are replaced in place, base64 runs, also those
 wrapped over lines, are decoded on their own and decompressed where they hold
-compressed data.  Every
+compressed data, piece by piece.  Every
 new text joins the worklist until nothing new appears; a text already seen at the
 same place is not visited again, which ends cycles.  Findings keep the span of the
 original text that they came from.
@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import base64
 import binascii
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,13 @@ DIGIT, BREAK = "[A-Za-z0-9+/_-]", r"[ \t]*+\r?\n[ \t]*+"
 # A long enough run or one that goes on in the next line, with all lines that follow.
 BASE64 = re.compile(rf"(?<!{DIGIT})(?:{DIGIT}{{{SHORTEST_RUN},}}+|{DIGIT}++(?={BREAK}{DIGIT}))(?:{BREAK}{DIGIT}++)*+={{0,2}}")
 LINE = re.compile(rf"{DIGIT}+={{0,2}}")
+# Escaped bytes that begin like compressed data.
+PACKED = re.compile(r"(?:%1[fF]%8[bB]|%78)(?:%[0-9A-Fa-f]{2})+|(?:\\x1[fF]\\x8[bB]|\\x78)(?:\\x[0-9A-Fa-f]{2})+")
+# The shortest finding, written in bytes of any encoding that keeps ASCII.
+PRINTED = re.compile(rb"[ -~]{12,}")
+# Compressed data is looked through in pieces, each with the end of the one before.
+PIECE_BYTES = 1 << 20
+OVERLAP_BYTES = 1 << 16
 
 Finding = tuple[str, int, int]
 # Start and end, in the original text, of what each character of a layer was made from.
@@ -62,26 +71,57 @@ def scan(text: str) -> Iterator[Finding]:
             yield kind, *match.span()
 
 
-def readable(data: bytes) -> str | None:
-    """Text held by decoded bytes, directly or compressed; None for anything else."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            data = zlib.decompressobj(wbits=47).decompress(data)
-        except zlib.error:
-            pass
+def plain(data: bytes, certain: bool = False) -> str | None:
+    """Text held by decoded bytes; None where there is none.
+
+    Bytes that aren't UTF-8 count as text if a run of them could hold a finding,
+    unless it must be ``certain``.
+    Zeros between characters, as UTF-16 and UTF-32 have them, are left out.
+    """
+    if 4 * data.count(0) >= len(data):
+        data = data.replace(b"\0", b"")
     try:
-        text = data.decode("utf-8")
+        return data.decode("utf-8") or None
     except UnicodeDecodeError:
-        return None
-    return text or None
+        return data.decode("latin-1") if not certain and PRINTED.search(data) else None
+
+
+def unpacked_pieces(data: bytes) -> Iterator[bytes]:
+    """The content of all members of compressed data, in overlapping pieces of bounded size; none for other data."""
+    kept = b""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        member = zlib.decompressobj(wbits=47)
+        try:
+            while not member.eof:
+                piece = member.decompress(data, PIECE_BYTES)
+                data = member.unconsumed_tail
+                if not piece and not member.eof:
+                    return  # The data ends before the member does.
+                if piece:
+                    yield kept + piece
+                    kept = (kept + piece)[-OVERLAP_BYTES:]
+        except zlib.error:
+            return
+        data = member.unused_data
+
+
+def readable(data: bytes, certain: bool = False) -> Iterator[str]:
+    """The texts held by decoded bytes, directly or compressed."""
+    compressed = False
+    for piece in unpacked_pieces(data):
+        compressed = True
+        if text := plain(piece):
+            yield text
+    if not compressed and (text := plain(data, certain)):
+        yield text
 
 
 def unescaped(match: str) -> str | None:
     """The text behind one run of percent or Unicode escapes."""
     if match[0] == "%":
-        return readable(bytes.fromhex(match.replace("%", "")))
+        return plain(bytes.fromhex(match.replace("%", "")))
     if match[1] == "x":
-        return readable(bytes.fromhex(match.replace("\\x", "")))
+        return plain(bytes.fromhex(match.replace("\\x", "")))
     if match[2] == "{":
         point = int(match[3:-1], 16)
         return chr(point) if point < 0x110000 and not 0xD800 <= point < 0xE000 else None
@@ -106,29 +146,33 @@ def replaced(text: str, pattern: re.Pattern, origin: Origin) -> tuple[str, Origi
     return "".join([*parts, text[at:]]), (np.concatenate([*starts, origin[0][at:]]), np.concatenate([*ends, origin[1][at:]]))
 
 
-def from_base64(run: str) -> str | None:
-    """The text behind one base64 run, which may be wrapped over lines."""
+def from_base64(run: str, certain: bool = False) -> Iterator[str] | None:
+    """The texts behind one base64 run, which may be wrapped over lines; None where there is none."""
     # Padding may be missing; a single spare character cannot be base64.
     body = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) < SHORTEST_RUN or len(body) % 4 == 1:
         return None
     try:
-        return readable(base64.b64decode(body + "=" * (-len(body) % 4)))
+        texts = readable(base64.b64decode(body + "=" * (-len(body) % 4)), certain)
     except binascii.Error:
         return None
+    first = next(texts, None)
+    return None if first is None else itertools.chain([first], texts)
 
 
-def base64_texts(text: str) -> Iterator[tuple[str, int, int]]:
-    """(decoded text, start, end) of every base64 run.
+def base64_texts(text: str) -> Iterator[tuple[Iterator[str], int, int]]:
+    """(decoded texts, start, end) of every base64 run.
 
     Lines below each other may be one wrapped run, runs of their own or other
     words.  If they don't decode as a whole, lines of equal length are joined,
     with and without a shorter one before and after them, and each line is tried alone.
     """
     for match in BASE64.finditer(text):
-        if inner := from_base64(match[0]):
+        if inner := from_base64(match[0], certain=True):
             yield inner, *match.span()
             continue
+        if inner := from_base64(match[0]):
+            yield inner, *match.span()
         lines = [line.span() for line in LINE.finditer(text, *match.span())]
         if len(lines) == 1:
             continue
@@ -142,9 +186,11 @@ def base64_texts(text: str) -> Iterator[tuple[str, int, int]]:
             after = last + 1 < len(lines) and sizes[last + 1] < sizes[first]
             for low, high in dict.fromkeys([(first - before, last + after), (first, last + after), (first - before, last), (first, last)]):
                 start, end = lines[low][0], lines[high][1]
-                if low < high and (inner := from_base64(text[start:end])):
+                if low < high and (inner := from_base64(text[start:end], certain=True)):
                     yield inner, start, end
                     break
+                if low < high and (inner := from_base64(text[start:end])):
+                    yield inner, start, end
             first = last + 1
         for start, end in lines:
             if inner := from_base64(text[start:end]):
@@ -156,8 +202,15 @@ def unwrapped(text: str, origin: Origin) -> Iterator[tuple[str, Origin]]:
     for mark, pattern in (("%", PERCENT), ("\\", UNICODE)):
         if mark in text and (layer := replaced(text, pattern, origin)):
             yield layer
-    for inner, start, end in base64_texts(text):
-        yield inner, (np.full(len(inner), origin[0][start]), np.full(len(inner), origin[1][end - 1]))
+    for inners, start, end in itertools.chain(base64_texts(text), packed_escapes(text)):
+        for inner in inners:
+            yield inner, (np.full(len(inner), origin[0][start]), np.full(len(inner), origin[1][end - 1]))
+
+
+def packed_escapes(text: str) -> Iterator[tuple[Iterator[str], int, int]]:
+    """(texts, start, end) of every escape run that holds compressed data."""
+    for match in PACKED.finditer(text):
+        yield (plain(p) or "" for p in unpacked_pieces(bytes.fromhex(re.sub(r"%|\\x", "", match[0])))), *match.span()
 
 
 def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
@@ -172,16 +225,22 @@ def findings(text: str | None) -> tuple[list[Finding], list[Finding]]:
     direct = sorted(scan(text), key=order)
     every, seen = set(direct), set()
     places = np.arange(len(text) + 1)
-    waiting = list(unwrapped(text, (places[:-1], places[1:])))
+    # Layers are unwrapped one at a time, as they may be far larger than the text.
+    waiting = [unwrapped(text, (places[:-1], places[1:]))]
     while waiting:
-        layer, (starts, ends) = waiting.pop()
+        layer, (starts, ends) = next(waiting[-1], (None, (None, None)))
+        if layer is None:
+            waiting.pop()
+            continue
+        if not layer:
+            continue
         # Equal texts from different places are different findings.
-        visit = layer, int(starts[0]), int(ends[-1])
+        visit = xxhash.xxh3_128_digest(layer.encode("utf-8", "replace")), int(starts[0]), int(ends[-1])
         if visit in seen:
             continue
         seen.add(visit)
         every.update((kind, int(starts[start]), int(ends[end - 1])) for kind, start, end in scan(layer))
-        waiting += unwrapped(layer, (starts, ends))
+        waiting.append(unwrapped(layer, (starts, ends)))
     return direct, sorted(every, key=order)
 
 

@@ -16,21 +16,26 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import stored
+from wardstat.llm.common import limit_batches, stored
 
 SEGMENT_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 16
+# A file takes as many records of average size as fill so many bytes.
+FILE_BYTES = 64 << 20
 RECORDS_PER_FILE = 4096
+ROWS_BYTES = 8 << 20
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 PAYLOADS = (
     "key long, url string, record_type string, record_id string, refers_to_id string,"
@@ -123,6 +128,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", segment_by
     key is always a response.  Exact repeats of a row are written as often as
     they occur.
     """
+    limit_batches(pages.sparkSession)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         F.col(key).cast("long").alias("key"), F.col("url"), F.coalesce(F.col("html"), F.lit("")).alias("html")
@@ -141,30 +147,30 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", segment_by
                 ]
                 yield pa.record_batch([pa.array(found, pa.binary())], ["record"])
 
+    average = rows.agg(F.avg(F.octet_length("html"))).first()[0] or 0
     (
         rows.join(revisits, ["key", "mark"], "left")
         .mapInArrow(to_records, "record binary")
         .select(F.col("record").cast("string"))
-        .write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .write.option("maxRecordsPerFile", min(RECORDS_PER_FILE, int(FILE_BYTES / min(average + 1, segment_bytes)) + 1))
         .option("compression", "gzip")
         .text(path)
     )
 
 
-def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of every record of an archive file."""
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        version, *lines = archive[at:end].decode("utf-8").split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
-        headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        start, size = end + 4, int(headers["content-length"])
-        if archive[start + size : start + size + 4] != b"\r\n\r\n":
-            raise ValueError(f"the record at byte {at} doesn't end where it says")
-        yield headers, archive[start : start + size]
-        at = start + size + 4
+def parse(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (names in lower case) and block of every record of an archive, read one at a time."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no record begins with {version[:20]}")
+        headers = {}
+        while (line := archive.readline()) not in (b"\r\n", b""):
+            name, _, value = line.decode("utf-8").partition(":")
+            headers[name.lower()] = value.strip()
+        block = archive.read(int(headers["content-length"]))
+        if archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"the record {headers.get('warc-record-id')} doesn't end where it says")
+        yield headers, block
 
 
 def payload_of(block: bytes, recorded: str) -> bytes:
@@ -199,12 +205,13 @@ def read_records(spark: SparkSession, path: str, with_html: bool = True) -> Data
     def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch.column(0):
-                rows = []
-                for headers, block in parse(gzip.decompress(archive.as_py())):
+                rows, size = [], 0
+                for headers, block in parse(gzip.GzipFile(fileobj=io.BytesIO(archive.as_py()))):
                     rows.append(record_row(headers, block, with_html))
-                    if len(rows) == 256:
+                    size += len(block)
+                    if len(rows) == 256 or size > ROWS_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
-                        rows = []
+                        rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
     files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
@@ -256,7 +263,10 @@ def archived_pages(pages: DataFrame, path: str, key: str = "page_id") -> DataFra
     target = read.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to_id"), F.col("key").alias("refers_to"), F.col("payload_bytes").alias("_bytes")
     ).dropDuplicates(["refers_to_id"])
-    return read.join(target, "refers_to_id", "left").select(
+    # Only revisits are joined: responses refer to nothing and would all meet in one task.
+    revisits = read.where("refers_to_id is not null").join(target, "refers_to_id", "left")
+    responses = read.where("refers_to_id is null").withColumns({"refers_to": F.lit(None).cast("long"), "_bytes": F.lit(None).cast("long")})
+    return revisits.unionByName(responses).select(
         F.col("key").alias(key), "url", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"),
         "payload_digest", "record_type", "refers_to",
     )
