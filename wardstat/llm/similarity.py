@@ -33,8 +33,9 @@ from wardstat.llm.shingles import shingle_set
 
 CLASSES = 512
 PARITY = [f"parity{i}" for i in range(CLASSES // 64)]
-# N-grams are shared out and compared by the first 48 bits of their hashes.
-GRAM_BITS = 48
+# N-grams are shared out and compared by so many first bits of their hashes, or by 12 more than it takes
+# to number the bytes of a larger corpus, so that few different ones meet at any size.
+GRAM_BITS = 42
 BLOCK_BYTES = 4 << 20
 TILE_BYTES = 16 << 20
 
@@ -45,7 +46,7 @@ COUNTED = pa.schema(
 )
 
 
-def _counted(documents: DataFrame, width: int, tiles: int) -> DataFrame:
+def _counted(documents: DataFrame, width: int, tiles: int, bits: int) -> DataFrame:
     """Three kinds of rows.
 
     A sketch of every text (block null): a 128-bit hash of its set (mark, mark2),
@@ -60,10 +61,10 @@ def _counted(documents: DataFrame, width: int, tiles: int) -> DataFrame:
             "sizes": packed(np.array([len(grams) for grams in sets.values()])),
         }]
         owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(grams) for grams in sets.values()])
-        grams = np.concatenate(list(sets.values())) >> np.uint64(64 - GRAM_BITS)
+        grams = np.concatenate(list(sets.values())) >> np.uint64(64 - bits)
         order = np.argsort(grams)
         grams, owners = grams[order].astype(np.int64), owners[order]
-        ends = np.searchsorted(grams, [-(-(i << GRAM_BITS) // tiles) for i in range(tiles + 1)])
+        ends = np.searchsorted(grams, [-(-(i << bits) // tiles) for i in range(tiles + 1)])
         for tile, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
             if start < end:
                 steps = np.diff(grams[start:end], prepend=0)
@@ -203,8 +204,9 @@ def similar_groups(
     """
     limit_batches(df.sparkSession)
     documents = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    size = documents.agg(F.sum(F.octet_length("text").cast("decimal(38,0)"))).first()[0] or 0
-    counted = stored(_counted(documents, width, int(size) // TILE_BYTES + 1), "counted")
+    size = int(documents.agg(F.sum(F.octet_length("text").cast("decimal(38,0)"))).first()[0] or 0)
+    bits = max(GRAM_BITS, min(63, size.bit_length() + 12))
+    counted = stored(_counted(documents, width, size // TILE_BYTES + 1, bits), "counted")
     sketches = counted.where("block is null").select(SKETCH)
     nodes = sketches.where("n > 0 and id is not null").groupBy("mark", "mark2", "n", *PARITY).agg(F.min("id").alias("id"))
     nodes = stored(nodes, "nodes")
