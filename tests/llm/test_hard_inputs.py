@@ -10,7 +10,6 @@ import tracemalloc
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from wardstat.llm import language, main_text, repeats, secrets, similarity, warc
 
