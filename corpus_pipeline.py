@@ -16,10 +16,15 @@ from wardstat.llm.jobs import piece_model
 from wardstat.session import read_table
 
 
+def _set_apart(documents: DataFrame) -> DataFrame:
+    """The same rows with column names that no operator adds, so that extra columns pass unchanged."""
+    return documents.toDF(*(f"own_{c}" for c in documents.columns))
+
+
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language the classifier rejects, among them those without a letter."""
-    model = language.train(documents)
-    return language.identify(documents, model).where("accepted").select(documents.columns)
+    model, own = language.train(documents), _set_apart(documents)
+    return language.identify(own, model, "own_text").where("accepted").select(own.columns).toDF(*documents.columns)
 
 
 def without_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,12 +42,13 @@ def without_benchmarks(spark: SparkSession, documents: DataFrame, tables_dir: st
 
 def without_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Black out credentials; the documents stay."""
-    found = secrets.find_secrets(documents)
-    clean = secrets.redacted(F.col("text"), F.col("secrets"))
-    changed = found.withColumn("text", clean)
+    own = _set_apart(documents)
+    found = secrets.find_secrets(own, "own_text")
+    changed = found.withColumn("own_text", secrets.redacted(F.col("own_text"), F.col("secrets")))
     if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
-    return changed.select(documents.columns)
+        length = F.char_length("own_text").cast(documents.schema["n_chars"].dataType)
+        changed = changed.withColumn("own_n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("own_n_chars")))
+    return changed.select(own.columns).toDF(*documents.columns)
 
 
 def tokenized(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
