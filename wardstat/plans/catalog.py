@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.numbers import strict_integer
 from wardstat.functions.text import composite_label, pair_label, split_field
-from wardstat.operators import aggregates, filters, ranking, revisions, standardise
+from wardstat.operators import aggregates, filters, ranking, revisions, similar_codes, standardise
 from wardstat.operators.aggregates import ordered_concat, per_day
 from wardstat.operators.ranking import add_rank, name_asc, total_desc
 from wardstat.operators.revisions import apply_revisions, audit_by_area, revision_audit
@@ -153,6 +153,11 @@ def hotspot_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.hotspot_codes(standardise_counts(spark, tables_dir))
 
 
+def group_similar_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small-area codes in eight groups by their mix of categories."""
+    return similar_codes.group_similar_codes(standardise_counts(spark, tables_dir))
+
+
 def forecast_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A forecast for each area, category and month of the newest year, next to its count."""
     return monitoring.forecast_monthly_counts(standardise_counts(spark, tables_dir))
