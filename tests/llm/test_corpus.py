@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,29 @@ def test_stretches_around_one_anchor_differ_in_all_bits():
     assert len(prints) > 100 and len({p >> 32 for p in prints}) == len({p % 2**32 for p in prints}) == len(prints)
 
 
+def test_texts_that_share_a_fingerprint_by_chance_stay():
+    # Made-up fingerprints, each with its check.
+    rng, levels, first = random.Random(9), repeats.Levels(), {}
+    for _ in range(40):
+        batch = [(rng.randrange(300), rng.randrange(2)) for _ in range(rng.randrange(40))]
+        expected = []
+        for fingerprint, check in batch:
+            expected.append(first.get(fingerprint) == check)
+            first.setdefault(fingerprint, check)
+        prints, checks = np.array(batch, dtype=np.uint64).reshape(-1, 2).T
+        assert levels.seen(prints, checks).tolist() == expected
+
+
+def test_checks_tell_colliding_windows_apart():
+    # With one value for all bytes, any two made-up texts have the same fingerprint.
+    texts = [b"a" * 100, b"b" * 100, b"ab" * 50, b"a" * 100]
+    start, end, levels = np.array([0]), np.array([100]), repeats.Levels()
+    prints = [repeats.Text(text, np.full(256, 3, np.uint64)).fingerprints(start, end) for text in texts]
+    checks = [repeats.Text(text, repeats.CHECK_VALUES).fingerprints(start, end) for text in texts]
+    assert len(set(map(int, np.concatenate(prints)))) == 1
+    assert [bool(levels.seen(p, c)[0]) for p, c in zip(prints, checks)] == [False, False, False, True]
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, documents):
     rng = random.Random(3)
     words = [f"v{i}" for i in range(500)]

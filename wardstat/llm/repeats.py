@@ -2,10 +2,11 @@
 
 Every ``span`` bytes of text that also start earlier (in a text with a smaller
 key, or further left in the same one) are removed.  The index holds 64-bit
-fingerprints of windows in sorted arrays, without their text or places, and finds
-equal windows by equal fingerprints.  A new batch is sorted, looked up in the
-existing levels and becomes a level itself; levels of like size are merged, so
-their number grows with the logarithm of the text.
+fingerprints of windows in sorted arrays, without their text or places, each with
+32 bits of another fingerprint.  Only where both agree are two windows equal, so
+texts that meet in the first by chance stay.  A new batch is sorted, looked up in
+the existing levels and becomes a level itself; levels of like size are merged,
+so their number grows with the logarithm of the text.
 
 Indexing every position would multiply the text.  Instead each window of
 ``span`` bytes elects an anchor, the run of ``GRAM`` bytes in it with the least
@@ -32,51 +33,62 @@ from pyspark.sql import functions as F
 
 from wardstat.llm.common import limit_batches, stored
 from wardstat.llm.packing import packed, unpacked
-from wardstat.llm.shingles import BYTE_VALUES, _powers, mixed
+from wardstat.llm.shingles import BYTE_VALUES, HALF, _powers, mixed
 
 GRAM = 48
 # Anchors are first counted by so many bits; a chance meeting only lets a stretch through to the lookup.
 ANCHOR_BITS = 48
 BLOCK_BYTES = 3 << 20
 TILE_BYTES = 8 << 20
+# Values of the bytes in the fingerprint that checks a window.
+CHECK_VALUES = mixed(BYTE_VALUES) | np.uint64(1)
 # Low bits of an anchor's value hold its place, which makes the leftmost of equal anchors win.
 PLACE = np.uint64((1 << 24) - 1)
 
 
 class Levels:
-    """Sorted arrays of fingerprints whose sizes shrink geometrically."""
+    """Sorted arrays of fingerprints, with a check for each, whose sizes shrink geometrically."""
 
     def __init__(self) -> None:
-        self.levels: list[np.ndarray] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def seen(self, batch: np.ndarray) -> np.ndarray:
-        """Which entries of the batch equal an entry of an earlier batch or one before them; adds the rest."""
-        fresh, first = np.unique(batch, return_index=True)
+    def seen(self, batch: np.ndarray, checks: np.ndarray) -> np.ndarray:
+        """Which entries equal an entry of an earlier batch or one before them, check included; adds the rest.
+
+        Of different entries with one fingerprint the first alone is remembered.
+        """
+        checks = checks.astype(np.uint32)
+        fresh, first, entry = np.unique(batch, return_index=True, return_inverse=True)
         known = np.zeros(len(fresh), dtype=bool)
-        for level in self.levels:
+        wanted = checks[first]
+        for level, marks in self.levels:
             places = np.minimum(np.searchsorted(level, fresh), len(level) - 1)
-            known |= level[places] == fresh
-        again = np.ones(len(batch), dtype=bool)
+            held = level[places] == fresh
+            wanted[held] = marks[places[held]]
+            known |= held
+        again = checks == wanted[entry]
         again[first[~known]] = False
-        self.add(fresh[~known])
+        self.add(fresh[~known], wanted[~known])
         return again
 
-    def add(self, level: np.ndarray) -> None:
-        while self.levels and len(self.levels[-1]) <= 2 * len(level):
+    def add(self, level: np.ndarray, marks: np.ndarray) -> None:
+        while self.levels and len(self.levels[-1][0]) <= 2 * len(level):
+            level, marks = (np.concatenate(both) for both in zip(self.levels.pop(), (level, marks)))
             # Two sorted runs: the stable sort merges them in one pass.
-            level = np.sort(np.concatenate([self.levels.pop(), level]), kind="stable")
+            order = np.argsort(level, kind="stable")
+            level, marks = level[order], marks[order]
         if len(level):
-            self.levels.append(level)
+            self.levels.append((level, marks))
 
 
 class Text:
-    """Fingerprints of any stretch of one text, from sums over its bytes."""
+    """Fingerprints of any stretch of one text, from sums over the ``values`` of its bytes."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, values: np.ndarray = BYTE_VALUES):
         codes = np.frombuffer(data, dtype=np.uint8)
         powers, self.inverse = _powers(1 << max(16, len(codes).bit_length()))
         self.sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[codes] * powers[: len(codes)], out=self.sums[1:])
+        np.cumsum(values[codes] * powers[: len(codes)], out=self.sums[1:])
 
     def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
@@ -164,8 +176,8 @@ FIELDS = ["print", "anchor", "id", "first", "more", "known"]
 def _routed(
     prints: np.ndarray, anchors: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray, levels: Levels
 ) -> pa.RecordBatch:
-    """Rows for the index.  Neighbours that this task has met before need no lookup and become one row."""
-    known = levels.seen(prints)
+    """Rows for the index; a stretch is checked by its anchor.  Neighbours that this task has met before need no lookup and become one row."""
+    known = levels.seen(prints, anchors)
     joined = known[1:] & known[:-1] & (ids[1:] == ids[:-1]) & (first[1:] == last[:-1] + 1)
     heads = np.concatenate((np.ones(len(known[:1]), bool), ~joined))
     more = last[np.concatenate((~joined, np.ones(len(known[:1]), bool)))] - first[heads]
@@ -193,23 +205,25 @@ def _stretches(documents: DataFrame, span: int) -> DataFrame:
 
 
 def _windows(texts: DataFrame, span: int) -> DataFrame:
-    """The single windows of the stretches that are open (struct array ``runs`` with first, last, open)."""
+    """The single windows of the stretches that are open (struct array ``runs`` with first, last, open), each with its check as anchor."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = Levels()
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256).to_pydict()
-                prints, ids, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                prints, checks = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+                ids, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
                 for key, data, runs in zip(part["id"], part["data"], part["runs"]):
                     at = [np.arange(r["first"], r["last"] + 1) for r in runs if r["open"]]
                     if at:
                         at = np.sort(np.concatenate(at))
                         prints.append(Text(data).fingerprints(at, at + span))
+                        checks.append(Text(data, CHECK_VALUES).fingerprints(at, at + span) >> HALF)
                         ids.append(np.full(len(at), key))
                         places.append(at)
                 where = np.concatenate(places)
-                yield _routed(np.concatenate(prints), np.zeros(len(where), np.int64), np.concatenate(ids), where, where, levels)
+                yield _routed(*map(np.concatenate, (prints, checks, ids)), where, where, levels)
 
     return texts.sortWithinPartitions("id").mapInArrow(apply, FOUND)
 
@@ -225,7 +239,7 @@ def _looked_up(found: DataFrame, firsts: bool) -> DataFrame:
         for batch in batches:
             prints, anchors, ids, first, more, known = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
             again = known.astype(bool)
-            again[~again] = levels.seen(prints.view(np.uint64)[~again])
+            again[~again] = levels.seen(prints.view(np.uint64)[~again], anchors[~again])
             told = again | firsts
             columns = [column[told] for column in (anchors, ids, first, first + more, ~again)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "id", "first", "last", "open"])
