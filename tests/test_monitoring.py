@@ -36,6 +36,11 @@ def test_names_take_the_usual_spelling(spark):
     assert names[4] == (None, None, "x")
 
 
+def test_case_folds_letters_outside_ascii(spark):
+    rows = [(str(i), area, None, None, 1, 2014, 1) for i, area in enumerate(["Straße", "STRASSE", "STRAẞE", "Straße "])]
+    assert {r["area"] for r in standardise_counts(counts(spark, rows)).collect()} == {"Straße"}
+
+
 def test_exactly_three_deviations_are_usual(spark):
     # Eleven months of 0 and one of 12: mean 1, variance 11; six of 0 and six of 2: mean 1, deviation 1.
     base = [("A", "Alder", "Theft", "x", 2 * (m % 2), 2014, m) for m in range(1, 13)]

@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.schema import INCIDENT_COLUMNS
+from wardstat.session import materialize
 
 NAMES = ["area", "category", "subcategory"]
 
 
-def _trimmed(name: str) -> Column:
-    return F.btrim(F.col(name), F.lit(" \t\n\r"))
+def _folded(text: Column) -> Column:
+    """Equal for texts that differ only in case, letters outside ASCII included (ẞ, ß and SS are one)."""
+    # Spark keeps only the outer one of two nested case conversions, so something must stand between them.
+    apart = lambda value: F.concat(value, F.lit(""))
+    return F.lower(apart(F.upper(apart(F.lower(text)))))
 
 
-def _folded(name: str) -> Column:
-    """Equal for texts that differ only in case, letters outside ASCII included."""
-    return F.lower(F.upper(name))
+def _most(rows: str, value: str) -> Column:
+    """Sorts first for the value with most rows, then for the smallest by code point."""
+    return F.struct((-F.col(rows)).alias("rows"), F.col(value).alias("value"))
 
 
-def _most(name: str, rows: str) -> Column:
-    """The value with most rows, the smallest by code point among equals."""
-    return F.min(F.struct((-F.col(rows)).alias("rows"), F.col(name).alias("value")))["value"]
+def spellings(counts: DataFrame) -> DataFrame:
+    """(column, written, spelling): how every name in the table is to be written.
+
+    One row for each different text of a column, whatever the number of rows.
+    """
+    combinations = counts.groupBy(*NAMES).agg(F.count(F.lit(1)).alias("_rows"))
+    each = F.array(*(F.struct(F.lit(name).alias("column"), F.col(name).alias("written")) for name in NAMES))
+    written = combinations.select("_rows", F.inline(each)).where("written is not null").groupBy("column", "written").agg(
+        F.sum("_rows").alias("_rows")
+    )
+    trimmed = written.withColumn("_text", F.btrim("written", F.lit(" \t\n\r")))
+    summed = trimmed.withColumn("_total", F.sum("_rows").over(Window.partitionBy("column", "_text")))
+    same = Window.partitionBy("column", _folded(F.col("_text")))
+    return summed.select("column", "written", F.min(_most("_total", "_text")).over(same)["value"].alias("spelling"))
 
 
 def standardise_counts(counts: DataFrame) -> DataFrame:
@@ -33,28 +48,24 @@ def standardise_counts(counts: DataFrame) -> DataFrame:
     none.  Ties go to the smaller text.  No row is dropped, and a second run
     changes nothing.
 
-    Spellings are chosen from the few different combinations of names, so the
-    table itself is only joined with short lists.  Codes are looked up for rows
-    without an area alone.
+    The list of spellings is made once, from the different combinations of names.
+    The table itself is only joined with that short list, and codes are looked up
+    for rows without an area alone.
     """
-    trimmed = counts.select(*(_trimmed(c).alias(c) if c in NAMES else c for c in INCIDENT_COLUMNS))
-    combinations = trimmed.groupBy(*NAMES).agg(F.count(F.lit(1)).alias("_rows"))
-    spelled = trimmed
-    for name in NAMES:
-        spellings = (
-            combinations.where(F.col(name).isNotNull())
-            .groupBy(name).agg(F.sum("_rows").alias("_rows"))
-            .groupBy(_folded(name).alias("_key")).agg(_most(name, "_rows").alias("_spelling"))
-        )
-        spelled = spelled.join(spellings, _folded(name) == F.col("_key"), "left").withColumn(name, F.col("_spelling")).drop("_key", "_spelling")
-    spelled = spelled.select(*INCIDENT_COLUMNS)
-
-    missing = spelled.where(F.col("area").isNull())
-    codes = missing.select("code").distinct()
+    known = materialize(spellings(counts))
+    spelling = lambda name: known.where(F.col("column") == name).select(F.col("written").alias(name), F.col("spelling").alias(f"_{name}"))
+
+    places = counts.groupBy("code", "area").agg(F.count(F.lit(1)).alias("_rows")).join(spelling("area"), "area", "left")
     usual = (
-        spelled.where(F.col("area").isNotNull()).join(codes, "code", "left_semi")
-        .groupBy("code", "area").agg(F.count(F.lit(1)).alias("_rows"))
-        .groupBy("code").agg(_most("area", "_rows").alias("_usual"))
+        places.groupBy("code", "_area").agg(F.sum("_rows").alias("_rows"))
+        .groupBy("code").agg(
+            F.min(F.when(F.col("_area").isNotNull(), _most("_rows", "_area")))["value"].alias("_area"),
+            F.bool_or(F.col("_area").isNull()).alias("_missing"),
+        ).where("_missing").drop("_missing")
     )
-    filled = missing.join(usual, "code", "left").withColumn("area", F.col("_usual")).select(*INCIDENT_COLUMNS)
-    return spelled.where(F.col("area").isNotNull()).unionByName(filled)
+    named = counts.where("area is not null").join(spelling("area"), "area", "left")
+    filled = counts.where("area is null").join(usual, "code", "left")
+    whole = named.unionByName(filled)
+    for name in NAMES[1:]:
+        whole = whole.join(spelling(name), name, "left")
+    return whole.select(*(F.col(f"_{c}").alias(c) if c in NAMES else c for c in INCIDENT_COLUMNS))
