@@ -88,6 +88,19 @@ def test_a_version_takes_over_only_when_published(spark, scratch):
     assert _rows(versions.read_current(spark, table, first.schema)) == _rows(second)
 
 
+def test_a_table_of_many_years_has_a_file_for_each(spark, scratch):
+    years = range(2000, 2000 + versions.OPEN_YEARS + 6)
+    # Made-up counts in turns of the years, so that no year's rows stand together.
+    rows = [("A", "x", "c", "s", i, y, 1) for i in range(3) for y in years]
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    written = versions.write_years(counts(spark, rows).coalesce(1), f"{scratch}/table")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    assert {year for year, _, _ in written} == set(years)
+    for year, file, _ in written[::7]:
+        assert {r["year"] for r in spark.read.parquet(file).collect()} == {year}
+    assert _rows(versions.read_files(spark, [file for _, file, _ in written], counts(spark, rows).schema)) == sorted(rows, key=repr)
+
+
 def test_compacting_keeps_every_row_and_loading_goes_on(spark, scratch):
     lines = read_table(spark, data_dir("odd"), "incident_lines").select(*(F.col(f.name).cast(f.dataType) for f in LINE_SCHEMA))
     landing, table, checkpoint = (f"{scratch}/{name}" for name in ("landing", "table", "checkpoint"))

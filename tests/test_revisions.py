@@ -62,6 +62,18 @@ def test_merge_is_idempotent(spark):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
 
 
+def test_rows_without_a_revision_are_told_apart_before_the_comparison(spark):
+    from wardstat.operators.revisions import _split_by_revised
+
+    # Made-up counts, one in fifty of them revised, and one without a month.
+    rows = [(f"R{i}", "Alder", "Robbery", "Personal", i, 2014, i % 12 + 1) for i in range(5000)] + [COUNTS[3]]
+    revisions = [(i, r[0], r[1], r[2], r[3], r[5], r[6], 1, T0) for i, r in enumerate(rows[::50])]
+    candidates, others = _split_by_revised(counts(spark, rows), spark.createDataFrame(revisions, REVISION_SCHEMA))
+    candidates, others = ({tuple(r) for r in side.collect()} for side in (candidates, others))
+    assert set(rows[::50]) <= candidates and len(candidates) < 1000
+    assert candidates | others == set(rows) and not candidates & others
+
+
 def test_upsert_rewrites_only_touched_years(spark, scratch):
     import os
 

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.schema import GRAIN, INCIDENT_COLUMNS
+from wardstat.schema import GRAIN, INCIDENT_COLUMNS, INCIDENT_SCHEMA
+
+# The digest of the revised grains: bits for each revision, at most so many in all
+# (128 MB), held as rows of 64 words of 64 bits.
+BITS_PER_REVISION = 16
+MOST_BITS = 1 << 30
+WORDS = 64
+ROW_BITS = WORDS * 64
 
 
 def _winner() -> Column:
@@ -34,6 +41,37 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_revised(counts: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The count rows that a revision may name, and those that surely none names.
+
+    Every revised grain sets one bit, chosen by its hash, in a digest that is sent
+    to all tasks.  A row whose bit is not set has no revision, so it needs no
+    shuffle to find one.  Of the other rows some only share a bit with a revised
+    grain; the caller compares grains.  NULLs count as equal here.
+    """
+    rows = F.least(F.count(F.lit(1)) * BITS_PER_REVISION, F.lit(MOST_BITS)) / ROW_BITS
+    digest_rows = revisions.agg(F.ceil(rows + 1).cast("long")).scalar()
+    grain = [F.col(name).try_cast(INCIDENT_SCHEMA[name].dataType) for name in GRAIN]
+    place = F.pmod(F.xxhash64(*grain), digest_rows * ROW_BITS)
+    bit = (F.col("_place") % 64).cast("int")
+    word = F.floor(F.col("_place") % ROW_BITS / 64).cast("int")
+    row = F.floor(F.col("_place") / ROW_BITS)
+
+    words = (
+        revisions.select(place.alias("_place"))
+        .groupBy(row.alias("_row"), word.alias("_word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+        .groupBy("_row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    )
+    every_word = F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), lambda i: F.try_element_at("_words", i))
+    digest = F.broadcast(words.select("_row", every_word.alias("_words")))
+    placed = counts.withColumn("_place", place)
+    looked_up = placed.join(digest, row == F.col("_row"), "left")
+    is_set = F.coalesce(F.getbit(F.get("_words", word), bit) == 1, F.lit(False))
+    return looked_up.where(is_set).select(*counts.columns), looked_up.where(~is_set).select(*counts.columns)
+
+
 def apply_revisions(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     """The count table with every revised grain replaced by its winning revision.
 
@@ -42,10 +80,13 @@ def apply_revisions(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     replaced.  Each revised grain becomes exactly one row, also when the count
     table had none; a withdrawn count stays NULL.  Applying the same revisions
     again gives the same table.
+
+    Only rows that a revision may name are shuffled to be compared with them.
     """
     winners = latest_revisions(revisions)
-    untouched = counts.join(winners.select(*GRAIN), on=GRAIN, how="left_anti")
-    return untouched.select(*INCIDENT_COLUMNS).unionByName(winners.select(*INCIDENT_COLUMNS))
+    candidates, others = _split_by_revised(counts.select(*INCIDENT_COLUMNS), revisions)
+    untouched = candidates.join(winners.select(*GRAIN), on=GRAIN, how="left_anti")
+    return others.unionByName(untouched.select(*INCIDENT_COLUMNS)).unionByName(winners.select(*INCIDENT_COLUMNS))
 
 
 def _period_end(year: Column, month: Column) -> Column:

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -24,6 +26,9 @@ from pyspark.sql.types import StructType
 
 LISTED = "version long, year int, file string, covered boolean"
 FILE_BYTES = 128 << 20
+# A task writes to the files of so many years at once, each with a buffer of so many bytes.
+OPEN_YEARS = 24
+BUFFER_BYTES = 32 << 20
 
 
 def _versions(table: str) -> str:
@@ -63,11 +68,27 @@ def write_years(rows: DataFrame, table: str, files_per_year: dict[int | None, in
         for year, files in files_per_year.items():
             spread = F.when(F.col("year").eqNullSafe(F.lit(year)), F.lit(files)).otherwise(spread)
         named = named.repartition("_year", F.pmod(F.xxhash64(*rows.columns), spread))
-    named.write.partitionBy("_year").parquet(folder)
+    with _open_years(rows.sparkSession):
+        named.write.option("parquet.block.size", BUFFER_BYTES).partitionBy("_year").parquet(folder)
     written = data_files(rows.sparkSession.read.schema(rows.schema).parquet(folder))
     return [(_year_of(file), file, False) for file in written]
 
 
+@contextmanager
+def _open_years(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep the files of several years open, instead of sorting their rows by year first.
+
+    With more years than ``OPEN_YEARS`` Spark sorts the rows of the others.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_YEARS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _year_of(file: str) -> int | None:
     """The year in the name of a data file's folder; None for rows without one."""
     year = re.search(r"year=(\d*)[^/]*/[^/]*$", file)[1]
