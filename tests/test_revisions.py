@@ -74,6 +74,11 @@ def test_rows_without_a_revision_are_told_apart_before_the_comparison(spark):
     assert candidates | others == set(rows) and not candidates & others
 
 
+def test_no_revisions_change_nothing(spark):
+    merged = apply_revisions(counts(spark, COUNTS), spark.createDataFrame([], REVISION_SCHEMA))
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(COUNTS, key=repr)
+
+
 def test_upsert_rewrites_only_touched_years(spark, scratch):
     import os
 
