@@ -171,15 +171,23 @@ def count_history(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     that withdraw a count or leave it as it was; of several at one moment the one
     with the largest id counts.  The last version has no end.
     """
-    first = counts.groupBy(*GRAIN).agg(F.sum("occurrences").alias("occurrences")).withColumn(
-        "valid_from", F.lit(None).cast(revisions.schema["revised_at"].dataType)
-    ).withColumn("_revised", F.lit(0))
+    no_time = F.lit(None).cast(revisions.schema["revised_at"].dataType)
+
+    def first_counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*GRAIN).agg(F.sum("occurrences").alias("occurrences")).withColumn("valid_from", no_time)
+
+    candidates, others = _split_by_revised(counts.select(*GRAIN, "occurrences"), revisions)
     revised = revisions.groupBy(*GRAIN, F.col("revised_at").alias("valid_from")).agg(
         F.max(F.struct("revision_id", "occurrences"))["occurrences"].alias("occurrences")
     ).withColumn("_revised", F.lit(1))
     order = Window.partitionBy(*GRAIN).orderBy("_revised", "valid_from")
-    return first.unionByName(revised).select(
+    with_revisions = first_counts(candidates).withColumn("_revised", F.lit(0)).unionByName(revised).select(
         *GRAIN,
         F.sum("_revised").over(order).cast("int").alias("version"),
         "occurrences", "valid_from", F.lead("valid_from").over(order).alias("valid_to"),
     )
+    # Without a revision the first count is the only version, so there is nothing to put in order.
+    only = first_counts(others).select(
+        *GRAIN, F.lit(0).alias("version"), "occurrences", "valid_from", no_time.alias("valid_to")
+    )
+    return with_revisions.unionByName(only)
