@@ -101,6 +101,14 @@ def test_a_table_of_many_years_has_a_file_for_each(spark, scratch):
     assert _rows(versions.read_files(spark, [file for _, file, _ in written], counts(spark, rows).schema)) == sorted(rows, key=repr)
 
 
+def test_delivered_lines_are_parsed_once(spark, delivered, scratch, monkeypatch):
+    plans = []
+    merge = official.merged_counts
+    monkeypatch.setattr(official, "merged_counts", lambda rows, revisions: plans.append(rows) or merge(rows, revisions))
+    official.official_counts_job(*delivered, scratch)
+    assert "from_csv" not in plans[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_compacting_keeps_every_row_and_loading_goes_on(spark, scratch):
     lines = read_table(spark, data_dir("odd"), "incident_lines").select(*(F.col(f.name).cast(f.dataType) for f in LINE_SCHEMA))
     landing, table, checkpoint = (f"{scratch}/{name}" for name in ("landing", "table", "checkpoint"))

@@ -28,6 +28,13 @@ def _missing(names: list[str]) -> Column:
     return reduce(lambda a, b: a | b, (F.col(name).isNull() for name in names))
 
 
+def _parse_once(lines: DataFrame, folder: str) -> DataFrame:
+    """The typed rows of ``lines``, parsed into ``folder`` in place of earlier ones and read from there."""
+    rows = parse_lenient(lines)
+    rows.write.mode("overwrite").parquet(folder)
+    return lines.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def merged_counts(rows: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per grain: the sum of its complete ``rows`` or the count of its latest revision.
 
@@ -47,13 +54,14 @@ def official_counts_job(lines: DataFrame, revisions: DataFrame, output: str) ->
 
     Below ``output``: ``copies`` lists re-sent files with the file they repeat,
     whose rows count once; ``incomplete`` holds rows that lack a value, with file
-    name and line number; ``counts`` is the official table, which changes from
+    name and line number; ``rows`` holds all parsed rows of the files that count;
+    ``counts`` is the official table, which changes from
     the previous run's to this one's in a single step.  Returns that table.
     """
     spark = lines.sparkSession
     write_csv(resent_files(lines), f"{output}/copies", replace=True)
     copies = read_csv(spark, f"{output}/copies", "file_name string, original_file string, lines long, days_later int")
-    rows = parse_lenient(lines.join(copies.select("file_name"), "file_name", "left_anti"))
+    rows = _parse_once(lines.join(copies.select("file_name"), "file_name", "left_anti"), f"{output}/rows")
     incomplete = _missing([*GRAIN, "occurrences"])
     write_csv(rows.where(incomplete).select("file_name", "line_no", *INCIDENT_COLUMNS), f"{output}/incomplete", replace=True)
     table = f"{output}/counts"
@@ -86,9 +94,9 @@ def reconcile_published_counts(official: DataFrame, published: DataFrame, output
     ``published`` holds the lines of published extracts.  Those without a code,
     category, count or year are listed below ``output`` in ``incomplete``, with file
     name and line number, and not compared; the differences are written to
-    ``differences``.  Both replace the previous run's.
+    ``differences`` and all parsed rows to ``rows``.  All replace the previous run's.
     """
-    rows = parse_lenient(published)
+    rows = _parse_once(published, f"{output}/rows")
     incomplete = _missing(["code", "category", "occurrences", "year"])
     write_csv(rows.where(incomplete).select("file_name", "line_no", *INCIDENT_COLUMNS), f"{output}/incomplete", replace=True)
     keys = ["code", "category", "year"]
