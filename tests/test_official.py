@@ -109,6 +109,15 @@ def test_delivered_lines_are_parsed_once(spark, delivered, scratch, monkeypatch)
     assert "from_csv" not in plans[0]._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_rows_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(official, "ROWS_PER_TASK", 10)
+    # Made-up counts.
+    rows = counts(spark, [("A", "x", "c", "s", i, 2014, i % 12 + 1) for i in range(95)])
+    dealt = official._dealt(rows, ["month"])
+    assert dealt.rdd.getNumPartitions() == 10
+    assert _rows(dealt) == _rows(rows)
+
+
 def test_compacting_keeps_every_row_and_loading_goes_on(spark, scratch):
     lines = read_table(spark, data_dir("odd"), "incident_lines").select(*(F.col(f.name).cast(f.dataType) for f in LINE_SCHEMA))
     landing, table, checkpoint = (f"{scratch}/{name}" for name in ("landing", "table", "checkpoint"))

@@ -18,6 +18,8 @@ from wardstat.sources.lines import parse_lenient
 OFFICIAL_SCHEMA = StructType([
     *(INCIDENT_SCHEMA[name] for name in [*GRAIN, "area", "occurrences"]), StructField("revised", BooleanType())
 ])
+# Rows that one task adds up; a task's memory follows from it, however many rows there are.
+ROWS_PER_TASK = 1_000_000
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 YEARLY_SCHEMA = (
     "code string, area string, category string, subcategory string, " + ", ".join(f"{m} long" for m in MONTHS) + ", total long, year int"
@@ -35,12 +37,17 @@ def _parse_once(lines: DataFrame, folder: str) -> DataFrame:
     return lines.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _dealt(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` dealt by ``keys`` to as many tasks as their number calls for."""
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, *keys)
+
+
 def merged_counts(rows: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per grain: the sum of its complete ``rows`` or the count of its latest revision.
 
     A code's area is the smallest one that its rows or revisions name.
     """
-    delivered = rows.groupBy(*GRAIN).agg(F.sum("occurrences").alias("_sum"))
+    delivered = _dealt(rows, GRAIN).groupBy(*GRAIN).agg(F.sum("occurrences").alias("_sum"))
     winners = latest_revisions(revisions).select(*GRAIN, F.col("occurrences").alias("_revision"), F.lit(True).alias("_revised"))
     areas = rows.select("code", "area").unionByName(revisions.select("code", "area")).groupBy("code").agg(F.min("area").alias("area"))
     revised = F.coalesce("_revised", F.lit(False))
