@@ -87,7 +87,7 @@ def publish_yearly_tables(official: DataFrame, output: str) -> DataFrame:
     """
     grain = ["year", "code", "category", "subcategory"]
     months = [F.max(F.when(F.col("month") == i, F.col("occurrences"))).alias(name) for i, name in enumerate(MONTHS, 1)]
-    wide = official.where("month between 1 and 12").groupBy(*grain).agg(
+    wide = _dealt(official.where("month between 1 and 12"), grain).groupBy(*grain).agg(
         F.min("area").alias("area"), *months, F.sum("occurrences").alias("total")
     ).select("code", "area", "category", "subcategory", *MONTHS, "total", "year")
     ordered = wide.repartitionByRange(*grain).sortWithinPartitions(*grain)
