@@ -74,6 +74,17 @@ def test_rows_without_a_revision_are_told_apart_before_the_comparison(spark):
     assert candidates | others == set(rows) and not candidates & others
 
 
+def test_hardly_any_row_without_a_revision_is_compared(spark):
+    from wardstat.operators.revisions import _split_by_revised
+
+    # Made-up counts, one in ten of them revised.
+    rows = [(f"R{i}", "Alder", "Robbery", "Personal", i, 2014, i % 12 + 1) for i in range(20000)]
+    revisions = [(i, r[0], r[1], r[2], r[3], r[5], r[6], 1, T0) for i, r in enumerate(rows[::10])]
+    candidates, _ = _split_by_revised(counts(spark, rows), spark.createDataFrame(revisions, REVISION_SCHEMA))
+    found = {tuple(r) for r in candidates.collect()}
+    assert set(rows[::10]) <= found and len(found) < 2200
+
+
 def test_no_revisions_change_nothing(spark):
     merged = apply_revisions(counts(spark, COUNTS), spark.createDataFrame([], REVISION_SCHEMA))
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(COUNTS, key=repr)

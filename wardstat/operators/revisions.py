@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.schema import GRAIN, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 
 # The digest of the revised grains: bits for each revision, at most so many in all
-# (128 MB), held as rows of 64 words of 64 bits.
+# (128 MB), held as rows of 64 words of 64 bits.  A revision sets up to five bits of one word.
 BITS_PER_REVISION = 16
+BITS_SET = 5
 MOST_BITS = 1 << 30
 WORDS = 64
 ROW_BITS = WORDS * 64
@@ -44,31 +47,34 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def _split_by_revised(counts: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The count rows that a revision may name, and those that surely none names.
 
-    Every revised grain sets one bit, chosen by its hash, in a digest that is sent
-    to all tasks.  A row whose bit is not set has no revision, so it needs no
-    shuffle to find one.  Of the other rows some only share a bit with a revised
-    grain; the caller compares grains.  NULLs count as equal here.
+    Every revised grain sets a few bits, chosen by its hash, in a digest that is sent
+    to all tasks.  A row with a bit that is not set has no revision, so it needs no
+    shuffle to find one.  Of the other rows a few in a thousand only share their bits
+    with revised grains; the caller compares grains.  NULLs count as equal here.
     """
     rows = F.least(F.count(F.lit(1)) * BITS_PER_REVISION, F.lit(MOST_BITS)) / ROW_BITS
     digest_rows = revisions.agg(F.ceil(rows + 1).cast("long")).scalar()
     grain = [F.col(name).try_cast(INCIDENT_SCHEMA[name].dataType) for name in GRAIN]
-    place = F.pmod(F.xxhash64(*grain), digest_rows * ROW_BITS)
-    bit = (F.col("_place") % 64).cast("int")
-    word = F.floor(F.col("_place") % ROW_BITS / 64).cast("int")
-    row = F.floor(F.col("_place") / ROW_BITS)
+    place = F.pmod(F.xxhash64(*grain), digest_rows * WORDS)
+    chosen = F.xxhash64(F.xxhash64(*grain))
+    each_bit = [F.shiftrightunsigned(chosen, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(BITS_SET)]
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, bit) for bit in each_bit])
+    word = (F.col("_place") % WORDS).cast("int")
+    row = F.floor(F.col("_place") / WORDS)
 
     words = (
-        revisions.select(place.alias("_place"))
+        revisions.select(place.alias("_place"), bits.alias("_bits"))
         .groupBy(row.alias("_row"), word.alias("_word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+        .agg(F.bit_or("_bits").alias("_bits"))
         .groupBy("_row")
         .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
     )
     every_word = F.transform(F.sequence(F.lit(0), F.lit(WORDS - 1)), lambda i: F.try_element_at("_words", i))
     digest = F.broadcast(words.select("_row", every_word.alias("_words")))
-    placed = counts.withColumn("_place", place)
+    placed = counts.select("*", place.alias("_place"), bits.alias("_bits"))
     looked_up = placed.join(digest, row == F.col("_row"), "left")
-    is_set = F.coalesce(F.getbit(F.get("_words", word), bit) == 1, F.lit(False))
+    is_set = F.coalesce(F.get("_words", word).bitwiseAND(F.col("_bits")) == F.col("_bits"), F.lit(False))
     return looked_up.where(is_set).select(*counts.columns), looked_up.where(~is_set).select(*counts.columns)
 
 
