@@ -164,6 +164,14 @@ def test_audit_matches_python(spark):
     assert got == python_audit(COUNTS, ODD_REVISIONS)
 
 
+def test_audit_shuffles_revisions_and_counts_once(spark, capsys):
+    from wardstat.operators.revisions import revision_audit
+
+    revisions = spark.createDataFrame(REVISIONS, REVISION_SCHEMA)
+    revision_audit(counts(spark, COUNTS), revisions).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(code") == 2
+
+
 def test_audit_changes_add_up_to_the_merge(spark):
     from pyspark.sql import functions as F
 

@@ -114,19 +114,18 @@ def revision_audit(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     earliest revision.  A grain with a NULL column is never matched in the
     count table, as in the merge.
 
-    Only count rows of revised grains are aggregated: rows that no revision
-    can name are dropped where they are read, and a semi-join on the grain
-    drops the rest.  Both sides reach the final join as one row per grain, so a
-    grain repeated many times costs one row there.
+    Count rows that no revision can name are dropped where they are read.  Both
+    sides reach the final join as one row per grain, so a grain repeated many
+    times costs one row there; the few other grains left find no partner in it.
     """
-    audited = revisions.groupBy(*GRAIN).agg(
+    # Dealt by grain once, the revisions need no further shuffle to be counted, ranked and joined.
+    audited = revisions.repartition(*GRAIN).groupBy(*GRAIN).agg(
         _winner(),
         F.count_distinct("revision_id").alias("revisions"),
         F.min("revised_at").alias("first_revised_at"),
     )
     candidates, _ = _split_by_revised(counts.select(*GRAIN, "occurrences"), revisions)
-    revised = candidates.join(revisions.select(*GRAIN), on=GRAIN, how="left_semi")
-    before = revised.groupBy(*GRAIN).agg(
+    before = candidates.groupBy(*GRAIN).agg(
         F.count(F.lit(1)).alias("counted_rows"),
         F.sum("occurrences").alias("previous_occurrences"),
     )
