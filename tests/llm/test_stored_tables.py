@@ -84,6 +84,18 @@ def test_edited_texts_end_in_the_next_text(spark, tables):
     assert len({r["fingerprint"] for key, r in found.items() if TEXTS[key] == "one"}) == 1
 
 
+def test_texts_are_not_read_again_for_their_digests(spark, tables):
+    found = jobs.document_fingerprints(spark, tables)
+    assert not [file for file in found.inputFiles() if "documents.parquet" in file]
+
+
+def test_a_repeated_id_joins_with_each_of_its_rows(spark, tmp_path):
+    rows = [(1, "a b c"), (2, None), (2, None), (3, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.document_fingerprints(spark, str(tmp_path)).groupBy("doc_id").count().collect()
+    assert {r["doc_id"]: r["count"] for r in found} == {1: 1, 2: 12, 3: 2}
+
+
 def test_plain_secrets_equal_their_patterns(spark, tables):
     for key, row in _by_key(jobs.document_secrets(spark, tables)).items():
         spans = [

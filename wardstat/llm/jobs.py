op4_fingerprints: shuffle the texts once for fingerprints and digests

Symptom: on 0.1 GB of documents the query wrote 346 MB of shuffle data and read 572 MB.
Evidence: the edited texts were built twice, once for the fingerprints and once more for their digests, with a shuffle of all texts each time (113 MB and 27 MB).
Fix: one job now writes fingerprints and digests, so Spark reuses the shuffled texts; the last joins only move fingerprints and digests.
Effect: at 0.6 GB of input CPU 1222 -> 1105 s, shuffle 2.17 -> 1.34 GB, spill 5.13 -> 4.90 GB, read 2.90 -> 2.33 GB, longest task 90 -> 70 s, peak JVM execution memory of a task 2703 -> 3477 MB; at 6 GB of input CPU 9879 -> 9825 s, shuffle 21.70 -> 13.42 GB, spill 51.42 -> 51.80 GB, read 29.04 -> 23.31 GB, longest task 65 -> 64 s, peak JVM execution memory of a task 2586 -> 2689 MB; with hot keys, at 0.6 GB of input CPU 625 -> 611 s, shuffle 0.92 -> 0.66 GB, spill 0.00 -> 1.40 GB, read 1.09 -> 0.93 GB, longest task 36 -> 64 s, peak JVM execution memory of a task 1629 -> 3330 MB.

@@ -113,11 +113,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("cut")).cast("int")), F.col("head"))
     )
     versions = edited.select("doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    marks = stored(fingerprints.fingerprints(versions, ["doc_id", "version"]), "fingerprints")
+    # Fingerprints and digests come from one job, so that both use one shuffle of the texts.
+    digests = edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    marks = fingerprints.fingerprints(versions, ["doc_id", "version"])
+    both = stored(marks.unionByName(digests, allowMissingColumns=True), "fingerprints")
 
-    own, changed = (marks.where(F.col("version") == i).drop("version") for i in (0, 1))
+    own, changed = (both.where(F.col("version") == i).select("doc_id", "fingerprint") for i in (0, 1))
     return (
-        edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+        both.where("version is null").select("doc_id", "n_chars", "edited_sha256")
         .join(own, "doc_id")
         .join(changed.withColumnRenamed("fingerprint", "edited_fingerprint"), "doc_id")
         .join(following.select("doc_id", "next_id"), "doc_id")
