@@ -112,6 +112,26 @@ def test_upsert_rewrites_only_touched_years(spark, scratch):
     assert sorted((tuple(r) for r in again.collect()), key=repr) == expected
 
 
+def test_upsert_merges_only_rows_that_a_revision_may_name(spark, scratch, monkeypatch):
+    from wardstat.plans import jobs
+
+    compared = []
+
+    def recorded(rows, *others, **options):
+        compared.extend(r["code"] for r in rows.collect())
+        return apply_revisions(rows, *others, **options)
+
+    monkeypatch.setattr(jobs, "apply_revisions", recorded)
+    # Made-up rows without a year, one of them revised, and many that no revision names.
+    rows = COUNTS + [("R6", "Fern", "Drugs", "Supply", 1, None, 1)] + [(f"S{i}", "Gale", "Drugs", "Supply", i, 2014, 1) for i in range(300)]
+    revisions = REVISIONS + [(16, "R6", "Fern", "Drugs", "Supply", None, 1, 5, T0)]
+    table = f"{scratch}/few_revised"
+    jobs.store_counts(counts(spark, rows), table)
+    merged = jobs.upsert_revisions(spark, table, spark.createDataFrame(revisions, REVISION_SCHEMA))
+    assert sorted((tuple(r) for r in merged.collect()), key=repr) == python_merge(rows, revisions)
+    assert {"R1", "R2"} <= set(compared) and len(compared) < 30
+
+
 def python_audit(rows, revisions):
     def period_end(year, month):
         if year is None or month is None or not 1 <= month <= 12:

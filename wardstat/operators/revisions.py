@@ -44,8 +44,8 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _split_by_revised(counts: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The count rows that a revision may name, and those that surely none names.
+def mark_revised(counts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The count rows with ``_revised``: whether a revision may name them; without it surely none does.
 
     Every revised grain sets a few bits, chosen by its hash, in a digest that is sent
     to all tasks.  A row with a bit that is not set has no revision, so it needs no
@@ -75,10 +75,16 @@ def _split_by_revised(counts: DataFrame, revisions: DataFrame) -> tuple[DataFram
     placed = counts.select("*", place.alias("_place"), bits.alias("_bits"))
     looked_up = placed.join(digest, row == F.col("_row"), "left")
     is_set = F.coalesce(F.get("_words", word).bitwiseAND(F.col("_bits")) == F.col("_bits"), F.lit(False))
-    return looked_up.where(is_set).select(*counts.columns), looked_up.where(~is_set).select(*counts.columns)
+    return looked_up.select(*counts.columns, is_set.alias("_revised"))
+
+
+def _split_by_revised(counts: DataFrame, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The count rows that a revision may name, and those that surely none names."""
+    marked = mark_revised(counts, revisions)
+    return marked.where("_revised").drop("_revised"), marked.where("not _revised").drop("_revised")
 
 
-def apply_revisions(counts: DataFrame, revisions: DataFrame) -> DataFrame:
+def apply_revisions(counts: DataFrame, revisions: DataFrame, split: bool = True) -> DataFrame:
     """The count table with every revised grain replaced by its winning revision.
 
     Rows whose grain has no revision are kept as they are, repeats included.  A
@@ -88,11 +94,16 @@ def apply_revisions(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     again gives the same table.
 
     Only rows that a revision may name are shuffled to be compared with them.
+    Where ``counts`` holds hardly any others, as after ``mark_revised``, ``split``
+    can be off: all rows are compared then and read only once.
     """
     winners = latest_revisions(revisions)
-    candidates, others = _split_by_revised(counts.select(*INCIDENT_COLUMNS), revisions)
-    untouched = candidates.join(winners.select(*GRAIN), on=GRAIN, how="left_anti")
-    return others.unionByName(untouched.select(*INCIDENT_COLUMNS)).unionByName(winners.select(*INCIDENT_COLUMNS))
+    candidates, others = counts.select(*INCIDENT_COLUMNS), None
+    if split:
+        candidates, others = _split_by_revised(candidates, revisions)
+    untouched = candidates.join(winners.select(*GRAIN), on=GRAIN, how="left_anti").select(*INCIDENT_COLUMNS)
+    kept = others.unionByName(untouched) if split else untouched
+    return kept.unionByName(winners.select(*INCIDENT_COLUMNS))
 
 
 def _period_end(year: Column, month: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstat.operators.ranking import name_asc, total_desc
-from wardstat.operators.revisions import apply_revisions
+from wardstat.operators.revisions import apply_revisions, mark_revised
 from wardstat.plans import reports
 from wardstat.schema import (
     DEFAULT_CATEGORY,
@@ -336,16 +336,19 @@ def reports_from_csv_files(spark: SparkSession, path: str, output_root: str) ->
 def upsert_revisions(spark: SparkSession, table: str, revisions: DataFrame) -> DataFrame:
     """Merge the latest revisions into a count table that ``store_counts`` stored.
 
-    Only the years that some revision names are merged and written, once, to new
-    files.  They replace the old ones in the table's next version, so a run that
-    stops midway leaves the table as it was.  Applying the same revisions again
-    gives the same table.  Returns the table.
+    Only the years that some revision names are merged and written to new files.
+    One pass over them writes the rows that no revision names and sets the few
+    others aside, to be merged next.  The new files replace the old ones in the
+    table's next version, so a run that stops midway leaves the table as it was.
+    Applying the same revisions again gives the same table.  Returns the table.
     """
     version, files = versions.listed_files(spark, table)
     # A revision without a year rewrites the rows without a year, so these come along.
     years = {r["year"] for r in revisions.select("year").distinct().collect()}
     touched = versions.read_files(spark, [file for year, file, _ in files if year in years], INCIDENT_SCHEMA)
-    written = versions.write_years(apply_revisions(touched, revisions), table)
+    unrevised, rest = versions.write_years_and_rest(mark_revised(touched, revisions), "_revised", table)
+    merged = apply_revisions(versions.read_files(spark, rest, INCIDENT_SCHEMA), revisions, split=False)
+    written = unrevised + versions.write_years(merged, table)
     versions.publish(spark, table, version + 1, [entry for entry in files if entry[0] not in years] + written)
     return versions.read_current(spark, table, INCIDENT_SCHEMA)
 

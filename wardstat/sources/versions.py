@@ -29,6 +29,7 @@ FILE_BYTES = 128 << 20
 # A task writes to the files of so many years at once, each with a buffer of so many bytes.
 OPEN_YEARS = 24
 BUFFER_BYTES = 32 << 20
+REST = "rest"
 
 
 def _versions(table: str) -> str:
@@ -60,18 +61,38 @@ def write_years(rows: DataFrame, table: str, files_per_year: dict[int | None, in
 
     ``files_per_year`` says in how many files to spread a year.
     """
-    folder = f"{table}/data/{uuid.uuid4().hex}"
-    # A copy of the year names the folders, so that the files keep the column itself.
-    named = rows.withColumn("_year", F.coalesce(F.col("year").cast("string"), F.lit("none")))
+    named = rows.withColumn("_year", _year_name())
     if files_per_year is not None:
         spread = F.lit(1)
         for year, files in files_per_year.items():
             spread = F.when(F.col("year").eqNullSafe(F.lit(year)), F.lit(files)).otherwise(spread)
         named = named.repartition("_year", F.pmod(F.xxhash64(*rows.columns), spread))
-    with _open_years(rows.sparkSession):
+    return [(_year_of(file), file, False) for file in _write_folders(named, table)]
+
+
+def write_years_and_rest(rows: DataFrame, rest: str, table: str) -> tuple[list[tuple[int | None, str, bool]], list[str]]:
+    """Write ``rows`` in one pass like ``write_years``, but those with a true column ``rest`` to files of their own.
+
+    Returns the files by year and the names of the others, which are for the
+    caller to read and belong in no version.
+    """
+    named = rows.withColumn("_year", F.when(F.col(rest), F.lit(REST)).otherwise(_year_name())).drop(rest)
+    written = _write_folders(named, table)
+    is_rest = lambda file: f"/_year={REST}/" in file
+    return [(_year_of(file), file, False) for file in written if not is_rest(file)], [*filter(is_rest, written)]
+
+
+def _year_name() -> Column:
+    # A copy of the year names the folders, so that the files keep the column itself.
+    return F.coalesce(F.col("year").cast("string"), F.lit("none"))
+
+
+def _write_folders(named: DataFrame, table: str) -> list[str]:
+    """Write the rows to a new folder for each ``_year``; the names of the files."""
+    folder = f"{table}/data/{uuid.uuid4().hex}"
+    with _open_years(named.sparkSession):
         named.write.option("parquet.block.size", BUFFER_BYTES).partitionBy("_year").parquet(folder)
-    written = data_files(rows.sparkSession.read.schema(rows.schema).parquet(folder))
-    return [(_year_of(file), file, False) for file in written]
+    return data_files(named.sparkSession.read.schema(named.drop("_year").schema).parquet(folder))
 
 
 @contextmanager
